@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions import canonical_country, continent_of, month_start
+from starmart.plans import sql_parts as Q
 from starmart.plans.inputs import clean_rows, raw_export
 from starmart.schema import CATEGORICAL_COLUMNS, HOURS
 
@@ -173,3 +174,77 @@ def approx_listening_hours_quantiles(spark: SparkSession, data_dir: str) -> Data
 
 def categorical_columns() -> list[str]:
     return list(CATEGORICAL_COLUMNS)
+
+
+# Reference SQL (DuckDB) for the jobs above; see starmart.plans.sql_parts.
+
+_CANON_CLEAN = Q.CLEAN_CTES + "," + Q.canon_ctes("clean")
+
+LISTENING_BY_CONTINENT_SUBSCRIPTION_SQL = f"""
+WITH {_CANON_CLEAN}
+SELECT continent, subscription_type, count(*) AS user_count,
+       avg(avg_listening_hours_per_week) AS avg_hours
+FROM canon GROUP BY ALL
+"""
+
+INACTIVE_SHARE_BY_COUNTRY_SQL = f"""
+WITH {_CANON_CLEAN}
+SELECT canonical_name, count(*) AS user_count,
+       count(*) FILTER (WHERE subscription_status = 'Inactive') AS inactive_count,
+       count(*) FILTER (WHERE subscription_status = 'Inactive') / count(*) AS inactive_share
+FROM canon GROUP BY ALL
+"""
+
+AD_CONVERSION_BY_ENGAGEMENT_SQL = f"""
+WITH {Q.CLEAN_CTES}
+SELECT primary_device, ad_interaction, count(*) AS user_count,
+       count(*) FILTER (WHERE ad_conversion_to_subscription = 'Yes') AS converted_count,
+       count(*) FILTER (WHERE ad_conversion_to_subscription = 'Yes') / count(*) AS conversion_rate
+FROM clean GROUP BY ALL
+"""
+
+GENRE_BY_AGE_BAND_SQL = f"""
+WITH {Q.CLEAN_CTES}
+SELECT age_band, favorite_genre, user_count,
+       user_count / sum(user_count) OVER (PARTITION BY age_band) AS share_in_band
+FROM (SELECT CAST(floor(age / 10) * 10 AS INT) AS age_band, favorite_genre, count(*) AS user_count
+      FROM clean GROUP BY ALL)
+"""
+
+TOP_COUNTRIES_BY_USERS_SQL = f"""
+WITH {_CANON_CLEAN}
+SELECT CAST(row_number() OVER (ORDER BY user_count DESC, canonical_name NULLS FIRST) AS INT) AS country_rank,
+       canonical_name, user_count
+FROM (SELECT canonical_name, count(*) AS user_count FROM canon GROUP BY 1)
+QUALIFY country_rank <= 10
+"""
+
+USERS_ROLLUP_CONTINENT_COUNTRY_SQL = f"""
+WITH {_CANON_CLEAN}
+SELECT 'country' AS level, continent, canonical_name, count(*) AS user_count FROM canon GROUP BY ALL
+UNION ALL SELECT 'continent', continent, NULL, count(*) FROM canon GROUP BY continent
+UNION ALL SELECT 'total', NULL, NULL, count(*) FROM canon
+"""
+
+DEVICE_RANK_WITHIN_COUNTRY_SQL = f"""
+WITH {_CANON_CLEAN}
+SELECT canonical_name, primary_device, user_count,
+       CAST(rank() OVER (PARTITION BY canonical_name ORDER BY user_count DESC) AS INT) AS device_rank
+FROM (SELECT canonical_name, primary_device, count(*) AS user_count FROM canon GROUP BY ALL)
+"""
+
+SIGNUP_COHORT_INACTIVITY_SQL = f"""
+WITH {Q.CLEAN_CTES}
+SELECT CAST(date_trunc('month', signup_date) AS DATE) AS cohort_month, count(*) AS user_count,
+       count(*) FILTER (WHERE inactive_3_months_flag = 1) AS inactive_count,
+       count(*) FILTER (WHERE inactive_3_months_flag = 1) / count(*) AS inactive_share
+FROM clean GROUP BY 1
+"""
+
+FEATURE_PAIR_AFFINITY_SQL = f"""
+WITH {Q.CLEAN_CTES}
+SELECT most_liked_feature, desired_future_feature, pair_count,
+       pair_count / (SELECT count(*) FROM clean) AS support,
+       pair_count / sum(pair_count) OVER (PARTITION BY most_liked_feature) AS confidence
+FROM (SELECT most_liked_feature, desired_future_feature, count(*) AS pair_count FROM clean GROUP BY ALL)
+"""

@@ -9,6 +9,7 @@ from starmart.functions import canonical_country, continent_of, fold, iso_date,
 from starmart.operators import clean as C
 from starmart.operators import profile as P
 from starmart.operators.sample import split_exact
+from starmart.plans import sql_parts as Q
 from starmart.plans.inputs import (
     HOLDOUT_FRACTION,
     SPLIT_SEED,
@@ -17,7 +18,13 @@ from starmart.plans.inputs import (
     country_table,
     raw_export,
 )
-from starmart.schema import CATEGORICAL_COLUMNS, CLEAN_SCHEMA, RAW_COLUMNS, SOURCE_COLUMNS
+from starmart.schema import (
+    CATEGORICAL_COLUMNS,
+    CLEAN_SCHEMA,
+    RAW_COLUMNS,
+    RAW_SCHEMA,
+    SOURCE_COLUMNS,
+)
 from starmart.session import run_dir
 from starmart.sources.files import read_csv, write_csv
 
@@ -284,3 +291,135 @@ def export_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{run_dir(spark, 'csv')}/clean_users"
     write_csv(clean_rows(spark, data_dir), path)
     return read_csv(spark, path, CLEAN_SCHEMA)
+
+
+# Reference SQL (DuckDB) for the jobs above; see starmart.plans.sql_parts.
+
+_RAW_LIST = ", ".join(RAW_COLUMNS)
+
+PROFILE_SHAPE_SQL = "SELECT count(*) AS row_count, CAST(19 AS INT) AS column_count FROM user_behaviour_raw"
+
+PROFILE_NULL_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) AS missing_count FROM user_behaviour_raw "
+    f"WHERE {c} IS NULL" + (f" OR isnan({c})" if c == "avg_listening_hours_per_week" else "")
+    + " HAVING count(*) > 0"
+    for c in RAW_COLUMNS
+)
+
+PROFILE_DISTINCT_VALUES_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(DISTINCT {c}) + max(CASE WHEN {c} IS NULL THEN 1 ELSE 0 END)"
+    f" AS distinct_count FROM user_behaviour_raw"
+    for c in CATEGORICAL_COLUMNS
+)
+
+PROFILE_VALUE_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, {c} AS value, count(*) AS frequency FROM user_behaviour_raw "
+    f"WHERE {c} IS NOT NULL GROUP BY {c}"
+    for c in CATEGORICAL_COLUMNS
+)
+
+PROFILE_DUPLICATE_COUNT_SQL = (
+    "SELECT (SELECT count(*) FROM user_behaviour_raw) - "
+    "(SELECT count(*) FROM (SELECT DISTINCT * FROM user_behaviour_raw)) AS duplicate_count"
+)
+
+PROFILE_USER_EXPORT_SQL = " UNION ALL ".join(
+    f"SELECT CAST({i + 1} AS INT) AS position, '{c}' AS column_name, '{t}' AS data_type, "
+    f"count(*) FILTER (WHERE {c} IS NULL"
+    + (f" OR isnan({c})" if t == "double" else "")
+    + f") AS null_count, count(DISTINCT {c}) + max(CASE WHEN {c} IS NULL THEN 1 ELSE 0 END) AS distinct_count, "
+    f"count(*) AS row_count FROM user_behaviour_raw"
+    for i, (c, t) in enumerate(
+        [(f.name, f.dataType.simpleString()) for f in RAW_SCHEMA.fields]
+    )
+)
+
+PARSE_SIGNUP_DATES_SQL = f"""
+SELECT raw_value, {Q.day('raw_value')} AS signup_date, strftime({Q.day('raw_value')}, '%Y-%m-%d') AS iso_text
+FROM (SELECT DISTINCT signup_date AS raw_value FROM user_behaviour_raw WHERE signup_date IS NOT NULL)
+"""
+
+DROP_INCOMPLETE_ROWS_SQL = (
+    "SELECT * FROM user_behaviour_raw WHERE "
+    + " AND ".join(f"{c} IS NOT NULL" for c in RAW_COLUMNS)
+    + " AND NOT isnan(avg_listening_hours_per_week)"
+)
+
+DEDUP_USER_ROWS_SQL = "SELECT DISTINCT * FROM user_behaviour_raw"
+
+LATEST_ROW_PER_USER_SQL = (
+    "SELECT * FROM user_behaviour_raw QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY "
+    "exported_at DESC, "
+    + ", ".join(f"{c} ASC NULLS FIRST" for c in RAW_COLUMNS if c not in ("user_id", "exported_at"))
+    + ") = 1"
+)
+
+CLEAN_USER_ROWS_SQL = f"WITH {Q.CLEAN_CTES} SELECT * FROM clean"
+
+HOLDOUT_SAMPLE_IDS_SQL = f"WITH {Q.SPLIT_CTES} SELECT user_id FROM split WHERE split = 'holdout'"
+
+CLEAN_AND_SPLIT_USERS_SQL = f"WITH {Q.SPLIT_CTES} SELECT * FROM split"
+
+CLEANING_STEP_COUNTS_SQL = f"""
+WITH {Q.SPLIT_CTES}
+SELECT * FROM (VALUES
+  (1, 'raw', (SELECT count(*) FROM user_behaviour_raw)),
+  (2, 'complete', (SELECT count(*) FROM complete_rows)),
+  (3, 'distinct', (SELECT count(*) FROM distinct_rows)),
+  (4, 'latest', (SELECT count(*) FROM latest)),
+  (5, 'clean', (SELECT count(*) FROM clean)),
+  (6, 'main', (SELECT count(*) FROM split WHERE split = 'main')),
+  (7, 'holdout', (SELECT count(*) FROM split WHERE split = 'holdout'))
+) t(step_no, step, row_count)
+"""
+
+COUNTRY_CONTINENT_MAPPING_SQL = f"""
+WITH {Q.SEED_CTE}
+SELECT v.country_value, coalesce(seed.name, {Q.initcap(Q.strip('v.country_value'))}) AS canonical_name,
+       coalesce(seed.continent, 'Unknown') AS continent
+FROM (SELECT DISTINCT country AS country_value FROM user_behaviour_raw WHERE country IS NOT NULL) v
+LEFT JOIN seed ON seed.fold = {Q.fold('v.country_value')}
+"""
+
+UNMATCHED_COUNTRY_VALUES_SQL = f"""
+SELECT country AS country_value, count(*) AS row_count FROM user_behaviour_raw
+WHERE country IS NOT NULL
+  AND {Q.fold('country')} NOT IN (SELECT {Q.fold('name')} FROM country_source)
+GROUP BY country
+"""
+
+DUPLICATE_USER_CONFLICTS_SQL = """
+WITH d AS (SELECT *, count(*) AS copies FROM user_behaviour_raw GROUP BY ALL),
+u AS (
+  SELECT user_id, sum(copies) AS row_count, count(*) AS distinct_rows,
+         count(*) FILTER (WHERE exported_at = mx) AS at_latest
+  FROM (SELECT *, max(exported_at) OVER (PARTITION BY user_id) AS mx FROM d) GROUP BY user_id)
+SELECT user_id, CAST(row_count AS BIGINT) AS row_count, distinct_rows, at_latest >= 2 AS same_time_conflict
+FROM u WHERE distinct_rows >= 2
+"""
+
+ORPHAN_PROFILE_UPDATES_SQL = """
+SELECT DISTINCT update_id, user_id, lower(op) AS op, changed_at FROM profile_updates
+WHERE user_id NOT IN (SELECT user_id FROM user_behaviour_raw)
+"""
+
+INACTIVITY_FLAG_AUDIT_SQL = f"""
+WITH {Q.CLEAN_CTES}
+SELECT user_id, months_inactive, inactive_3_months_flag FROM clean
+WHERE inactive_3_months_flag IS DISTINCT FROM (CASE WHEN months_inactive >= 3 THEN 1 ELSE 0 END)
+"""
+
+INGEST_EXPORT_WITH_QUARANTINE_SQL = f"""
+SELECT * FROM (
+  SELECT *, CASE
+    WHEN {" OR ".join(f"{c} IS NULL" for c in SOURCE_COLUMNS)} OR isnan(avg_listening_hours_per_week)
+      THEN 'missing_value'
+    WHEN ({Q.day('signup_date')}) IS NULL THEN 'bad_date'
+    WHEN age < 0 OR age > 120 OR music_suggestion_rating_1_to_5 < 1 OR music_suggestion_rating_1_to_5 > 5
+      OR inactive_3_months_flag NOT IN (0, 1) OR months_inactive < 0
+      OR avg_listening_hours_per_week < 0 OR playlists_created < 0 OR avg_skips_per_day < 0
+      THEN 'out_of_range' END AS reason
+  FROM user_behaviour_raw) WHERE reason IS NOT NULL
+"""
+
+EXPORT_CSV_ROUND_TRIP_SQL = CLEAN_USER_ROWS_SQL

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starmart.operators import normalize as N
 from starmart.operators import validate as V
 from starmart.operators.sample import split_exact
+from starmart.plans import sql_parts as Q
 from starmart.plans.inputs import HOLDOUT_FRACTION, SPLIT_SEED, clean_rows
 from starmart.schema import SOURCE_COLUMNS
 from starmart.session import run_dir
@@ -256,3 +257,139 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing and orphaned foreign keys of users and the fact."""
     return V.check_references(_all_tables(spark, data_dir), REFERENCES)
 
+
+
+# Reference SQL (DuckDB) for the jobs above; see starmart.plans.sql_parts.
+
+_LOOKUP_CTES = Q.SPLIT_CTES + """,
+lookups AS (
+  SELECT lookup, CAST(row_number() OVER (PARTITION BY lookup ORDER BY name) AS INT) AS id, name
+  FROM (
+    """ + " UNION ".join(
+    f"SELECT DISTINCT '{name}' AS lookup, {col} AS name FROM main WHERE {col} IS NOT NULL"
+    for name, col in LOOKUPS.items()
+) + """)),
+feature_first AS (
+  SELECT name, min(struct_pack(col := col, pos := pos)) AS first_seen FROM (
+    SELECT most_liked_feature AS name, 0 AS col, min(user_id) AS pos FROM main GROUP BY 1
+    UNION ALL
+    SELECT desired_future_feature, 1, min(user_id) FROM main GROUP BY 1) GROUP BY name),
+features AS (
+  SELECT CAST(row_number() OVER (ORDER BY first_seen.col, first_seen.pos, name) AS INT) AS id, name
+  FROM feature_first),
+users AS (
+  SELECT m.user_id, m.age, m.signup_date, m.subscription_status, m.months_inactive,
+         m.inactive_3_months_flag, m.ad_interaction, m.ad_conversion_to_subscription AS ad_conversion,
+         m.music_suggestion_rating_1_to_5 AS suggestion_rating,
+         m.avg_listening_hours_per_week AS listening_hours, m.playlists_created,
+         m.avg_skips_per_day AS skips_per_day,
+         lc.id AS country_id, ls.id AS sub_type_id, lg.id AS genre_id, ld.id AS device_id,
+         fl.id AS liked_feature_id, fd.id AS desired_feature_id
+  FROM main m
+  JOIN lookups lc ON lc.lookup = 'countries' AND lc.name = m.country
+  JOIN lookups ls ON ls.lookup = 'subscription_types' AND ls.name = m.subscription_type
+  JOIN lookups lg ON lg.lookup = 'genres' AND lg.name = m.favorite_genre
+  JOIN lookups ld ON ld.lookup = 'devices' AND ld.name = m.primary_device
+  JOIN features fl ON fl.name = m.most_liked_feature
+  JOIN features fd ON fd.name = m.desired_future_feature)
+"""
+
+BUILD_LOOKUP_TABLES_SQL = f"WITH {_LOOKUP_CTES} SELECT * FROM lookups"
+
+SHARED_FEATURE_LOOKUP_SQL = f"WITH {_LOOKUP_CTES} SELECT * FROM features"
+
+REPORT_FEATURE_LIST_SQL = SHARED_FEATURE_LOOKUP_SQL
+
+REPORT_COUNTRY_LIST_SQL = f"WITH {Q.SPLIT_CTES} SELECT DISTINCT country AS name FROM main"
+
+NORMALIZE_USER_MODEL_SQL = f"WITH {_LOOKUP_CTES} SELECT * FROM users"
+
+REPORT_DENORMALIZE_USERS_SQL = f"WITH {Q.SPLIT_CTES} SELECT * FROM main"
+
+REPORT_FEATURE_DEMAND_SQL = f"""
+WITH {_LOOKUP_CTES}
+SELECT f.name AS feature,
+       (SELECT count(*) FROM users u WHERE u.liked_feature_id = f.id) AS liked_count,
+       (SELECT count(*) FROM users u WHERE u.desired_feature_id = f.id) AS desired_count
+FROM features f
+"""
+
+CHECK_COLUMNS_MATCH_SQL = "SELECT * FROM (VALUES " + ", ".join(
+    f"({i + 1}, '{c}', '{c}', true)" for i, c in enumerate(SOURCE_COLUMNS)
+) + ") t(position, expected_name, actual_name, matches)"
+
+CHECK_ROWS_MATCH_SQL = "SELECT * FROM (VALUES " + ", ".join(
+    f"('{c}', CAST(0 AS BIGINT))" for c in SOURCE_COLUMNS
+) + ") t(column_name, mismatch_count)"
+
+CHECK_SPLIT_INTEGRITY_SQL = f"""
+WITH {Q.SPLIT_CTES}
+SELECT (SELECT count(*) FROM clean) AS clean_count,
+       (SELECT count(*) FROM split WHERE split = 'main') AS main_count,
+       (SELECT count(*) FROM split WHERE split = 'holdout') AS holdout_count,
+       CAST(0 AS BIGINT) AS overlap_count,
+       (SELECT count(*) FROM clean WHERE user_id NOT IN (SELECT user_id FROM split)) AS missing_count,
+       CAST(round(0.2 * (SELECT count(*) FROM clean)) AS BIGINT) AS expected_holdout
+"""
+
+_ALL_TABLES_CTES = _LOOKUP_CTES + "," + Q.STAR_TAIL_CTES
+
+CHECK_TABLE_COUNTS_SQL = f"""
+WITH {_ALL_TABLES_CTES}
+SELECT 'countries' AS table_name, count(*) AS row_count FROM lookups WHERE lookup = 'countries'
+UNION ALL SELECT 'subscription_types', count(*) FROM lookups WHERE lookup = 'subscription_types'
+UNION ALL SELECT 'genres', count(*) FROM lookups WHERE lookup = 'genres'
+UNION ALL SELECT 'devices', count(*) FROM lookups WHERE lookup = 'devices'
+UNION ALL SELECT 'features', count(*) FROM features
+UNION ALL SELECT 'users', count(*) FROM users
+UNION ALL SELECT 'dim_country', count(*) FROM dim_country
+UNION ALL SELECT 'dim_date', count(*) FROM dim_date
+UNION ALL SELECT 'dim_subscription', count(*) FROM dim_subscription
+UNION ALL SELECT 'dim_engagement', count(*) FROM dim_engagement
+UNION ALL SELECT 'fact_user_activity', count(*) FROM fact
+"""
+
+
+def _constraint_sql(table: str, column: str, rule: str, limit) -> str:
+    source = {
+        "countries": "(SELECT id, name FROM lookups WHERE lookup = 'countries')",
+        "subscription_types": "(SELECT id, name FROM lookups WHERE lookup = 'subscription_types')",
+        "genres": "(SELECT id, name FROM lookups WHERE lookup = 'genres')",
+        "devices": "(SELECT id, name FROM lookups WHERE lookup = 'devices')",
+        "fact_user_activity": "fact",
+    }.get(table, table)
+    if rule == "not_null":
+        count = f"count(*) FILTER (WHERE {column} IS NULL)"
+    elif rule == "unique":
+        count = f"count({column}) - count(DISTINCT {column})"
+    else:
+        count = f"count(*) FILTER (WHERE length({column}) > {limit})"
+    return (
+        f"SELECT '{table}' AS table_name, '{column}' AS column_name, '{rule}' AS rule, "
+        f"CAST({count} AS BIGINT) AS violation_count FROM {source}"
+    )
+
+
+CHECK_COLUMN_CONSTRAINTS_SQL = f"WITH {_ALL_TABLES_CTES} " + " UNION ALL ".join(
+    _constraint_sql(*c) for c in CONSTRAINTS
+)
+
+
+def _reference_sql(child: str, col: str, parent: str, pkey: str) -> str:
+    names = {"fact_user_activity": "fact"}
+    lookups = ("countries", "subscription_types", "genres", "devices")
+    parent_rel = (
+        f"(SELECT id FROM lookups WHERE lookup = '{parent}')" if parent in lookups
+        else names.get(parent, parent)
+    )
+    return (
+        f"SELECT '{child}' AS child_table, '{col}' AS child_column, '{parent}' AS parent_table, "
+        f"count(*) FILTER (WHERE {col} IS NULL) AS null_count, "
+        f"count(*) FILTER (WHERE {col} IS NOT NULL AND {col} NOT IN (SELECT {pkey} FROM {parent_rel})) "
+        f"AS orphan_count FROM {names.get(child, child)}"
+    )
+
+
+CHECK_FOREIGN_KEYS_SQL = f"WITH {_ALL_TABLES_CTES} " + " UNION ALL ".join(
+    _reference_sql(*r) for r in REFERENCES
+)

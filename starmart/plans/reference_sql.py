@@ -1,4 +1,22 @@
-"""Reference SQL (DuckDB dialect) stating what queries return, over the input tables registered
-as views under their own names. Used by the tests to check the Spark jobs."""
+"""Index of the reference SQL: query name -> DuckDB SQL stating what the job returns.
+
+Queries whose result depends on the run (as-of timestamps, fitted models, sketches) have no
+entry; their tests check the properties their contracts state instead.
+"""
+
+from __future__ import annotations
+
+from starmart.plans import analytics, changes, cleaning, databases, models, normalized, star, streams
+
+
+def _collect(module) -> dict[str, str]:
+    return {
+        name[: -len("_SQL")].lower(): value
+        for name, value in vars(module).items()
+        if name.endswith("_SQL") and isinstance(value, str) and not name.startswith("_")
+    }
+
 
 REFERENCE_SQL: dict[str, str] = {}
+for _module in (cleaning, star, normalized, analytics, changes, streams, databases, models):
+    REFERENCE_SQL.update(_collect(_module))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators import star as S
+from starmart.plans import sql_parts as Q
 from starmart.plans.inputs import clean_rows, country_table, split_rows
 from starmart.session import run_dir
 from starmart.sources.warehouse import counts_read_back, read_tables, table_path, write_tables
@@ -297,3 +298,66 @@ def merge_holdout_into_star(spark: SparkSession, data_dir: str) -> DataFrame:
     if again:
         raise RuntimeError(f"a repeated merge added {again} fact rows")
     return spark.read.parquet(table_path(warehouse, "fact_user_activity"))
+
+
+# Reference SQL (DuckDB) for the jobs above; see starmart.plans.sql_parts.
+
+BUILD_DIM_DATE_SQL = f"WITH {Q.STAR_CTES} SELECT * FROM dim_date"
+
+BUILD_FACT_USER_ACTIVITY_SQL = f"WITH {Q.STAR_CTES} SELECT * FROM fact"
+
+REPORT_FACT_PREVIEW_SQL = f"WITH {Q.STAR_CTES} SELECT * FROM fact ORDER BY fact_tk LIMIT 10"
+
+REPORT_FACTS_PER_COUNTRY_SQL = (
+    f"WITH {Q.STAR_CTES} SELECT country_tk, count(*) AS fact_count FROM fact GROUP BY country_tk"
+)
+
+REPORT_STAR_DETAIL_SQL = f"""
+WITH {Q.STAR_CTES}
+SELECT f.fact_tk, d.full_date AS signup_date, c.name AS country, c.continent,
+       s.type_name AS subscription_type, s.status AS subscription_status, e.device_name AS device,
+       f.listening_hours, f.age
+FROM fact f
+JOIN dim_country c ON c.country_tk = f.country_tk
+JOIN dim_date d ON d.date_tk = f.date_tk
+JOIN dim_subscription s ON s.subscription_tk = f.subscription_tk
+JOIN dim_engagement e ON e.engagement_tk = f.engagement_tk
+ORDER BY f.fact_tk LIMIT 50
+"""
+
+REPORT_UNMAPPED_COUNTRIES_SQL = (
+    f"WITH {Q.STAR_CTES} SELECT name FROM dim_country "
+    "WHERE continent IS NULL OR continent = 'Unknown'"
+)
+
+REPORT_DATES_PER_PERIOD_SQL = (
+    f"WITH {Q.STAR_CTES} SELECT year, quarter, month_name, count(*) AS date_count "
+    "FROM dim_date GROUP BY ALL"
+)
+
+REPORT_USERS_PER_SUBSCRIPTION_SQL = f"""
+WITH {Q.STAR_CTES}
+SELECT s.type_name, s.status, count(*) AS user_count
+FROM fact f JOIN dim_subscription s ON s.subscription_tk = f.subscription_tk GROUP BY ALL
+"""
+
+REPORT_RATING_BY_DEVICE_SQL = f"""
+WITH {Q.STAR_CTES}
+SELECT e.device_name, round(avg(f.suggestion_rating), 4) AS avg_rating, count(*) AS record_count
+FROM fact f JOIN dim_engagement e ON e.engagement_tk = f.engagement_tk GROUP BY ALL
+"""
+
+SIGNUPS_PER_PERIOD_SQL = f"""
+WITH {Q.STAR_CTES}
+SELECT d.year, d.quarter, d.month, d.month_name, count(*) AS signup_count
+FROM fact f JOIN dim_date d ON d.date_tk = f.date_tk GROUP BY ALL
+"""
+
+LOAD_STAR_SCHEMA_SQL = f"""
+WITH {Q.STAR_CTES}
+SELECT 'dim_country' AS table_name, count(*) AS row_count FROM dim_country
+UNION ALL SELECT 'dim_date', count(*) FROM dim_date
+UNION ALL SELECT 'dim_subscription', count(*) FROM dim_subscription
+UNION ALL SELECT 'dim_engagement', count(*) FROM dim_engagement
+UNION ALL SELECT 'fact_user_activity', count(*) FROM fact
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.plans import sql_parts as Q
 from starmart.plans.inputs import clean_rows
 from starmart.session import run_dir
 from starmart.streaming import export as E
@@ -12,7 +13,9 @@ from starmart.streaming import feed as FD
 
 
 def _source(data_dir: str, name: str) -> str:
-    return f"{data_dir.rstrip('/')}/{name}.parquet"
+    """The table as a stream source: a glob naming exactly ``<name>.parquet`` (a file or a
+    folder of files), since a stream source must be a folder or a pattern."""
+    return f"{data_dir.rstrip('/')}/{{{name}.parquet}}"
 
 
 def streaming_export_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,3 +48,24 @@ def streaming_updates_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     q = FD.start_hourly_counts(spark, _source(data_dir, "profile_updates"), f"{out}/table", f"{out}/_checkpoint")
     q.awaitTermination()
     return FD.hourly_counts(spark, f"{out}/table")
+
+
+# Reference SQL (DuckDB) for the jobs above; see starmart.plans.sql_parts.
+
+STREAMING_EXPORT_DEDUP_SQL = "SELECT DISTINCT * FROM user_behaviour_raw"
+
+RESTARTABLE_EXPORT_INGEST_SQL = f"WITH {Q.CLEAN_CTES} SELECT * FROM clean"
+
+STREAMING_PROFILE_UPSERTS_SQL = f"""
+WITH {Q.CLEAN_CTES}, {Q.EVENTS_CTES},
+on_time AS (SELECT * FROM events WHERE received_at <= changed_at + INTERVAL 72 HOUR),
+{Q.upserted('on_time')}
+SELECT * FROM current_rows
+"""
+
+STREAMING_UPDATES_PER_HOUR_SQL = f"""
+WITH {Q.EVENTS_CTES}
+SELECT date_trunc('hour', changed_at) AS window_start,
+       date_trunc('hour', changed_at) + INTERVAL 1 HOUR AS window_end, op, count(*) AS event_count
+FROM events WHERE received_at <= changed_at + INTERVAL 72 HOUR GROUP BY ALL
+"""
