@@ -70,9 +70,13 @@ def row_hash(cols: Sequence[str]) -> Column:
 
 
 def event_micros(c: str) -> Column:
-    """Microseconds since 1970-01-01 of a zone-less timestamp (no session time zone involved)."""
+    """Time since 1970-01-01 of a zone-less timestamp, as a day-time interval.
+
+    The difference of two TIMESTAMP_NTZ values involves no session time zone, and intervals are
+    ordered and can be negated, which the per-user reductions rely on.
+    """
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.timestamp_diff("MICROSECOND", epoch, F.col(c))
+    return F.col(c) - epoch
 
 
 def latest_per_key(
@@ -150,6 +154,26 @@ def clean_users(raw: DataFrame, *, with_conflicts: bool = False):
     return clean, conflicts
 
 
+def clean_and_conflicts(raw: DataFrame) -> DataFrame:
+    """Both outcomes of the cleaning rules in one DataFrame, for a single partitioned write.
+
+    ``outcome`` is 'clean' for the one valid row of a user and 'conflict' for a user whose
+    latest export holds two or more different rows (those rows carry the greatest of them).
+    """
+    parsed = parse_signup(raw.select(*SOURCE_COLUMNS, "exported_at"))
+    reduced = reduce_users(drop_incomplete(parsed, SOURCE_COLUMNS))
+    values = [c for c in SOURCE_COLUMNS if c != "user_id"]
+    same = F.lit(True)
+    for c in values:
+        same = same & (F.col(f"_hi.{c}") == F.col(f"_lo.{c}"))
+    return reduced.select(
+        "user_id",
+        *[F.col(f"_hi.{c}").alias(c) for c in values],
+        F.col("_hi._time").alias("exported_at"),
+        F.when(same, F.lit("clean")).otherwise(F.lit("conflict")).alias("outcome"),
+    )
+
+
 QUARANTINE_REASONS = ["missing_value", "bad_date", "out_of_range"]
 
 

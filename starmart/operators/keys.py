@@ -18,6 +18,18 @@ from starmart.session import scratch_path
 
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
 
+# Inputs whose planned size is at most this many bytes are numbered in one sorted task.
+SINGLE_TASK_BYTES = 64 * 1024 * 1024
+
+
+def planned_size(df: DataFrame) -> int | None:
+    """Catalyst's size estimate of ``df`` in bytes (file sizes for stored tables, an upper
+    bound through filters and aggregates), or None when it is not available."""
+    try:
+        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    except Exception:
+        return None
+
 
 def _as_col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -33,6 +45,7 @@ def number_rows(
     partitions: int | None = None,
     label: str = "numbered",
     return_total: bool = False,
+    single_task_bytes: int = SINGLE_TASK_BYTES,
 ):
     """Number rows ``start, start+1, ...`` with no gaps in the given order.
 
@@ -41,13 +54,22 @@ def number_rows(
     small, known set of groups, because the offsets table has one row per partition and group
     and is broadcast.
 
-    The range-partitioned, position-tagged rows are written once to the checkpoint folder, so
-    the counts and the numbers come from the same materialized rows and a lost executor cannot
-    make them disagree.
+    An input whose planned size is at most ``single_task_bytes`` is numbered by ``row_number``
+    over one sorted window, which is deterministic for a total order and needs no intermediate.
+    Larger inputs are range-partitioned; the position-tagged rows are written once to the
+    checkpoint folder, so the counts and the numbers come from the same materialized rows and a
+    lost executor cannot make them disagree.
     """
     spark = df.sparkSession
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(g) for g in group_by] + [_as_col(c) for c in order_by]
+    size = planned_size(df)
+    if partitions is None and size is not None and size <= single_task_bytes:
+        w = Window.partitionBy(*group_by).orderBy(*[_as_col(c) for c in order_by])
+        numbered = df.withColumn(name, (F.row_number().over(w) + F.lit(start - 1)).cast("long"))
+        if return_total:
+            return numbered, df.count()
+        return numbered
+    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (
         df.repartitionByRange(n_parts, *keys)
         .sortWithinPartitions(*keys)

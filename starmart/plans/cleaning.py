@@ -25,7 +25,7 @@ from starmart.schema import (
     RAW_SCHEMA,
     SOURCE_COLUMNS,
 )
-from starmart.session import run_dir
+from starmart.session import materialize, run_dir
 from starmart.sources.files import read_csv, write_csv
 
 
@@ -105,19 +105,21 @@ def latest_row_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_user_rows(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
     """One valid row per user; users with conflicting latest exports are reported and dropped.
 
-    The per-user reduction runs once: clean rows and the conflict report are both written under
-    this run's folder (or ``report_dir``), and the clean table is returned from storage.
+    The per-user reduction runs once and is written in one pass, partitioned into the clean
+    rows and the conflict report (under this run's folder, or ``report_dir``); the clean table
+    is returned from storage.
     """
-    clean, conflicts = C.clean_users(raw_export(spark, data_dir), with_conflicts=True)
     target = report_dir or run_dir(spark, "clean")
-    conflicts.write.mode("overwrite").parquet(f"{target}/conflicting_users")
-    clean.write.mode("overwrite").parquet(f"{target}/clean_users")
-    return spark.read.parquet(f"{target}/clean_users")
+    C.clean_and_conflicts(raw_export(spark, data_dir)).write.mode("overwrite").partitionBy(
+        "outcome"
+    ).parquet(target)
+    clean = spark.read.parquet(f"{target}/outcome=clean")
+    return clean.select(*SOURCE_COLUMNS)
 
 
 def holdout_sample_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """User ids of the exact, seeded 20% holdout sample of clean users."""
-    ids = clean_rows(spark, data_dir).select("user_id")
+    ids = clean_rows(spark, data_dir, stored=True).select("user_id")
     labelled = split_exact(ids, "user_id", fraction=HOLDOUT_FRACTION, seed=SPLIT_SEED)
     return labelled.where("split = 'holdout'").select("user_id")
 
@@ -126,8 +128,14 @@ def clean_and_split(spark: SparkSession, data_dir: str, out_dir: str) -> DataFra
     """Clean the export, split it 80/20, write both sets as headered CSV folders
     (``<out_dir>/main``, ``<out_dir>/holdout``) and a step-count report; return the labelled
     rows."""
-    labelled = split_exact(
-        clean_rows(spark, data_dir), "user_id", fraction=HOLDOUT_FRACTION, seed=SPLIT_SEED
+    labelled = materialize(
+        split_exact(
+            clean_rows(spark, data_dir, stored=True),
+            "user_id",
+            fraction=HOLDOUT_FRACTION,
+            seed=SPLIT_SEED,
+        ),
+        "split-users",
     )
     for part in ("main", "holdout"):
         write_csv(labelled.where(F.col("split") == part).drop("split"), f"{out_dir}/{part}")
@@ -168,7 +176,7 @@ def step_counts(spark: SparkSession, data_dir: str, labelled: DataFrame | None =
     )
     if labelled is None:
         labelled = split_exact(
-            clean_rows(spark, data_dir).select("user_id"),
+            clean_rows(spark, data_dir, stored=True).select("user_id"),
             "user_id",
             fraction=HOLDOUT_FRACTION,
             seed=SPLIT_SEED,

@@ -8,6 +8,7 @@ from starmart.operators.clean import clean_users
 from starmart.operators.history import distinct_events
 from starmart.operators.sample import split_exact
 from starmart.schema import RAW_COLUMNS
+from starmart.session import materialize, spread
 from starmart.sources.files import read_table
 
 HOLDOUT_FRACTION = 0.2
@@ -15,13 +16,13 @@ SPLIT_SEED = 1
 
 
 def raw_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw user export, columns in stored order."""
-    return read_table(spark, data_dir, "user_behaviour_raw").select(*RAW_COLUMNS)
+    """The raw user export, columns in stored order, spread over the cores if coarse."""
+    return spread(read_table(spark, data_dir, "user_behaviour_raw").select(*RAW_COLUMNS))
 
 
 def change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw profile change feed."""
-    return read_table(spark, data_dir, "profile_updates")
+    """The raw profile change feed, spread over the cores if coarse."""
+    return spread(read_table(spark, data_dir, "profile_updates"))
 
 
 def country_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,15 +30,23 @@ def country_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "country_source")
 
 
-def clean_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One valid row per user (see ``clean_users``)."""
-    return clean_users(raw_export(spark, data_dir))
+def clean_rows(spark: SparkSession, data_dir: str, *, stored: bool = False) -> DataFrame:
+    """One valid row per user (see ``clean_users``).
+
+    With ``stored`` the rows are computed once and written to the checkpoint folder, for jobs
+    that read them several times (dimensions, numbering, splits).
+    """
+    clean = clean_users(raw_export(spark, data_dir))
+    return materialize(clean, "clean-users") if stored else clean
 
 
 def split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean rows with ``split`` = 'main' or 'holdout' (exact 20% seeded hash sample)."""
     return split_exact(
-        clean_rows(spark, data_dir), "user_id", fraction=HOLDOUT_FRACTION, seed=SPLIT_SEED
+        clean_rows(spark, data_dir, stored=True),
+        "user_id",
+        fraction=HOLDOUT_FRACTION,
+        seed=SPLIT_SEED,
     )
 
 

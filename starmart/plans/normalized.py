@@ -98,7 +98,7 @@ REFERENCES = [
 
 def labelled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return split_exact(
-        clean_rows(spark, data_dir), "user_id", fraction=HOLDOUT_FRACTION, seed=SPLIT_SEED
+        clean_rows(spark, data_dir, stored=True), "user_id", fraction=HOLDOUT_FRACTION, seed=SPLIT_SEED
     )
 
 
@@ -207,7 +207,7 @@ def check_rows_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_split_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sizes of the clean set and both split sets, their overlap and what neither holds."""
-    clean = clean_rows(spark, data_dir).select("user_id")
+    clean = clean_rows(spark, data_dir, stored=True).select("user_id")
     labelled = split_exact(clean, "user_id", fraction=HOLDOUT_FRACTION, seed=SPLIT_SEED)
     per_user = clean.withColumn("_in_clean", F.lit(1)).join(
         labelled.groupBy("user_id").agg(

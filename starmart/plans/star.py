@@ -23,22 +23,22 @@ def build_dim_country(spark: SparkSession, data_dir: str, as_of: datetime.dateti
 
 def build_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Date dimension of the clean users' signup days."""
-    return S.build_dim_date(clean_rows(spark, data_dir))
+    return S.build_dim_date(clean_rows(spark, data_dir, stored=True))
 
 
 def build_dim_subscription(spark: SparkSession, data_dir: str, as_of: datetime.datetime | None = None) -> DataFrame:
     """Subscription dimension of the clean users' (plan, status) pairs."""
-    return S.build_dim_subscription(clean_rows(spark, data_dir), as_of or S.run_as_of())
+    return S.build_dim_subscription(clean_rows(spark, data_dir, stored=True), as_of or S.run_as_of())
 
 
 def build_dim_engagement(spark: SparkSession, data_dir: str, as_of: datetime.datetime | None = None) -> DataFrame:
     """Engagement junk dimension of the clean users' (device, ad, feature) triples."""
-    return S.build_dim_engagement(clean_rows(spark, data_dir), as_of or S.run_as_of())
+    return S.build_dim_engagement(clean_rows(spark, data_dir, stored=True), as_of or S.run_as_of())
 
 
 def star_tables(spark: SparkSession, data_dir: str, as_of: datetime.datetime | None = None) -> dict[str, DataFrame]:
     """All five star tables over all clean rows (lazy apart from key numbering)."""
-    return S.build_star(clean_rows(spark, data_dir), country_table(spark, data_dir), as_of or S.run_as_of())
+    return S.build_star(clean_rows(spark, data_dir, stored=True), country_table(spark, data_dir), as_of or S.run_as_of())
 
 
 def build_fact_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +113,7 @@ def report_dates_per_period(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _fact_and(spark: SparkSession, data_dir: str, dims: list[str]) -> dict[str, DataFrame]:
     """The fact rows (without numbering: these reports need no fact_tk) and chosen dimensions."""
-    users = clean_rows(spark, data_dir)
+    users = clean_rows(spark, data_dir, stored=True)
     as_of = S.run_as_of()
     built = {
         "dim_country": lambda: S.build_dim_country(country_table(spark, data_dir), as_of),

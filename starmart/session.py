@@ -50,3 +50,26 @@ def run_dir(spark: SparkSession, job: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", "", 1), exist_ok=True)
     return path
+
+
+def materialize(df, label: str):
+    """Write ``df`` once as Parquet under the checkpoint folder and return it read back.
+
+    Used where one intermediate feeds several jobs (sampling, numbering, several dimensions):
+    it is computed once, survives executor loss, and the planner sees its real size.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, label)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def spread(df, minimum: int | None = None):
+    """Round-robin ``df`` over the cluster's cores when its scan yields fewer partitions than
+    that (a few large row groups). Inputs already split finer are returned unchanged, so a big
+    table is never shuffled for this."""
+    spark = df.sparkSession
+    target = minimum or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
