@@ -361,3 +361,51 @@ UNION ALL SELECT 'dim_subscription', count(*) FROM dim_subscription
 UNION ALL SELECT 'dim_engagement', count(*) FROM dim_engagement
 UNION ALL SELECT 'fact_user_activity', count(*) FROM fact
 """
+
+_MAIN_STAR = Q.SPLIT_CTES + "," + Q.STAR_TAIL_CTES.replace("FROM clean", "FROM main")
+
+MERGE_HOLDOUT_INTO_STAR_SQL = f"""
+WITH {_MAIN_STAR},
+hold AS (SELECT * EXCLUDE (split) FROM split WHERE split = 'holdout'),
+new_dates AS (
+  SELECT DISTINCT signup_date AS full_date FROM hold
+  WHERE signup_date NOT IN (SELECT full_date FROM dim_date)),
+merged_date AS (
+  SELECT date_tk, full_date FROM dim_date
+  UNION ALL
+  SELECT CAST((SELECT max(date_tk) FROM dim_date) + row_number() OVER (ORDER BY full_date) AS INT),
+         full_date FROM new_dates),
+new_subs AS (
+  SELECT DISTINCT subscription_type AS type_name, subscription_status AS status FROM hold
+  EXCEPT SELECT type_name, status FROM dim_subscription),
+merged_sub AS (
+  SELECT subscription_tk, type_name, status FROM dim_subscription
+  UNION ALL
+  SELECT (SELECT max(subscription_tk) FROM dim_subscription)
+           + row_number() OVER (ORDER BY type_name, status), type_name, status FROM new_subs),
+new_eng AS (
+  SELECT DISTINCT primary_device AS device_name, ad_interaction, most_liked_feature FROM hold
+  EXCEPT SELECT device_name, ad_interaction, most_liked_feature FROM dim_engagement),
+merged_eng AS (
+  SELECT engagement_tk, device_name, ad_interaction, most_liked_feature FROM dim_engagement
+  UNION ALL
+  SELECT (SELECT max(engagement_tk) FROM dim_engagement)
+           + row_number() OVER (ORDER BY device_name, ad_interaction, most_liked_feature),
+         device_name, ad_interaction, most_liked_feature FROM new_eng),
+hold_fact AS (
+  SELECT CAST((SELECT max(fact_tk) FROM fact) + row_number() OVER (
+           ORDER BY c.country_tk NULLS FIRST, d.date_tk, s.subscription_tk, e.engagement_tk, u.user_id)
+         AS BIGINT) AS fact_tk,
+         c.country_tk, d.date_tk, s.subscription_tk, e.engagement_tk, u.age,
+         u.avg_listening_hours_per_week AS listening_hours, u.playlists_created,
+         u.avg_skips_per_day AS skips_per_day, u.music_suggestion_rating_1_to_5 AS suggestion_rating,
+         u.months_inactive,
+         CASE WHEN u.ad_conversion_to_subscription = 'Yes' THEN 1 ELSE 0 END AS ad_conversion
+  FROM hold u
+  LEFT JOIN dim_country c ON {Q.fold('c.name')} = {Q.fold('u.country')}
+  LEFT JOIN merged_date d ON d.full_date = u.signup_date
+  LEFT JOIN merged_sub s ON s.type_name = u.subscription_type AND s.status = u.subscription_status
+  LEFT JOIN merged_eng e ON e.device_name = u.primary_device AND e.ad_interaction = u.ad_interaction
+       AND e.most_liked_feature = u.most_liked_feature)
+SELECT * FROM fact UNION ALL SELECT * FROM hold_fact
+"""
