@@ -110,11 +110,10 @@ def clean_user_rows(spark: SparkSession, data_dir: str, report_dir: str | None =
     is returned from storage.
     """
     target = report_dir or run_dir(spark, "clean")
-    C.clean_and_conflicts(raw_export(spark, data_dir)).write.mode("overwrite").partitionBy(
-        "outcome"
-    ).parquet(target)
-    clean = spark.read.parquet(f"{target}/outcome=clean")
-    return clean.select(*SOURCE_COLUMNS)
+    outcomes = C.clean_and_conflicts(raw_export(spark, data_dir))
+    outcomes.write.mode("overwrite").partitionBy("outcome").parquet(target)
+    stored = spark.read.schema(outcomes.schema).parquet(target)
+    return stored.where(F.col("outcome") == "clean").select(*SOURCE_COLUMNS)
 
 
 def holdout_sample_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from __future__ import annotations
 import duckdb
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starmart.plans import analytics, cleaning, models, star
 from starmart.plans.cleaning import CLEAN_USER_ROWS_SQL
@@ -19,6 +20,11 @@ def small(data_root):
     return f"{data_root}/sf0.001"
 
 
+@pytest.fixture(scope="module")
+def odd(data_root):
+    return f"{data_root}/odd"
+
+
 def test_versioned_dimensions_share_one_as_of(spark, small):
     for job, key in [
         (star.build_dim_country, "country_tk"),
@@ -112,10 +118,16 @@ def test_listener_segments(spark, small):
     assert seg.columns[:2] == ["user_id", "segment"]
 
 
-def test_clean_conflicts_reported(spark, small):
-    out = f"{spark.sparkContext.getCheckpointDir()}/clean-report-test"
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_clean_conflicts_reported(spark, data_root, scale):
+    small = f"{data_root}/{scale}"
+    out = f"{spark.sparkContext.getCheckpointDir()}/clean-report-test-{scale}"
     clean = cleaning.clean_user_rows(spark, small, report_dir=out)
-    conflicts = spark.read.parquet(f"{out}/outcome=conflict")
+    stored = T.StructType(
+        list(clean.schema.fields)
+        + [T.StructField("exported_at", T.TimestampNTZType()), T.StructField("outcome", T.StringType())]
+    )
+    conflicts = spark.read.schema(stored).parquet(out).where("outcome = 'conflict'")
     assert clean.columns == SOURCE_COLUMNS
     assert clean.join(conflicts, "user_id").count() == 0
     con = duckdb.connect()
