@@ -134,5 +134,5 @@ def test_clean_conflicts_reported(spark, data_root, scale):
     con.execute(f"CREATE VIEW user_behaviour_raw AS SELECT * FROM read_parquet('{small}/user_behaviour_raw.parquet')")
     expected = con.sql(
         f"WITH {CLEAN_CTES} SELECT count(DISTINCT user_id) FROM latest WHERE user_id NOT IN (SELECT user_id FROM clean)"
-    ).fetchone()[0]
+    ).fetchall()[0][0]
     assert conflicts.select(F.countDistinct("user_id")).first()[0] == expected
