@@ -26,7 +26,7 @@ def planned_size(df: DataFrame) -> int | None:
     """Catalyst's size estimate of ``df`` in bytes (file sizes for stored tables, an upper
     bound through filters and aggregates), or None when it is not available."""
     try:
-        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     except Exception:
         return None
 

@@ -24,6 +24,7 @@ from starmart.functions import (
     version_columns,
 )
 from starmart.operators.keys import assign_keys, lookup_key, number_rows
+from starmart.session import materialize
 
 DIM_COUNTRY_COLUMNS = [
     "country_tk", "version", "date_from", "date_to", "country_id", "name", "continent",
@@ -119,25 +120,30 @@ def build_dim_engagement(users: DataFrame, as_of: datetime.datetime) -> DataFram
 
 def resolve_fact_keys(
     users: DataFrame,
-    dim_country: DataFrame,
-    dim_date: DataFrame,
-    dim_subscription: DataFrame,
-    dim_engagement: DataFrame,
+    dim_country: DataFrame | None,
+    dim_date: DataFrame | None,
+    dim_subscription: DataFrame | None,
+    dim_engagement: DataFrame | None,
 ) -> DataFrame:
     """User rows with their four dimension keys and the seven typed measures (no fact_tk yet).
 
     country_tk matches names folded on both sides (NULL when the country is unknown);
     date_tk matches the signup day; subscription and engagement keys match exactly and
-    NULL-safely. Every input row gives one output row.
+    NULL-safely. Every input row gives one output row. A dimension passed as None is not looked
+    up (its key is NULL), for reports that read only some of the keys.
     """
-    keyed = lookup_key(users, dim_country, {"country": "name"}, "country_tk", normalize=fold)
-    keyed = lookup_key(keyed, dim_date, {"signup_date": "full_date"}, "date_tk")
-    keyed = lookup_key(
-        keyed, dim_subscription, {v: k for k, v in SUBSCRIPTION_MEMBER.items()}, "subscription_tk"
-    )
-    keyed = lookup_key(
-        keyed, dim_engagement, {v: k for k, v in ENGAGEMENT_MEMBER.items()}, "engagement_tk"
-    )
+    keyed = users
+    lookups = [
+        (dim_country, {"country": "name"}, "country_tk", fold),
+        (dim_date, {"signup_date": "full_date"}, "date_tk", None),
+        (dim_subscription, {v: k for k, v in SUBSCRIPTION_MEMBER.items()}, "subscription_tk", None),
+        (dim_engagement, {v: k for k, v in ENGAGEMENT_MEMBER.items()}, "engagement_tk", None),
+    ]
+    for dim, on, key, norm in lookups:
+        if dim is None:
+            keyed = keyed.withColumn(key, F.lit(None).cast("long"))
+        else:
+            keyed = lookup_key(keyed, dim, on, key, normalize=norm)
     return keyed.select(
         "user_id",
         F.col("country_tk").cast("long"),
@@ -178,13 +184,19 @@ def build_fact_user_activity(
 def build_star(
     users: DataFrame, country_source: DataFrame, as_of: datetime.datetime
 ) -> dict[str, DataFrame]:
-    """All five star tables from clean user rows and the country table, dimensions first."""
+    """All five star tables from clean user rows and the country table, dimensions first.
+
+    Dimensions are written once to the checkpoint folder before the fact is built, so the
+    planner sees their stored size and broadcasts them into the fact's key lookups (the fact is
+    never shuffled for them) as long as they are under the broadcast threshold.
+    """
     dims = {
         "dim_country": build_dim_country(country_source, as_of),
         "dim_date": build_dim_date(users),
         "dim_subscription": build_dim_subscription(users, as_of),
         "dim_engagement": build_dim_engagement(users, as_of),
     }
+    dims = {name: materialize(dim, name) for name, dim in dims.items()}
     fact = build_fact_user_activity(
         users,
         dims["dim_country"],

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starmart.operators import star as S
 from starmart.plans import sql_parts as Q
 from starmart.plans.inputs import clean_rows, country_table, split_rows
-from starmart.session import run_dir
+from starmart.session import materialize, run_dir
 from starmart.sources.warehouse import counts_read_back, read_tables, table_path, write_tables
 
 STAR_TABLES = ["dim_country", "dim_date", "dim_subscription", "dim_engagement", "fact_user_activity"]
@@ -112,7 +112,11 @@ def report_dates_per_period(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fact_and(spark: SparkSession, data_dir: str, dims: list[str]) -> dict[str, DataFrame]:
-    """The fact rows (without numbering: these reports need no fact_tk) and chosen dimensions."""
+    """Fact rows keyed by the chosen dimensions only, and those dimensions.
+
+    The reports built on this read no fact_tk and only the keys of their own dimensions, so
+    neither the numbering nor the other lookups run.
+    """
     users = clean_rows(spark, data_dir, stored=True)
     as_of = S.run_as_of()
     built = {
@@ -121,9 +125,9 @@ def _fact_and(spark: SparkSession, data_dir: str, dims: list[str]) -> dict[str,
         "dim_subscription": lambda: S.build_dim_subscription(users, as_of),
         "dim_engagement": lambda: S.build_dim_engagement(users, as_of),
     }
-    all_dims = {k: v() for k, v in built.items()}
-    fact = S.resolve_fact_keys(users, *all_dims.values())
-    return {"fact": fact, **{d: all_dims[d] for d in dims}}
+    chosen = {k: (materialize(v(), k) if k in dims else None) for k, v in built.items()}
+    fact = S.resolve_fact_keys(users, *chosen.values())
+    return {"fact": fact, **{d: chosen[d] for d in dims}}
 
 
 def report_users_per_subscription(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,7 +168,7 @@ def report_fact_preview(spark: SparkSession, data_dir: str, n: int = 10) -> Data
 
 def report_facts_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact rows per country key, the NULL key as its own group."""
-    t = _fact_and(spark, data_dir, [])
+    t = _fact_and(spark, data_dir, ["dim_country"])
     return t["fact"].groupBy("country_tk").agg(F.count(F.lit(1)).alias("fact_count"))
 
 
