@@ -29,7 +29,8 @@ def winning_events(events: DataFrame, *, until: datetime.datetime | None = None)
     ``_w`` with changed_at, update_id, op and the 17 profile values.
     """
     if until is not None:
-        events = events.where(F.col("changed_at") <= F.lit(until).cast("timestamp_ntz"))
+        moment = F.lit(until.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+        events = events.where(F.col("changed_at") <= moment)
     packed = F.struct(
         "changed_at", "update_id", "op", *[F.col(c) for c in PROFILE_COLUMNS]
     )

@@ -11,7 +11,7 @@ from starmart.operators.sample import split_exact
 from starmart.plans import sql_parts as Q
 from starmart.plans.inputs import HOLDOUT_FRACTION, SPLIT_SEED, clean_rows
 from starmart.schema import SOURCE_COLUMNS
-from starmart.session import run_dir
+from starmart.session import materialize, run_dir
 from starmart.sources.warehouse import read_tables, write_tables
 
 # Lookup tables of the relational model and the main-set column each one is built from.
@@ -97,9 +97,12 @@ REFERENCES = [
 
 
 def labelled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return split_exact(
+    """Clean rows with their split label, computed once and stored for the jobs that read the
+    main set several times (lookups, users, round trip)."""
+    labelled = split_exact(
         clean_rows(spark, data_dir, stored=True), "user_id", fraction=HOLDOUT_FRACTION, seed=SPLIT_SEED
     )
+    return materialize(labelled, "split-users")
 
 
 def main_set(labelled: DataFrame) -> DataFrame:
@@ -108,9 +111,11 @@ def main_set(labelled: DataFrame) -> DataFrame:
 
 def relational_model(main: DataFrame) -> dict[str, DataFrame]:
     """Five lookups and the users table of the main set (lookups materialized by numbering)."""
-    lookups = N.build_lookups(main, LOOKUPS)
+    lookups = materialize(N.build_lookups(main, LOOKUPS), "lookups")
     tables = {name: N.lookup_of(lookups, name) for name in LOOKUPS}
-    tables["features"] = N.build_shared_lookup(main, FEATURE_COLUMNS, "user_id")
+    tables["features"] = materialize(
+        N.build_shared_lookup(main, FEATURE_COLUMNS, "user_id"), "features"
+    )
     encode = {src: (key, tables[lk]) for src, (key, lk) in USER_KEYS.items()}
     tables["users"] = N.normalize_entity(main, USER_COLUMNS, encode)
     return tables
