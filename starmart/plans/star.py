@@ -189,6 +189,20 @@ def signups_per_period(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def signups_per_country_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Signups (fact rows) per country member and calendar month.
+
+    Fact rows join the date dimension for the month and the country dimension for the member's
+    name and continent; users whose country has no member form the NULL country group, so the
+    counts add up to the fact's row count.
+    """
+    t = _fact_and(spark, data_dir, ["dim_country", "dim_date"])
+    joined = t["fact"].join(t["dim_date"], "date_tk").join(t["dim_country"], "country_tk", "left")
+    return joined.groupBy(
+        F.col("name").alias("country"), "continent", "year", "month"
+    ).agg(F.count(F.lit(1)).alias("signup_count"))
+
+
 def two_source_star(
     spark: SparkSession,
     countries: DataFrame,
@@ -413,3 +427,11 @@ hold_fact AS (
        AND e.most_liked_feature = u.most_liked_feature)
 SELECT * FROM fact UNION ALL SELECT * FROM hold_fact
 """
+
+SIGNUPS_PER_COUNTRY_MONTH_SQL = f"""
+WITH {Q.STAR_CTES}
+SELECT c.name AS country, c.continent, d.year, d.month, count(*) AS signup_count
+FROM fact f JOIN dim_date d ON d.date_tk = f.date_tk
+LEFT JOIN dim_country c ON c.country_tk = f.country_tk
+GROUP BY ALL
+"""

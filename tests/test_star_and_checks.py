@@ -103,3 +103,21 @@ def test_merge_extends_dimension(spark):
     new = spark.createDataFrame([("c",), ("b",), ("d",), ("b",)], "v string")
     merged = S.extend_dimension(dim, new, "tk", ["v"], lambda k: k.select("tk", "v"))
     assert sorted((r.tk, r.v) for r in merged.collect()) == [(1, "a"), (2, "c"), (3, "b"), (4, "d")]
+
+
+def test_reload_table_enforces_declared_types(spark):
+    import pytest
+
+    from starmart.session import run_dir
+    from starmart.sources.warehouse import extract_sources, reload_table
+
+    location = run_dir(spark, "test-reload")
+    df = spark.createDataFrame([(1, "Rock"), (2, "Jazz")], "id int, name string")
+    stored = reload_table(spark, df, "test_relational", "genres", "id INT, name VARCHAR(5)", location)
+    assert sorted(r.name for r in stored.collect()) == ["Jazz", "Rock"]
+    too_long = spark.createDataFrame([(3, "Progressive")], "id int, name string")
+    with pytest.raises(Exception):
+        reload_table(spark, too_long, "test_relational", "genres", "id INT, name VARCHAR(5)", location)
+    tables = extract_sources(spark, database_tables={"genres": df}, files={"genres": too_long})
+    assert tables["genres"].first().name == "Progressive"
+    assert spark.table("genres").count() == 1
