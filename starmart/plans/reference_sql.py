@@ -1,7 +1,7 @@
 """Index of the reference SQL: query name -> DuckDB SQL stating what the job returns.
 
 Queries whose result depends on the run (as-of timestamps, fitted models, sketches) have no
-entry; their tests check the properties their contracts state instead.
+entry; their tests check the properties their purpose states instead.
 """
 
 from __future__ import annotations
