@@ -105,13 +105,13 @@ def latest_row_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_user_rows(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
     """One valid row per user; users with conflicting latest exports are reported and dropped.
 
-    The per-user reduction runs once and is written in one pass, partitioned into the clean
-    rows and the conflict report (under this run's folder, or ``report_dir``); the clean table
-    is returned from storage.
+    The per-user reduction runs once and is written in one pass with an ``outcome`` column
+    ('clean' or 'conflict', the conflict report) under this run's folder or ``report_dir``; the
+    clean rows are returned from storage (the outcome filter is pushed into the scan).
     """
     target = report_dir or run_dir(spark, "clean")
     outcomes = C.clean_and_conflicts(raw_export(spark, data_dir))
-    outcomes.write.mode("overwrite").partitionBy("outcome").parquet(target)
+    outcomes.write.mode("overwrite").parquet(target)
     stored = spark.read.schema(outcomes.schema).parquet(target)
     return stored.where(F.col("outcome") == "clean").select(*SOURCE_COLUMNS)
 
