@@ -24,7 +24,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     neither is set, as in a bare local session, a private folder is created and registered as the
     checkpoint directory of this SparkContext.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None
+    if sc is None:
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if configured:
+            return configured.rstrip("/")
+        key = id(spark)
+        if key not in _LOCAL_FALLBACK:
+            _LOCAL_FALLBACK[key] = tempfile.mkdtemp(prefix="starmart-checkpoints-")
+        return _LOCAL_FALLBACK[key]
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
@@ -69,7 +80,11 @@ def spread(df, minimum: int | None = None):
     that (a few large row groups). Inputs already split finer are returned unchanged, so a big
     table is never shuffled for this."""
     spark = df.sparkSession
-    target = minimum or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    try:
+        target = minimum or spark.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    if current < target:
         return df.repartition(target)
     return df
