@@ -279,11 +279,22 @@ def quarantine(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def ingest_with_quarantine(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Validate every raw row: failing rows with their reason go to ``<out_dir>/quarantine``,
-    passing rows to ``<out_dir>/accepted``. Returns the quarantine table."""
-    passing, failing = quarantine(raw_export(spark, data_dir))
+    """Validate every raw row on arrival.
+
+    Failing rows, unchanged and with the first rule they break, go to ``<out_dir>/quarantine``;
+    passing rows go to ``<out_dir>/accepted`` and on through the cleaning rules into the clean
+    table ``<out_dir>/clean``. The rows are tagged once and written once; both outputs read that
+    stored copy. Returns the quarantine table.
+    """
+    raw = raw_export(spark, data_dir)
+    tagged = materialize(raw.withColumn("reason", C.quarantine_reason(raw)), "validated")
+    failing = tagged.where(F.col("reason").isNotNull())
+    passing = tagged.where(F.col("reason").isNull()).drop("reason")
     failing.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     passing.write.mode("overwrite").parquet(f"{out_dir}/accepted")
+    C.clean_users(spark.read.parquet(f"{out_dir}/accepted")).write.mode("overwrite").parquet(
+        f"{out_dir}/clean"
+    )
     return spark.read.parquet(f"{out_dir}/quarantine")
 
 

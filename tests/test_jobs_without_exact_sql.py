@@ -136,3 +136,25 @@ def test_clean_conflicts_reported(spark, data_root, scale):
         f"WITH {CLEAN_CTES} SELECT count(DISTINCT user_id) FROM latest WHERE user_id NOT IN (SELECT user_id FROM clean)"
     ).fetchall()[0][0]
     assert conflicts.select(F.countDistinct("user_id")).first()[0] == expected
+
+
+def test_quarantine_passing_rows_reach_clean_table(spark, odd):
+    from starmart.plans.cleaning import INGEST_EXPORT_WITH_QUARANTINE_SQL
+    from starmart.session import run_dir
+
+    out = run_dir(spark, "test-ingest")
+    failing = cleaning.ingest_with_quarantine(spark, odd, out)
+    raw_rows = spark.read.parquet(f"{odd}/user_behaviour_raw.parquet").count()
+    accepted = spark.read.parquet(f"{out}/accepted")
+    assert failing.count() + accepted.count() == raw_rows
+    passing_sql = (
+        "(SELECT * FROM user_behaviour_raw EXCEPT ALL SELECT * EXCLUDE (reason) FROM ("
+        + INGEST_EXPORT_WITH_QUARANTINE_SQL
+        + "))"
+    )
+    sql = f"WITH {CLEAN_CTES.replace('FROM user_behaviour_raw', 'FROM ' + passing_sql, 1)} SELECT * FROM clean"
+    cols, rows = duckdb_rows(odd, sql)
+    clean = spark.read.parquet(f"{out}/clean")
+    from tests.compare import diff
+
+    assert diff(clean.columns, clean.collect(), cols, rows) is None
