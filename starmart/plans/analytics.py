@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starmart.functions import canonical_country, continent_of, month_start
 from starmart.plans import sql_parts as Q
 from starmart.plans.inputs import clean_rows, raw_export
-from starmart.schema import CATEGORICAL_COLUMNS, HOURS
+from starmart.schema import HOURS
 
 
 def with_country(users: DataFrame) -> DataFrame:
@@ -172,10 +172,6 @@ def approx_listening_hours_quantiles(spark: SparkSession, data_dir: str) -> Data
     )
 
 
-def categorical_columns() -> list[str]:
-    return list(CATEGORICAL_COLUMNS)
-
-
 # Reference SQL (DuckDB) for the jobs above; see starmart.plans.sql_parts.
 
 _CANON_CLEAN = Q.CLEAN_CTES + "," + Q.canon_ctes("clean")

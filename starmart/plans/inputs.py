@@ -50,10 +50,6 @@ def split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def main_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return split_rows(spark, data_dir).where("split = 'main'").drop("split")
-
-
 def events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct change events (one per update_id), op in lower case."""
     return distinct_events(change_feed(spark, data_dir))

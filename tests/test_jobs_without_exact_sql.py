@@ -158,3 +158,12 @@ def test_quarantine_passing_rows_reach_clean_table(spark, odd):
     from tests.compare import diff
 
     assert diff(clean.columns, clean.collect(), cols, rows) is None
+
+
+def test_churn_scores_by_segment(spark, data_root):
+    data_dir = f"{data_root}/sf0.001"
+    rows = models.churn_scores_by_segment(spark, data_dir).collect()
+    holdout = cleaning.holdout_sample_ids(spark, data_dir).count()
+    assert sum(r.user_count for r in rows) == holdout
+    assert all(0.0 <= r.mean_churn_probability <= 1.0 for r in rows)
+    assert all(0.0 <= r.observed_churn_share <= 1.0 for r in rows)
