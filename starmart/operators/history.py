@@ -2,7 +2,8 @@
 
 Winners per user are mergeable aggregates (``max`` of a struct led by the change time), so the
 feed is combined map-side before the shuffle. History and transitions need each user's events in
-order and use windows partitioned by user.
+order: they number each user's sequence with a range-partitioned numbering and fetch neighbours
+by joins on (user, position), so a hot user is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -10,10 +11,11 @@ from __future__ import annotations
 import datetime
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import parse_day
+from starmart.operators.keys import number_within, with_previous
 from starmart.schema import PROFILE_COLUMNS, SOURCE_COLUMNS, TRACKED_COLUMNS
 
 
@@ -96,24 +98,38 @@ def profile_history(
     earlier element, or the previous element is a delete) or when its values differ NULL-safely
     from the previous element's, which always equal the open version's. A delete closes the open
     version. A version ends at the next opening or closing element.
+
+    The per-user order is materialized with ``number_within`` and neighbours are fetched by joins
+    on (user, position), so a user with a huge share of the events is never one task's sort.
     """
-    seq = _ordered_sequence(base, events, tracked, "exported_at")
-    w = Window.partitionBy("user_id").orderBy("_src", "_ts", "_uid")
+    order = ["_src", "_ts", "_uid"]
+    seq = number_within(
+        _ordered_sequence(base, events, tracked, "exported_at"), "user_id", order, "_rn"
+    )
+    seq = with_previous(seq, "user_id", "_rn", ["op", *tracked])
     same = F.lit(True)
     for c in tracked:
-        same = same & F.lag(c).over(w).eqNullSafe(F.col(c))
-    prev_op = F.lag("op").over(w)
+        same = same & F.col(f"_prev_{c}").eqNullSafe(F.col(c))
+    prev_op = F.col("_prev_op")
     opens = (F.col("op") == "upsert") & (prev_op.isNull() | (prev_op == "delete") | ~same)
     closes = (F.col("op") == "delete") & prev_op.isNotNull() & (prev_op != "delete")
-    marked = seq.withColumns({"_open": opens, "_close": closes})
-    bounds = marked.where(F.col("_open") | F.col("_close"))
-    wb = Window.partitionBy("user_id").orderBy("_src", "_ts", "_uid")
-    with_end = bounds.withColumn("valid_to", F.lead("_ts").over(wb))
-    versions = with_end.where(F.col("_open"))
-    wv = Window.partitionBy("user_id").orderBy("_src", "_ts", "_uid")
+    bounds = seq.withColumns({"_open": opens, "_close": closes}).where(
+        F.col("_open") | F.col("_close")
+    ).select("user_id", *order, "_open", *tracked)
+    bounds = number_within(bounds, "user_id", order, "_bn")
+    nxt = bounds.select(
+        F.col("user_id").alias("_n_user"),
+        (F.col("_bn") - F.lit(1)).alias("_n_bn"),
+        F.col("_ts").alias("valid_to"),
+    )
+    ended = bounds.join(
+        nxt, (bounds["user_id"] == nxt["_n_user"]) & (bounds["_bn"] == nxt["_n_bn"]), "left"
+    )
+    versions = ended.where(F.col("_open")).select("user_id", *order, "valid_to", *tracked)
+    versions = number_within(versions, "user_id", order, "version")
     return versions.select(
         "user_id",
-        F.row_number().over(wv).cast("int").alias("version"),
+        F.col("version").cast("int"),
         F.col("_ts").alias("valid_from"),
         "valid_to",
         F.col("valid_to").isNull().alias("is_current"),
@@ -123,11 +139,14 @@ def profile_history(
 
 def status_transitions(base: DataFrame, events: DataFrame, column: str) -> DataFrame:
     """Counts of consecutive (from, to) values of ``column`` per user: the base value first,
-    then each upsert's value in order. Pairs with a NULL side are skipped."""
+    then each upsert's value in order. Pairs with a NULL side are skipped. Consecutive pairs come
+    from a join on (user, position), so no task sorts one user's whole sequence."""
     upserts = events.where(F.col("op") == "upsert")
     seq = _ordered_sequence(base, upserts, [column], None)
-    w = Window.partitionBy("user_id").orderBy("_src", "_ts", "_uid")
-    pairs = seq.select(F.lag(column).over(w).alias("from_status"), F.col(column).alias("to_status"))
+    numbered = number_within(seq, "user_id", ["_src", "_ts", "_uid"], "_rn")
+    pairs = with_previous(numbered, "user_id", "_rn", [column]).select(
+        F.col(f"_prev_{column}").alias("from_status"), F.col(column).alias("to_status")
+    )
     return (
         pairs.where(F.col("from_status").isNotNull() & F.col("to_status").isNotNull())
         .groupBy("from_status", "to_status")

@@ -45,7 +45,7 @@ def number_rows(
     partitions: int | None = None,
     label: str = "numbered",
     return_total: bool = False,
-    single_task_bytes: int = SINGLE_TASK_BYTES,
+    single_task_bytes: int | None = None,
 ):
     """Number rows ``start, start+1, ...`` with no gaps in the given order.
 
@@ -63,7 +63,8 @@ def number_rows(
     spark = df.sparkSession
     keys = [F.col(g) for g in group_by] + [_as_col(c) for c in order_by]
     size = planned_size(df)
-    if partitions is None and size is not None and size <= single_task_bytes:
+    limit = SINGLE_TASK_BYTES if single_task_bytes is None else single_task_bytes
+    if partitions is None and size is not None and size <= limit:
         w = Window.partitionBy(*group_by).orderBy(*[_as_col(c) for c in order_by])
         numbered = df.withColumn(name, (F.row_number().over(w) + F.lit(start - 1)).cast("long"))
         if return_total:
@@ -183,3 +184,71 @@ def encode_foreign_key(
         F.raise_error(F.concat(F.lit(f"no id for {column} value: "), df[column])),
     ).otherwise(F.col("_id"))
     return joined.select(*[df[c] for c in df.columns if c != column], checked.alias(out))
+
+
+def number_within(
+    df: DataFrame,
+    key: str,
+    order_by: Sequence[Column | str],
+    name: str,
+    *,
+    partitions: int | None = None,
+    single_task_bytes: int | None = None,
+) -> DataFrame:
+    """Number rows 1..n within each (non-NULL) ``key`` in the given total order.
+
+    Unlike a window partitioned by the key, no task ever holds all rows of one key: rows are
+    range-partitioned on (key, order), so a key holding a third of all rows spans many
+    partitions. Each partition reports (partition, key, count, first position); a key's offset
+    in a partition is the count of its rows in earlier partitions, taken by a window over that
+    small table (at most one row per partition a key touches). Inputs planned under
+    ``single_task_bytes`` use a plain window partitioned by the key.
+    """
+    spark = df.sparkSession
+    order = [_as_col(c) for c in order_by]
+    size = planned_size(df)
+    limit = SINGLE_TASK_BYTES if single_task_bytes is None else single_task_bytes
+    if partitions is None and size is not None and size <= limit:
+        w = Window.partitionBy(key).orderBy(*order)
+        return df.withColumn(name, F.row_number().over(w).cast("long"))
+    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (
+        df.repartitionByRange(n_parts, F.col(key), *order)
+        .sortWithinPartitions(F.col(key), *order)
+        .withColumn("_mid", F.monotonically_increasing_id())
+    )
+    path = scratch_path(spark, f"within-{name}")
+    ranged.write.mode("errorifexists").parquet(path)
+    stored = spark.read.schema(ranged.schema).parquet(path).withColumns(
+        {
+            "_pid": F.shiftrightunsigned("_mid", _POSITION_BITS),
+            "_pos": F.col("_mid").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1)),
+        }
+    )
+    counts = stored.groupBy("_pid", key).agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first")
+    )
+    before = Window.partitionBy(key).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0))).select(
+        F.col("_pid").alias("_o_pid"), F.col(key).alias("_o_key"), "_off", "_first"
+    )
+    joined = stored.join(
+        offsets, (stored["_pid"] == offsets["_o_pid"]) & (stored[key] == offsets["_o_key"])
+    )
+    return joined.select(
+        *[stored[c] for c in df.columns],
+        (F.col("_off") + F.col("_pos") - F.col("_first") + F.lit(1)).cast("long").alias(name),
+    )
+
+
+def with_previous(df: DataFrame, key: str, position: str, cols: Sequence[str], prefix: str = "_prev_") -> DataFrame:
+    """Add the values of ``cols`` from the row at ``position - 1`` of the same ``key`` (NULL for
+    the first). A join on (key, position), unique per row, so it balances however rows are
+    spread over keys."""
+    prev = df.select(
+        F.col(key).alias("_p_key"),
+        (F.col(position) + F.lit(1)).alias("_p_pos"),
+        *[F.col(c).alias(f"{prefix}{c}") for c in cols],
+    )
+    cond = (df[key] == prev["_p_key"]) & (df[position] == prev["_p_pos"])
+    return df.join(prev, cond, "left").drop("_p_key", "_p_pos")

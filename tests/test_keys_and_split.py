@@ -87,3 +87,20 @@ def test_encode_foreign_key_fails_naming_value(spark):
     lookup = spark.createDataFrame([(1, "Rock")], "id int, name string")
     with pytest.raises(Exception, match="genre value: Polka"):
         encode_foreign_key(rows, "genre", lookup, "genre_id").collect()
+
+
+@pytest.mark.parametrize("partitions", [None, 4])
+def test_number_within_matches_window_under_skew(spark, partitions):
+    from starmart.operators.keys import number_within, with_previous
+
+    # One key holds a third of the rows; the others are small.
+    data = [(0 if i % 3 == 0 else i % 17, i * 7 % 101, i) for i in range(900)]
+    df = spark.createDataFrame(data, "k long, t long, u long")
+    numbered = number_within(df, "k", ["t", "u"], "rn", partitions=partitions)
+    expected = df.withColumn(
+        "rn", F.row_number().over(Window.partitionBy("k").orderBy("t", "u")).cast("long")
+    )
+    assert _rows(numbered, "k", "t", "u", "rn") == _rows(expected, "k", "t", "u", "rn")
+    prev = with_previous(numbered, "k", "rn", ["u"])
+    lagged = expected.withColumn("_prev_u", F.lag("u").over(Window.partitionBy("k").orderBy("t", "u")))
+    assert _rows(prev, "k", "rn", "_prev_u") == _rows(lagged, "k", "rn", "_prev_u")
