@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import datetime
 
+import pytest
+
 from starmart.operators import history as H
+from starmart.operators import keys
 from starmart.schema import CLEAN_SCHEMA, PROFILE_COLUMNS, UPDATES_SCHEMA
 
 
@@ -46,7 +49,10 @@ def test_latest_change_wins_and_deletes_remove(spark):
     assert {r.user_id: r.subscription_status for r in as_of.collect()} == {1: "Paused", 2: "Active"}
 
 
-def test_history_versions(spark):
+@pytest.mark.parametrize("distributed", [False, True])
+def test_history_versions(spark, monkeypatch, distributed):
+    if distributed:
+        monkeypatch.setattr(keys, "SINGLE_TASK_BYTES", 0)
     base = _base(spark).where("user_id = 1").selectExpr(
         "user_id", "subscription_type", "subscription_status", "primary_device", "country",
         "TIMESTAMP_NTZ '2026-07-01 00:00:00' AS exported_at",
@@ -73,7 +79,10 @@ def test_history_versions(spark):
     ]
 
 
-def test_status_transitions(spark):
+@pytest.mark.parametrize("distributed", [False, True])
+def test_status_transitions(spark, monkeypatch, distributed):
+    if distributed:
+        monkeypatch.setattr(keys, "SINGLE_TASK_BYTES", 0)
     feed = spark.createDataFrame(
         [
             _event(1, 1, "upsert", _ts(2), status="Paused"),
