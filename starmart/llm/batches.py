@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Text bytes that a task works on at once; a longer text forms a slice of its own.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 
 def text_slices(
@@ -53,7 +53,7 @@ def gather(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 #: Words a task remembers the ids of before it starts afresh; it bounds memory, not results.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 600_000
 
 
 class WordIds:

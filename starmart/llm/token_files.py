@@ -125,7 +125,8 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     """doc_id, start, n_tokens and tokens; a filter on doc_id reads only the pages it needs."""
     files = spark.read.schema(FILE_SCHEMA).parquet(path)
     start = (F.col("before") + F.col("first")).alias("start")
-    return files.join(_starts(spark, path), "shard").select("doc_id", start, "n_tokens", "tokens")
+    # One row per written file, so it can be broadcast whatever the size of the corpus.
+    return files.join(F.broadcast(_starts(spark, path)), "shard").select("doc_id", start, "n_tokens", "tokens")
 
 
 def with_checksum(tokens: DataFrame) -> DataFrame:
