@@ -160,8 +160,8 @@ def mix_sources(docs: DataFrame) -> DataFrame:
 
 def take_mix(docs: DataFrame) -> DataFrame:
     """The mix itself: every row of ``docs`` as often as it is due."""
-    mixed = mix_sources(docs).where("copies > 0")
-    return mixed.withColumn("copy", F.explode(F.expr("sequence(1, copies)"))).select(docs.columns)
+    mixed = mix_sources(docs.select(F.struct("*").alias("row"), "doc_id", "source", "text")).where("copies > 0")
+    return mixed.select("row", F.explode(F.expr("sequence(1, copies)"))).select("row.*")
 
 
 def document_mix(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -235,8 +235,8 @@ def redact(text: Column, spans: Column) -> Column:
 def redact_documents(docs: DataFrame) -> DataFrame:
     """``docs`` with all personal data in ``text`` replaced; the classifier learns from ``docs``."""
     weights = train_classifier(with_candidates(docs.select("text")).select("candidates"))
-    spans = with_spans(with_candidates(docs), weights)
-    return spans.withColumn("text", redact(F.col("text"), F.col("spans"))).select(docs.columns)
+    spans = with_spans(with_candidates(docs.select(F.struct("*").alias("row"), "text")), weights)
+    return spans.select(F.col("row").withField("text", redact(F.col("text"), F.col("spans"))).alias("row")).select("row.*")
 
 
 def document_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:

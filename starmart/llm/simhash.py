@@ -78,6 +78,14 @@ def _variants(distinct: DataFrame) -> DataFrame:
     return slots.select("fp", "id", F.expr(f"shiftleft(CAST(slot AS LONG), {PART_BITS}) | ({without})").alias("variant"))
 
 
+def fingerprint_links(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+    """(a, b): the ids of every two rows of ``distinct`` (fp, id) whose fingerprints differ in at
+    most ``max_bits`` bits; a pair may appear more than once."""
+    left, right = (_variants(distinct).toDF(f"fp_{s}", s, "variant") for s in "ab")
+    near = F.expr(f"fp_a < fp_b AND bit_count(fp_a ^ fp_b) <= {max_bits}")
+    return left.join(right, "variant").where(near).select("a", "b")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """(doc_id, fp, component_id) for every row: the component is the smallest doc_id reachable
     over links of at most ``max_bits`` differing bits."""
@@ -86,10 +94,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     marked = materialize(fingerprints(docs, shingle_words), "fingerprints")
     distinct = marked.groupBy("fp").agg(F.min("doc_id").alias("id")).where("id IS NOT NULL")
     distinct = materialize(distinct, "distinct-fingerprints")
-    left, right = (_variants(distinct).toDF(f"fp_{s}", s, "variant") for s in "ab")
-    near = F.expr(f"fp_a < fp_b AND bit_count(fp_a ^ fp_b) <= {max_bits}")
-    links = left.join(right, "variant").where(near).select("a", "b")
-    groups = connected_components(links)
+    groups = connected_components(fingerprint_links(distinct, max_bits))
     of_fp = distinct.join(groups, F.col("id") == F.col("node"), "left").select(
         "fp", F.coalesce("component", "id").alias("component_id")
     )
