@@ -69,11 +69,6 @@ def dedup_rows(df: DataFrame) -> DataFrame:
     return df.dropDuplicates()
 
 
-def row_hash(cols: Sequence[str]) -> Column:
-    """A 256-bit fingerprint of a whole row (NULL and NaN kept distinct from other values)."""
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols])), 256)
-
-
 def event_micros(c: str) -> Column:
     """Time since 1970-01-01 of a zone-less timestamp, as a day-time interval.
 

@@ -12,11 +12,10 @@ from __future__ import annotations
 import datetime
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import parse_day
-from starmart.operators import keys
 from starmart.operators.keys import number_within, with_previous
 from starmart.session import materialize
 from starmart.schema import PROFILE_COLUMNS, SOURCE_COLUMNS, TRACKED_COLUMNS
@@ -90,13 +89,6 @@ def _ordered_sequence(
     return b.unionByName(ev)
 
 
-def _sequence_is_small(seq: DataFrame) -> bool:
-    """True when the whole sequence is planned under the single-task size, so a window per user
-    cannot hold more than that in one task."""
-    size = keys.planned_size(seq)
-    return size is not None and size <= keys.SINGLE_TASK_BYTES
-
-
 def _opens_and_closes(prev_op: Column, same: Column) -> tuple[Column, Column]:
     opens = (F.col("op") == "upsert") & (prev_op.isNull() | (prev_op == "delete") | ~same)
     closes = (F.col("op") == "delete") & prev_op.isNotNull() & (prev_op != "delete")
@@ -115,46 +107,31 @@ def profile_history(
     from the previous element's, which always equal the open version's. A delete closes the open
     version. A version ends at the next opening or closing element.
 
-    Small sequences use windows partitioned by user. Large ones are numbered per user with
-    ``number_within`` and neighbours are fetched by joins on (user, position), so a user with a
-    huge share of the events is never one task's sort.
+    Sequences are numbered per user with ``number_within`` and neighbours are fetched by joins on
+    (user, position), so a user with a huge share of the events is never one task's sort.
     """
     order = ["_src", "_ts", "_uid"]
     seq = _ordered_sequence(base, events, tracked, "exported_at")
-    if _sequence_is_small(seq):
-        w = Window.partitionBy("user_id").orderBy(*order)
-        same = F.lit(True)
-        for c in tracked:
-            same = same & F.lag(c).over(w).eqNullSafe(F.col(c))
-        opens, closes = _opens_and_closes(F.lag("op").over(w), same)
-        bounds = seq.withColumns({"_open": opens, "_close": closes}).where(
-            F.col("_open") | F.col("_close")
-        )
-        ended = bounds.withColumn("valid_to", F.lead("_ts").over(w))
-        versions = ended.where(F.col("_open")).withColumn(
-            "version", F.row_number().over(w)
-        )
-    else:
-        numbered = materialize(number_within(seq, "user_id", order, "_rn"), "history-sequence")
-        numbered = with_previous(numbered, "user_id", "_rn", ["op", *tracked])
-        same = F.lit(True)
-        for c in tracked:
-            same = same & F.col(f"_prev_{c}").eqNullSafe(F.col(c))
-        opens, closes = _opens_and_closes(F.col("_prev_op"), same)
-        bounds = numbered.withColumns({"_open": opens, "_close": closes}).where(
-            F.col("_open") | F.col("_close")
-        ).select("user_id", *order, "_open", *tracked)
-        bounds = materialize(number_within(bounds, "user_id", order, "_bn"), "history-bounds")
-        nxt = bounds.select(
-            F.col("user_id").alias("_n_user"),
-            (F.col("_bn") - F.lit(1)).alias("_n_bn"),
-            F.col("_ts").alias("valid_to"),
-        )
-        ended = bounds.join(
-            nxt, (bounds["user_id"] == nxt["_n_user"]) & (bounds["_bn"] == nxt["_n_bn"]), "left"
-        )
-        versions = ended.where(F.col("_open")).select("user_id", *order, "valid_to", *tracked)
-        versions = number_within(versions, "user_id", order, "version")
+    numbered = materialize(number_within(seq, "user_id", order, "_rn"), "history-sequence")
+    numbered = with_previous(numbered, "user_id", "_rn", ["op", *tracked])
+    same = F.lit(True)
+    for c in tracked:
+        same = same & F.col(f"_prev_{c}").eqNullSafe(F.col(c))
+    opens, closes = _opens_and_closes(F.col("_prev_op"), same)
+    bounds = numbered.withColumns({"_open": opens, "_close": closes}).where(
+        F.col("_open") | F.col("_close")
+    ).select("user_id", *order, "_open", *tracked)
+    bounds = materialize(number_within(bounds, "user_id", order, "_bn"), "history-bounds")
+    nxt = bounds.select(
+        F.col("user_id").alias("_n_user"),
+        (F.col("_bn") - F.lit(1)).alias("_n_bn"),
+        F.col("_ts").alias("valid_to"),
+    )
+    ended = bounds.join(
+        nxt, (bounds["user_id"] == nxt["_n_user"]) & (bounds["_bn"] == nxt["_n_bn"]), "left"
+    )
+    versions = ended.where(F.col("_open")).select("user_id", *order, "valid_to", *tracked)
+    versions = number_within(versions, "user_id", order, "version")
     return versions.select(
         "user_id",
         F.col("version").cast("int"),
@@ -167,22 +144,15 @@ def profile_history(
 
 def status_transitions(base: DataFrame, events: DataFrame, column: str) -> DataFrame:
     """Counts of consecutive (from, to) values of ``column`` per user: the base value first,
-    then each upsert's value in order. Pairs with a NULL side are skipped. Small sequences use a
-    window per user; large ones take consecutive pairs from a join on (user, position), so no
-    task sorts one user's whole sequence."""
+    then each upsert's value in order. Pairs with a NULL side are skipped. Consecutive pairs
+    come from a join on (user, position), so no task sorts one user's whole sequence."""
     upserts = events.where(F.col("op") == "upsert")
     order = ["_src", "_ts", "_uid"]
     seq = _ordered_sequence(base, upserts, [column], None)
-    if _sequence_is_small(seq):
-        w = Window.partitionBy("user_id").orderBy(*order)
-        pairs = seq.select(
-            F.lag(column).over(w).alias("from_status"), F.col(column).alias("to_status")
-        )
-    else:
-        numbered = materialize(number_within(seq, "user_id", order, "_rn"), "status-sequence")
-        pairs = with_previous(numbered, "user_id", "_rn", [column]).select(
-            F.col(f"_prev_{column}").alias("from_status"), F.col(column).alias("to_status")
-        )
+    numbered = materialize(number_within(seq, "user_id", order, "_rn"), "status-sequence")
+    pairs = with_previous(numbered, "user_id", "_rn", [column]).select(
+        F.col(f"_prev_{column}").alias("from_status"), F.col(column).alias("to_status")
+    )
     return (
         pairs.where(F.col("from_status").isNotNull() & F.col("to_status").isNotNull())
         .groupBy("from_status", "to_status")

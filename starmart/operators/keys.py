@@ -18,18 +18,6 @@ from starmart.session import scratch_path
 
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
 
-# Inputs whose planned size is at most this many bytes are numbered in one sorted task.
-SINGLE_TASK_BYTES = 64 * 1024 * 1024
-
-
-def planned_size(df: DataFrame) -> int | None:
-    """Catalyst's size estimate of ``df`` in bytes (file sizes for stored tables, an upper
-    bound through filters and aggregates), or None when it is not available."""
-    try:
-        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        return None
-
 
 def _as_col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -45,31 +33,20 @@ def number_rows(
     partitions: int | None = None,
     label: str = "numbered",
     return_total: bool = False,
-    single_task_bytes: int | None = None,
 ):
     """Number rows ``start, start+1, ...`` with no gaps in the given order.
 
     ``order_by`` must be a total order (end it with a unique key) for the result to be
     repeatable. With ``group_by`` the numbering restarts in each group; that form is meant for a
-    small, known set of groups, because the offsets table has one row per partition and group
-    and is broadcast.
-
-    An input whose planned size is at most ``single_task_bytes`` is numbered by ``row_number``
-    over one sorted window, which is deterministic for a total order and needs no intermediate.
-    Larger inputs are range-partitioned; the position-tagged rows are written once to the
-    checkpoint folder, so the counts and the numbers come from the same materialized rows and a
-    lost executor cannot make them disagree.
+    small, known set of groups, because the offsets table has one row per partition and group.
+
+    Rows are range-partitioned into ``partitions`` parts (default: the session's shuffle
+    partitions); the position-tagged rows are written once to the checkpoint folder, so the counts
+    and the numbers come from the same materialized rows and a lost executor cannot make them
+    disagree.
     """
     spark = df.sparkSession
     keys = [F.col(g) for g in group_by] + [_as_col(c) for c in order_by]
-    size = planned_size(df)
-    limit = SINGLE_TASK_BYTES if single_task_bytes is None else single_task_bytes
-    if partitions is None and size is not None and size <= limit:
-        w = Window.partitionBy(*group_by).orderBy(*[_as_col(c) for c in order_by])
-        numbered = df.withColumn(name, (F.row_number().over(w) + F.lit(start - 1)).cast("long"))
-        if return_total:
-            return numbered, df.count()
-        return numbered
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (
         df.repartitionByRange(n_parts, *keys)
@@ -103,7 +80,7 @@ def number_rows(
     cond = [stored["_pid"] == side["_o_pid"]] + [
         stored[g].eqNullSafe(side[f"_o_{g}"]) for g in group_by
     ]
-    numbered = stored.join(F.broadcast(side), on=cond).select(
+    numbered = stored.join(side, on=cond).select(
         *[stored[c] for c in df.columns],
         (F.col("_off") + F.col("_pos") - F.col("_first") + F.lit(start))
         .cast("long")
@@ -123,15 +100,6 @@ def assign_keys(
     return numbered.select(name, *df.columns)
 
 
-def first_seen_keys(
-    df: DataFrame, cols: Sequence[str], position: str, name: str
-) -> DataFrame:
-    """Key the distinct combinations of ``cols`` in order of first appearance by ``position``."""
-    members = df.groupBy(*cols).agg(F.min(position).alias("_first_seen"))
-    numbered = number_rows(members, ["_first_seen", *cols], name, label=f"first-{name}")
-    return numbered.select(name, *cols)
-
-
 def lookup_key(
     df: DataFrame,
     dim: DataFrame,
@@ -193,7 +161,6 @@ def number_within(
     name: str,
     *,
     partitions: int | None = None,
-    single_task_bytes: int | None = None,
 ) -> DataFrame:
     """Number rows 1..n within each (non-NULL) ``key`` in the given total order.
 
@@ -201,16 +168,10 @@ def number_within(
     range-partitioned on (key, order), so a key holding a third of all rows spans many
     partitions. Each partition reports (partition, key, count, first position); a key's offset
     in a partition is the count of its rows in earlier partitions, taken by a window over that
-    small table (at most one row per partition a key touches). Inputs planned under
-    ``single_task_bytes`` use a plain window partitioned by the key.
+    small table (at most one row per partition a key touches).
     """
     spark = df.sparkSession
     order = [_as_col(c) for c in order_by]
-    size = planned_size(df)
-    limit = SINGLE_TASK_BYTES if single_task_bytes is None else single_task_bytes
-    if partitions is None and size is not None and size <= limit:
-        w = Window.partitionBy(key).orderBy(*order)
-        return df.withColumn(name, F.row_number().over(w).cast("long"))
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (
         df.repartitionByRange(n_parts, F.col(key), *order)

@@ -17,6 +17,7 @@ from starmart.plans.inputs import (
     clean_rows,
     country_table,
     raw_export,
+    stored_export,
 )
 from starmart.schema import (
     CATEGORICAL_COLUMNS,
@@ -31,17 +32,17 @@ from starmart.sources.files import read_csv, write_csv
 
 def profile_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows (repeats included) and columns of the raw export."""
-    return P.shape(raw_export(spark, data_dir))
+    return P.shape(stored_export(spark, data_dir))
 
 
 def profile_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Position, name and type of each raw export column."""
-    return P.schema_table(raw_export(spark, data_dir))
+    return P.schema_table(stored_export(spark, data_dir))
 
 
 def profile_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values (NULL, NaN) per raw column, only columns that have some."""
-    return P.null_counts(raw_export(spark, data_dir))
+    return P.null_counts(stored_export(spark, data_dir))
 
 
 def profile_distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +57,7 @@ def profile_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_duplicate_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Surplus copies of whole rows in the raw export."""
-    return P.duplicate_count(raw_export(spark, data_dir))
+    return P.duplicate_count(stored_export(spark, data_dir))
 
 
 def profile_user_export(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
@@ -65,7 +66,7 @@ def profile_user_export(spark: SparkSession, data_dir: str, report_dir: str | No
     The profile is computed once and saved as a Parquet report (under this run's folder unless
     ``report_dir`` is given); the returned DataFrame reads that report.
     """
-    profile = P.profile_columns(raw_export(spark, data_dir))
+    profile = P.profile_columns(stored_export(spark, data_dir))
     target = report_dir or run_dir(spark, "profile")
     path = f"{target}/profile_user_export"
     profile.coalesce(1).write.mode("overwrite").parquet(path)
@@ -74,7 +75,7 @@ def profile_user_export(spark: SparkSession, data_dir: str, report_dir: str | No
 
 def normalize_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw export with headers in lower case and spaces as underscores."""
-    return C.normalize_column_names(raw_export(spark, data_dir))
+    return C.normalize_column_names(stored_export(spark, data_dir))
 
 
 def parse_signup_dates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,21 +8,26 @@ from starmart.operators.clean import clean_users
 from starmart.operators.history import distinct_events
 from starmart.operators.sample import split_exact
 from starmart.schema import RAW_COLUMNS
-from starmart.session import materialize, spread
+from starmart.session import materialize
 from starmart.sources.files import read_table
 
 HOLDOUT_FRACTION = 0.2
 SPLIT_SEED = 1
 
 
+def stored_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw user export with the columns and headers that it is stored with."""
+    return read_table(spark, data_dir, "user_behaviour_raw")
+
+
 def raw_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw user export, columns in stored order, spread over the cores if coarse."""
-    return spread(read_table(spark, data_dir, "user_behaviour_raw").select(*RAW_COLUMNS))
+    """The 19 columns of the raw user export that the warehouse loads."""
+    return stored_export(spark, data_dir).select(*RAW_COLUMNS)
 
 
 def change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw profile change feed, spread over the cores if coarse."""
-    return spread(read_table(spark, data_dir, "profile_updates"))
+    """The raw profile change feed."""
+    return read_table(spark, data_dir, "profile_updates")
 
 
 def country_table(spark: SparkSession, data_dir: str) -> DataFrame:

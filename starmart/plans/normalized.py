@@ -9,7 +9,7 @@ from starmart.operators import normalize as N
 from starmart.operators import validate as V
 from starmart.operators.sample import split_exact
 from starmart.plans import sql_parts as Q
-from starmart.plans.inputs import HOLDOUT_FRACTION, SPLIT_SEED, clean_rows
+from starmart.plans.inputs import HOLDOUT_FRACTION, SPLIT_SEED, clean_rows, stored_export
 from starmart.schema import SOURCE_COLUMNS
 from starmart.session import materialize, run_dir
 from starmart.sources.warehouse import read_tables, write_tables
@@ -198,9 +198,10 @@ def report_feature_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_columns_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Source column names against the rebuilt wide table's, position by position."""
-    rebuilt = report_denormalize_users(spark, data_dir)
-    return V.compare_columns(spark, SOURCE_COLUMNS, rebuilt.columns)
+    """Column names of the stored export (but its export time) against the rebuilt wide table's,
+    position by position."""
+    stored = [c for c in stored_export(spark, data_dir).columns if c != "exported_at"]
+    return V.compare_columns(spark, stored, report_denormalize_users(spark, data_dir).columns)
 
 
 def check_rows_match(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,18 +73,3 @@ def materialize(df, label: str):
     path = scratch_path(spark, label)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
-
-
-def spread(df, minimum: int | None = None):
-    """Round-robin ``df`` over the cluster's cores when its scan yields fewer partitions than
-    that (a few large row groups). Inputs already split finer are returned unchanged, so a big
-    table is never shuffled for this."""
-    spark = df.sparkSession
-    try:
-        target = minimum or spark.sparkContext.defaultParallelism
-        current = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    if current < target:
-        return df.repartition(target)
-    return df

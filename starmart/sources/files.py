@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -12,6 +12,22 @@ from pyspark.sql import types as T
 CSV_NULL = "\\N"
 
 
+# Stands before texts that would otherwise be read as NULL, and before texts that begin like those.
+CSV_ESCAPE = "\\"
+
+
+def _marked(column: str, null_value: str) -> Column:
+    bare = F.regexp_replace(column, r"^\\+", "")
+    same = bare == null_value.lstrip(CSV_ESCAPE)
+    return F.when(same & F.col(column).endswith(null_value), F.concat(F.lit(CSV_ESCAPE), column)).otherwise(F.col(column))
+
+
+def _unmarked(column: str, null_value: str) -> Column:
+    bare = F.regexp_replace(column, r"^\\+", "")
+    same = (bare == null_value.lstrip(CSV_ESCAPE)) & F.col(column).endswith(CSV_ESCAPE + null_value)
+    return F.when(same, F.expr(f"substring(`{column}`, 2)")).otherwise(F.col(column))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A Parquet table ``<data_dir>/<name>.parquet`` (a file or a folder of files)."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
@@ -46,8 +62,9 @@ def read_csv(
         df = reader.option("inferSchema", True).csv(path)
     else:
         df = reader.schema(schema).csv(path)
+    text = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    df = df.withColumns({c: _unmarked(c, null_value) for c in text})
     if na_values:
-        text = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
         df = df.withColumns(
             {c: F.when(F.col(c).isin(*na_values), F.lit(None)).otherwise(F.col(c)) for c in text}
         )
@@ -58,8 +75,11 @@ def write_csv(df: DataFrame, path: str, *, mode: str = "overwrite", null_value:
     """Write a headered CSV folder that ``read_csv`` reads back unchanged.
 
     Every text value is quoted (commas, quotes, tabs and line breaks survive), outer spaces are
-    kept, an empty string is written as "" and NULL as ``null_value``.
+    kept, an empty string is written as "" and NULL as ``null_value``. A text that equals the
+    marker is written with an escape before it.
     """
+    text = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    df = df.withColumns({c: _marked(c, null_value) for c in text})
     (
         df.write.mode(mode)
         .options(

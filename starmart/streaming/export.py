@@ -35,7 +35,8 @@ def start_export_dedup(
     sink and the checkpoint make the output exactly-once across restarts.
     """
     rows = export_stream(spark, source, max_files_per_trigger)
-    key = F.unhex(F.sha2(F.to_json(F.struct(*[F.col(c) for c in RAW_COLUMNS])), 256))
+    exact = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+    key = F.unhex(F.sha2(F.to_json(F.struct(*RAW_COLUMNS), exact), 256))
     deduped = rows.withColumn("_row_key", key).dropDuplicates(["_row_key"]).drop("_row_key")
     writer = (
         deduped.writeStream.format("parquet")

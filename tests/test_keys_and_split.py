@@ -104,3 +104,41 @@ def test_number_within_matches_window_under_skew(spark, partitions):
     prev = with_previous(numbered, "k", "rn", ["u"])
     lagged = expected.withColumn("_prev_u", F.lag("u").over(Window.partitionBy("k").orderBy("t", "u")))
     assert _rows(prev, "k", "rn", "_prev_u") == _rows(lagged, "k", "rn", "_prev_u")
+
+
+def test_exported_columns_are_read_as_stored(spark, tmp_path):
+    """Headers as exported, another order and a further column show in the profiles."""
+    from starmart.plans import cleaning
+
+    raw = spark.createDataFrame([(1, "2024-01-01", "x"), (2, None, "x")], "`User Id` long, `Signup Date` string, extra string")
+    raw.write.parquet(f"{tmp_path}/user_behaviour_raw.parquet")
+    assert cleaning.normalize_column_names(spark, str(tmp_path)).columns == ["user_id", "signup_date", "extra"]
+    assert tuple(cleaning.profile_shape(spark, str(tmp_path)).first()) == (2, 3)
+    names = cleaning.profile_schema(spark, str(tmp_path)).orderBy("position").collect()
+    assert [r.column_name for r in names] == ["User Id", "Signup Date", "extra"]
+    clash = spark.createDataFrame([(1, 2)], "`User Id` long, user_id long")
+    clash.write.parquet(f"{tmp_path}/clash/user_behaviour_raw.parquet")
+    with pytest.raises(Exception):
+        cleaning.normalize_column_names(spark, f"{tmp_path}/clash")
+
+
+def test_csv_keeps_texts_that_look_like_the_null_marker(spark, tmp_path):
+    from starmart.sources.files import read_csv, write_csv
+
+    rows = [(i, t) for i, t in enumerate([None, "", "\\N", "\\\\N", "N", "\\", "a\\N", " x "])]
+    df = spark.createDataFrame(rows, "i int, t string")
+    write_csv(df, f"{tmp_path}/csv")
+    assert _rows(read_csv(spark, f"{tmp_path}/csv", df.schema), "i", "t") == _rows(df, "i", "t")
+
+
+def test_stream_keeps_rows_that_differ_by_a_microsecond(spark, tmp_path):
+    from starmart.schema import RAW_COLUMNS, RAW_SCHEMA
+    from starmart.streaming.export import start_export_dedup
+
+    times = ["2026-07-01 00:00:00.000001", "2026-07-01 00:00:00.000002", "2026-07-01 00:00:00.000002"]
+    rows = spark.createDataFrame([(1, t) for t in times], "user_id long, exported_at string")
+    kinds = {f.name: f.dataType for f in RAW_SCHEMA.fields}
+    given = {c: F.col(c) if c in rows.columns else F.lit(None) for c in RAW_COLUMNS}
+    rows.select(*[v.cast(kinds[c]).alias(c) for c, v in given.items()]).write.parquet(f"{tmp_path}/in")
+    start_export_dedup(spark, f"{tmp_path}/in", f"{tmp_path}/out", f"{tmp_path}/state").awaitTermination()
+    assert spark.read.parquet(f"{tmp_path}/out").count() == 2

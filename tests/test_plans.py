@@ -43,7 +43,7 @@ def test_per_user_rules_aggregate_map_side(spark, data_root):
 
 def test_large_numbering_is_range_partitioned(spark):
     df = spark.range(5000).selectExpr("id % 3 AS k", "id AS uid")
-    numbered = number_rows(df, ["k", "uid"], "n", single_task_bytes=0)
+    numbered = number_rows(df, ["k", "uid"], "n")
     text = plan_text(numbered)
     assert "SinglePartition" not in text.split("BroadcastExchange")[0]
     assert sorted(r.n for r in numbered.collect()) == list(range(1, 5001))
