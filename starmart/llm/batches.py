@@ -62,12 +62,12 @@ class WordIds:
     ``encode`` turns a list of words into one bytes object of 32-bit ids per word.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]]):
-        self.encode, self.known = encode, {}
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], remembered: int = REMEMBERED_WORDS):
+        self.encode, self.remembered, self.known = encode, remembered, {}
 
     def of_words(self, words: list[str]) -> list[bytes]:
         new = [w for w in words if w not in self.known]
-        if len(self.known) + len(new) > REMEMBERED_WORDS:
+        if len(self.known) + len(new) > self.remembered:
             self.known, new = {}, words
         self.known.update(zip(new, self.encode(new)))
         return [self.known[w] for w in words]

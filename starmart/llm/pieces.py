@@ -37,6 +37,9 @@ INDEXED = 1 << 18
 #: Stretches of more characters are relaxed one by one from a heap, so that their cost stays in line.
 LONG_STRETCH = 1000
 
+#: Documents that are decoded at once, and words that a task remembers the ids of.
+DECODED, REMEMBERED = 512, 300_000
+
 NO_EDGE = np.iinfo(np.int32).max
 
 
@@ -203,7 +206,7 @@ class PieceModel:
 def piece_ids(model: bytes) -> tuple[PieceModel, WordIds]:
     """The model of this Python worker and the words that it has encoded so far."""
     loaded = PieceModel(model)
-    return loaded, WordIds(loaded.encode_words)
+    return loaded, WordIds(loaded.encode_words, REMEMBERED)
 
 
 def spaced_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
@@ -241,7 +244,7 @@ def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
         model = f.read()
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(at, DECODED) for b in batches for at in range(0, b.num_rows, DECODED)):
             lists = pc.fill_null(batch.column("pieces"), pa.scalar([], batch.column("pieces").type))
             offsets = lists.offsets.to_numpy()
             texts = piece_ids(model)[0].decode(offsets - offsets[0], lists.flatten().to_numpy())
