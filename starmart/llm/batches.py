@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from array import array
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -53,33 +54,42 @@ def gather(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 #: Words a task remembers the ids of before it starts afresh; it bounds memory, not results.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 800_000
 
 
 class WordIds:
     """Ids of words, each distinct word encoded once and then remembered.
 
-    ``encode`` turns a list of words into one bytes object of 32-bit ids per word.
+    ``encode`` appends the ids of a list of words to an array of 32-bit integers and returns how
+    many ids each word has.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], remembered: int = REMEMBERED_WORDS):
-        self.encode, self.remembered, self.known = encode, remembered, {}
+    def __init__(self, encode: Callable[[list[str], array], list[int]], remembered: int = REMEMBERED_WORDS):
+        self.encode, self.remembered = encode, remembered
+        self._forget()
 
-    def of_words(self, words: list[str]) -> list[bytes]:
+    def _forget(self) -> None:
+        self.known, self.sizes, self.ids = {}, array("i"), array("i")
+
+    def places(self, words: list[str]) -> np.ndarray:
+        """Where each word stands among the remembered ones."""
         new = [w for w in words if w not in self.known]
         if len(self.known) + len(new) > self.remembered:
-            self.known, new = {}, words
-        self.known.update(zip(new, self.encode(new)))
-        return [self.known[w] for w in words]
+            self._forget()
+            new = words
+        self.sizes.extend(self.encode(new, self.ids))
+        self.known.update(zip(new, range(len(self.sizes) - len(new), len(self.sizes))))
+        return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
 
     def of_texts(
-        self, offsets: np.ndarray, codes: np.ndarray, words: pa.Array, end: bytes = b""
+        self, offsets: np.ndarray, codes: np.ndarray, words: pa.Array, end: Sequence[int] = ()
     ) -> tuple[np.ndarray, np.ndarray]:
         """(offsets, ids) of texts given as word codes, each text followed by the ids ``end``."""
-        ids = [*self.of_words(words.to_pylist()), end]
-        counts = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        starts = np.cumsum(counts) - counts
-        codes = np.insert(codes, offsets[1:], len(ids) - 1)
-        flat = np.frombuffer(b"".join(ids), np.int32)[gather(starts[codes], counts[codes])]
-        places = np.concatenate([[0], np.cumsum(counts[codes])])
-        return places[offsets + np.arange(len(offsets))], flat
+        places = np.append(self.places(words.to_pylist()), len(self.sizes))
+        counts = np.append(np.frombuffer(self.sizes, np.int32), len(end)).astype(np.int64)
+        starts, counts = (np.cumsum(counts) - counts)[places], counts[places]
+        codes = np.insert(codes, offsets[1:], len(places) - 1)
+        ids = np.append(np.frombuffer(self.ids, np.int32), np.array(end, np.int32))
+        flat = ids[gather(starts[codes], counts[codes])]
+        ends = np.concatenate([[0], np.cumsum(counts[codes])])
+        return ends[offsets + np.arange(len(offsets))], flat

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import heapq
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -206,7 +207,13 @@ class PieceModel:
 def piece_ids(model: bytes) -> tuple[PieceModel, WordIds]:
     """The model of this Python worker and the words that it has encoded so far."""
     loaded = PieceModel(model)
-    return loaded, WordIds(loaded.encode_words, REMEMBERED)
+
+    def encode(words: list[str], ids: array) -> list[int]:
+        found = loaded.encode_words(words)
+        ids.frombytes(b"".join(found))
+        return [len(f) // ids.itemsize for f in found]
+
+    return loaded, WordIds(encode, REMEMBERED)
 
 
 def spaced_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:

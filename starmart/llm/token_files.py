@@ -18,6 +18,7 @@ import zlib
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -52,13 +53,23 @@ def word_ids(tokenizer_json: str) -> WordIds:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(tokenizer_json)
-
-    def encode(words: list[str]) -> list[bytes]:
-        found = []
+    model = tokenizer.model
+
+    def encoded(words: list[str]) -> Iterator[list[int]]:
+        # Lower-casing is all that happens to a word of plain letters before the model sees it.
+        plain = [w.isascii() and w.isalpha() for w in words]
+        others = [w for w, p in zip(words, plain) if not p]
+        others = iter(tokenizer.encode_batch_fast(others, add_special_tokens=False))
+        for word, is_plain in zip(words, plain):
+            yield [t.id for t in model.tokenize(word.lower())] if is_plain else next(others).ids
+
+    def encode(words: list[str], ids: array) -> list[int]:
+        sizes = []
         for at in range(0, len(words), 4096):
-            encoded = tokenizer.encode_batch_fast(words[at : at + 4096], add_special_tokens=False)
-            found += [array("i", e.ids).tobytes() for e in encoded]
-        return found
+            found = list(encoded(words[at : at + 4096]))
+            ids.extend(chain.from_iterable(found))
+            sizes += map(len, found)
+        return sizes
 
     return WordIds(encode)
 
@@ -70,7 +81,7 @@ def encode_texts(texts: pa.Array, tokenizer_json: str, end_id: int) -> tuple[np.
     so texts are encoded word by word.
     """
     apart = pc.replace_substring_regex(texts, r"([\pL\pN])([.,!?;:%$&*#])", r"\1 \2")
-    return word_ids(tokenizer_json).of_texts(*word_codes(apart), end=array("i", [end_id]).tobytes())
+    return word_ids(tokenizer_json).of_texts(*word_codes(apart), end=[end_id])
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int) -> None:
