@@ -182,13 +182,14 @@ def build_fact_user_activity(
 
 
 def build_star(
-    users: DataFrame, country_source: DataFrame, as_of: datetime.datetime
+    users: DataFrame, country_source: DataFrame, as_of: datetime.datetime, *, keep_user: bool = False
 ) -> dict[str, DataFrame]:
     """All five star tables from clean user rows and the country table, dimensions first.
 
     Dimensions are written once to the checkpoint folder before the fact is built, so the
     planner sees their stored size and broadcasts them into the fact's key lookups (the fact is
-    never shuffled for them) as long as they are under the broadcast threshold.
+    never shuffled for them) as long as they are under the broadcast threshold. With ``keep_user``
+    the fact also holds user_id, which later merges need.
     """
     dims = {
         "dim_country": build_dim_country(country_source, as_of),
@@ -203,6 +204,7 @@ def build_star(
         dims["dim_date"],
         dims["dim_subscription"],
         dims["dim_engagement"],
+        keep_user=keep_user,
     )
     return {**dims, "fact_user_activity": fact}
 
@@ -211,14 +213,14 @@ def _max_key(df: DataFrame, key: str) -> int:
     return int(df.agg(F.max(key)).first()[0] or 0)
 
 
-def extend_dimension(
+def new_members(
     dim: DataFrame,
     candidates: DataFrame,
     key: str,
     natural: list[str],
     finish,
 ) -> DataFrame:
-    """Existing members keep their keys; unseen ones get max+1, max+2, ... in natural order.
+    """Members that ``dim`` lacks, keyed max+1, max+2, ... in natural order.
 
     ``candidates`` holds the natural-key columns of the incoming members; ``finish`` turns keyed
     new members into full dimension rows with the dimension's columns.
@@ -227,4 +229,4 @@ def extend_dimension(
     new = candidates.distinct().join(dim.select(*natural), on=cond, how="left_anti")
     start = _max_key(dim, key) + 1
     keyed = number_rows(new, natural, key, start=start, label=f"extend-{key}")
-    return dim.unionByName(finish(keyed))
+    return finish(keyed)

@@ -230,61 +230,53 @@ def merge_into_star(
 ) -> int:
     """Merge new users into a stored star, keeping existing keys.
 
-    dim_country is unchanged. New date, subscription and engagement members get keys after the
-    current maximum in their natural order. Users already in the fact (tracked in the
-    ``fact_users`` bridge of fact_tk and user_id) are skipped, so a rerun adds nothing; new fact
-    rows get fact_tk after the current maximum in fact order and are appended. Returns the
-    number of fact rows added.
+    The stored fact also holds each row's user_id; users already there are skipped. dim_country is
+    unchanged. New date, subscription and engagement members get keys after the current maximum in
+    their natural order and are appended, then the new fact rows are, numbered after the current
+    maximum in fact order. Stored rows are never rewritten, so a merge may stop at any point: a
+    rerun finds what is there and adds only the rest. Returns the number of fact rows added.
     """
     as_of = as_of or S.run_as_of()
-    t = read_tables(spark, warehouse, STAR_TABLES + ["fact_users"])
-    incoming = users.join(t["fact_users"].select("user_id"), "user_id", "left_anti")
-
-    dim_date = S.extend_dimension(
-        t["dim_date"],
-        incoming.select(F.col("signup_date").alias("full_date")).where("full_date IS NOT NULL"),
-        "date_tk",
-        ["full_date"],
-        lambda k: k.select(
-            F.col("date_tk").cast("int"),
-            "full_date",
-            *[v.alias(n) for n, v in S.date_parts("full_date").items()],
-            *[v.alias(n) for n, v in S.date_names("full_date").items()],
+    t = read_tables(spark, warehouse, STAR_TABLES)
+    known = t["fact_user_activity"].select("user_id")
+    incoming = materialize(users.join(known, "user_id", "left_anti"), "merge-incoming")
+    members = {
+        "dim_date": S.new_members(
+            t["dim_date"],
+            incoming.select(F.col("signup_date").alias("full_date")).where("full_date IS NOT NULL"),
+            "date_tk",
+            ["full_date"],
+            lambda k: k.select(
+                F.col("date_tk").cast("int"),
+                "full_date",
+                *[v.alias(n) for n, v in S.date_parts("full_date").items()],
+                *[v.alias(n) for n, v in S.date_names("full_date").items()],
+            ),
         ),
-    )
-    dim_sub = S.extend_dimension(
-        t["dim_subscription"],
-        incoming.select(*[F.col(s).alias(d) for d, s in S.SUBSCRIPTION_MEMBER.items()]),
-        "subscription_tk",
-        list(S.SUBSCRIPTION_MEMBER),
-        lambda k: k.withColumns(
-            {"subscription_id": F.col("subscription_tk").cast("int"), **S.version_columns(as_of)}
-        ).select(*S.DIM_SUBSCRIPTION_COLUMNS),
-    )
-    dim_eng = S.extend_dimension(
-        t["dim_engagement"],
-        incoming.select(*[F.col(s).alias(d) for d, s in S.ENGAGEMENT_MEMBER.items()]),
-        "engagement_tk",
-        list(S.ENGAGEMENT_MEMBER),
-        lambda k: k.withColumns(S.version_columns(as_of)).select(*S.DIM_ENGAGEMENT_COLUMNS),
-    )
-    staged = run_dir(spark, "merge-stage")
-    write_tables({"dim_date": dim_date, "dim_subscription": dim_sub, "dim_engagement": dim_eng}, staged)
-    merged = read_tables(spark, staged, ["dim_date", "dim_subscription", "dim_engagement"])
+        "dim_subscription": S.new_members(
+            t["dim_subscription"],
+            incoming.select(*[F.col(s).alias(d) for d, s in S.SUBSCRIPTION_MEMBER.items()]),
+            "subscription_tk",
+            list(S.SUBSCRIPTION_MEMBER),
+            lambda k: k.withColumns(
+                {"subscription_id": F.col("subscription_tk").cast("int"), **S.version_columns(as_of)}
+            ).select(*S.DIM_SUBSCRIPTION_COLUMNS),
+        ),
+        "dim_engagement": S.new_members(
+            t["dim_engagement"],
+            incoming.select(*[F.col(s).alias(d) for d, s in S.ENGAGEMENT_MEMBER.items()]),
+            "engagement_tk",
+            list(S.ENGAGEMENT_MEMBER),
+            lambda k: k.withColumns(S.version_columns(as_of)).select(*S.DIM_ENGAGEMENT_COLUMNS),
+        ),
+    }
+    write_tables(members, warehouse, mode="append")
 
-    rows = S.resolve_fact_keys(
-        incoming, t["dim_country"], merged["dim_date"], merged["dim_subscription"], merged["dim_engagement"]
-    )
+    dims = read_tables(spark, warehouse, STAR_TABLES[:-1])
     start = int(t["fact_user_activity"].agg(F.max("fact_tk")).first()[0] or 0) + 1
-    new_fact = S.number_fact(rows, start=start, keep_user=True)
-    staged_fact = table_path(staged, "new_fact")
-    new_fact.write.parquet(staged_fact)
-    added = spark.read.parquet(staged_fact)
-
-    write_tables({k: v for k, v in merged.items()}, warehouse)
-    added.select(*S.FACT_COLUMNS).write.mode("append").parquet(table_path(warehouse, "fact_user_activity"))
-    added.select("fact_tk", "user_id").write.mode("append").parquet(table_path(warehouse, "fact_users"))
-    return added.count()
+    new_fact = S.number_fact(S.resolve_fact_keys(incoming, *dims.values()), start=start, keep_user=True)
+    write_tables({"fact_user_activity": new_fact}, warehouse, mode="append")
+    return incoming.count()
 
 
 def merge_holdout_into_star(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -295,27 +287,12 @@ def merge_holdout_into_star(spark: SparkSession, data_dir: str) -> DataFrame:
     main = labelled.where("split = 'main'").drop("split")
     holdout = labelled.where("split = 'holdout'").drop("split")
     warehouse = run_dir(spark, "merge-warehouse")
-    tables = {
-        "dim_country": S.build_dim_country(country_table(spark, data_dir), as_of),
-        "dim_date": S.build_dim_date(main),
-        "dim_subscription": S.build_dim_subscription(main, as_of),
-        "dim_engagement": S.build_dim_engagement(main, as_of),
-    }
-    fact_rows = S.resolve_fact_keys(main, *tables.values())
-    numbered = S.number_fact(fact_rows, keep_user=True)
-    write_tables(tables, warehouse)
-    write_tables(
-        {
-            "fact_user_activity": numbered.select(*S.FACT_COLUMNS),
-            "fact_users": numbered.select("fact_tk", "user_id"),
-        },
-        warehouse,
-    )
+    write_tables(S.build_star(main, country_table(spark, data_dir), as_of, keep_user=True), warehouse)
     merge_into_star(spark, warehouse, holdout, as_of)
     again = merge_into_star(spark, warehouse, holdout, as_of)
     if again:
         raise RuntimeError(f"a repeated merge added {again} fact rows")
-    return spark.read.parquet(table_path(warehouse, "fact_user_activity"))
+    return spark.read.parquet(table_path(warehouse, "fact_user_activity")).select(*S.FACT_COLUMNS)
 
 
 # Reference SQL (DuckDB) for the jobs above; see starmart.plans.sql_parts.

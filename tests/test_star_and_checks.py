@@ -4,10 +4,15 @@ from __future__ import annotations
 
 import datetime
 
+import pytest
+
 from starmart.operators import normalize as N
 from starmart.operators import star as S
 from starmart.operators import validate as V
+from starmart.plans import star as star_plans
 from starmart.schema import CLEAN_SCHEMA
+from starmart.session import run_dir
+from starmart.sources.warehouse import extract_sources, read_tables, reload_table, write_tables
 
 AS_OF = datetime.datetime(2026, 1, 1, 12, 0, 0)
 
@@ -101,16 +106,43 @@ def test_compare_columns(spark):
 def test_merge_extends_dimension(spark):
     dim = spark.createDataFrame([(1, "a"), (2, "c")], "tk long, v string")
     new = spark.createDataFrame([("c",), ("b",), ("d",), ("b",)], "v string")
-    merged = S.extend_dimension(dim, new, "tk", ["v"], lambda k: k.select("tk", "v"))
+    merged = dim.union(S.new_members(dim, new, "tk", ["v"], lambda k: k.select("tk", "v")))
     assert sorted((r.tk, r.v) for r in merged.collect()) == [(1, "a"), (2, "c"), (3, "b"), (4, "d")]
 
 
-def test_reload_table_enforces_declared_types(spark):
-    import pytest
+@pytest.mark.parametrize("written", [0, 1, 2, 3])
+def test_merge_stopped_between_writes_can_be_rerun(spark, monkeypatch, written):
+    countries = spark.createDataFrame([(1, "usa")], "id long, name string")
+    old = spark.createDataFrame([_user(1), _user(2)], CLEAN_SCHEMA)
+    new = spark.createDataFrame(
+        [_user(2), _user(3, status="Paused"), _user(4, signup=datetime.date(2023, 1, 5))], CLEAN_SCHEMA
+    )
+    warehouse = run_dir(spark, "test-merge")
+    write_tables(S.build_star(old, countries, AS_OF, keep_user=True), warehouse)
+    left = [written]
+
+    def stopping(tables, root, *, mode):
+        for name, table in tables.items():
+            if not left[0]:
+                raise InterruptedError(name)
+            write_tables({name: table}, root, mode=mode)
+            left[0] -= 1
+
+    with monkeypatch.context() as patched:
+        patched.setattr(star_plans, "write_tables", stopping)
+        with pytest.raises(InterruptedError):
+            star_plans.merge_into_star(spark, warehouse, new, AS_OF)
+    assert star_plans.merge_into_star(spark, warehouse, new, AS_OF) == 2
+    assert star_plans.merge_into_star(spark, warehouse, new, AS_OF) == 0
+    stored = read_tables(spark, warehouse, star_plans.STAR_TABLES)
+    fact = stored["fact_user_activity"].orderBy("fact_tk").collect()
+    assert [r.fact_tk for r in fact] == [1, 2, 3, 4]
+    assert sorted(r.user_id for r in fact) == [1, 2, 3, 4]
+    assert all(r.date_tk and r.subscription_tk and r.engagement_tk for r in fact)
+    assert stored["dim_date"].count() == 2 and stored["dim_subscription"].count() == 2
 
-    from starmart.session import run_dir
-    from starmart.sources.warehouse import extract_sources, reload_table
 
+def test_reload_table_enforces_declared_types(spark):
     location = run_dir(spark, "test-reload")
     df = spark.createDataFrame([(1, "Rock"), (2, "Jazz")], "id int, name string")
     stored = reload_table(spark, df, "test_relational", "genres", "id INT, name VARCHAR(5)", location)
