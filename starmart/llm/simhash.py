@@ -11,9 +11,9 @@ decides. No pair within the distance is missed. Equal fingerprints meet only onc
 representative, so a huge group of copies costs no more than a single document.
 
 Edge cases: a null or empty text has fingerprint zero and links like any other; a text shorter
-than a shingle is one shingle; repeated rows are linked, and rows that share a doc_id are one document; a row without doc_id keeps its
-fingerprint and joins its group, but is never the group's smallest id; an empty table gives an
-empty result; other columns are ignored.
+than a shingle is one shingle; repeated rows are linked, and rows that share a doc_id are one
+document; a row without doc_id keeps its fingerprint and joins its group, but is never the group's
+smallest id; an empty table gives an empty result; other columns are ignored.
 """
 
 from __future__ import annotations
