@@ -1,12 +1,14 @@
 """Document quality from random-indexing word vectors and a small neural network.
 
-Every surface form has a fixed sparse random index vector, and its word vector sums the index
-vectors of its neighbours over the whole corpus: forms used alike get similar vectors. A form keeps
-case, digits and marks; words of more than three letters, which are mostly rare, are reduced to
-that pattern, and a word that repeats its predecessor is a form of its own. A document is the mean
-of its word vectors, once over all of it and once as the extremes over its passages, so that a bad
-part shows in a long text. A two-layer network trained on a bounded sample of labelled documents
-scores it, and a temperature fitted on labels that the training has not seen calibrates the score.
+Every word has a random index vector of its own, drawn from its hash, and its word vector sums the
+index vectors of its neighbours over the whole corpus: words used alike get similar vectors. The
+sums are kept for the whole vocabulary, spread over the cluster, and each block of documents gets
+those of its own words back. How words are written counts besides: a surface form keeps case, digits
+and marks, reduces longer runs of letters to a pattern, and sets apart a word that repeats its
+predecessor; forms have vectors of the same kind. A document is the mean of its vectors, once over
+all of it and once as the extremes over its passages, so that a bad part shows in a long text. A
+two-layer network trained on a bounded sample of labelled documents scores it, and a temperature
+fitted on labels that the training has not seen calibrates the score.
 
 Edge cases: null and empty texts have a zero vector and a score like any other; without labels of
 both kinds every score is the share of good labels (0.5 without labels); repeated doc_ids and rows
@@ -21,12 +23,14 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import BinaryType, DoubleType, StringType, StructField, StructType
 
 from starmart.llm.batches import text_slices, word_codes
 from starmart.llm.labels import held_out, sample_labels, training_labels
+from starmart.session import materialize
 
 #: Hashed surface forms, length of a vector and its non-zero entries in an index vector.
 FORMS, DIMENSIONS, ENTRIES = 4096, 32, 4
@@ -34,11 +38,19 @@ FORMS, DIMENSIONS, ENTRIES = 4096, 32, 4
 #: Words of a passage, and the text a task turns into vectors at once.
 PASSAGE, SLICE = 32, 2 << 20
 
+#: Text bytes of a block of documents, which shares one copy of the vectors of its words.
+BLOCK = 16 << 20
+
+#: Marks around a word that its form records and its word vector ignores.
+MARKS = ".,;:!?%$&*#|\"'()[]{}<>=-_~/\\+"
+
 #: Labelled documents used at most, and the network's hidden units.
 MAX_LABELS, HIDDEN = 50_000, 32
 
 REPEATED = 0  # the form of a word that repeats its predecessor
 
+KEY = "_quality_key"  # tells rows with different ids or texts apart
+
 
 def index_vectors() -> np.ndarray:
     """The fixed random index vector of every form: a few entries of 1 or -1."""
@@ -100,20 +112,95 @@ def word_vectors(docs: DataFrame) -> np.ndarray:
     return vectors
 
 
-def document_vectors(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
-    """Mean of each text's word vectors, and the highest and lowest means of its passages."""
+def word_hashes(words: pa.Array) -> np.ndarray:
+    """64-bit hashes of words, lower-cased and without outer marks."""
+    clean = pc.utf8_trim(pc.utf8_lower(words), characters=MARKS).to_pylist()
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, clean), np.uint64, len(clean)).view(np.int64)
+
+
+def own_vectors(hashes: np.ndarray) -> np.ndarray:
+    """The index vector of every hashed word: a random sign in each place."""
+    signs = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8)[:, : DIMENSIONS // 8], axis=1)
+    return 2 * signs.astype(np.float32) - 1
+
+
+def add_up(keys: np.ndarray, rows: np.ndarray, places: np.ndarray, n: int) -> np.ndarray:
+    """For each key below ``n``, the sum of ``rows[places]`` where ``keys`` has it."""
+    columns = np.ascontiguousarray(rows.T)
+    return np.stack([np.bincount(keys, column[places], n) for column in columns], axis=1)
+
+
+def neighbour_sums(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct hashed words of some texts and the sums of their neighbours' index vectors."""
+    offsets, codes, words = word_codes(texts)
+    known, place = np.unique(word_hashes(words), return_inverse=True)
+    words, text = place[codes], np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+    same = text[1:] == text[:-1]
+    left, right, own = words[:-1][same], words[1:][same], own_vectors(known)
+    sums = add_up(left, own, right, len(known)) + add_up(right, np.roll(own, 1, axis=1), left, len(known))
+    return known, sums.astype(np.int32)
+
+
+def merge_sums(words: list[np.ndarray], sums: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct words, their total sums, and where each of the given words stands among them."""
+    known, place = np.unique(np.concatenate(words), return_inverse=True)
+    return known, add_up(place, np.concatenate(sums), np.arange(len(place)), len(known)), place
+
+
+def vocabulary_vectors(dealt: DataFrame, blocks: int) -> DataFrame:
+    """(block, words, vectors): for each block of ``dealt`` (block, text), its hashed words and the
+    direction of each one's neighbours in all blocks, as bytes.
+
+    The vocabulary is cut into as many ranges of hashes as there are blocks, and each range is
+    summed in a task of its own.
+    """
+    bounds = [(i << 64) // blocks - (1 << 63) for i in range(1, blocks)]
+
+    def count(table: pa.Table) -> pa.Table:
+        parts = [neighbour_sums(batch.column("text")) for batch in text_slices(table.to_batches())]
+        known, sums, _ = merge_sums(*zip(*parts))
+        cuts = np.searchsorted(known, np.array(bounds, np.int64))
+        return pa.table({
+            "part": pa.array(range(blocks), pa.int32()),
+            "block": pa.array([table["block"][0].as_py()] * blocks, pa.int32()),
+            "words": pa.array([w.tobytes() for w in np.split(known, cuts)], pa.binary()),
+            "sums": pa.array([zlib.compress(x.astype(np.int32).tobytes(), 1) for x in np.split(sums, cuts)], pa.binary()),
+        })
+
+    def total(table: pa.Table) -> pa.Table:
+        words = [np.frombuffer(w, np.int64) for w in table["words"].to_pylist()]
+        sums = [np.frombuffer(zlib.decompress(x), np.int32).reshape(-1, DIMENSIONS) for x in table["sums"].to_pylist()]
+        _, sums, place = merge_sums(words, sums)
+        vectors = np.rint(127 * sums / (np.linalg.norm(sums, axis=1, keepdims=True) + 1e-9)).astype(np.int8)
+        found = np.split(place, np.cumsum([len(w) for w in words])[:-1])
+        vectors = pa.array([vectors[p].tobytes() for p in found], pa.binary())
+        return pa.table({"block": table["block"], "words": table["words"], "vectors": vectors})
+
+    counted = dealt.groupBy("block").applyInArrow(count, "part int, block int, words binary, sums binary")
+    return counted.groupBy("part").applyInArrow(total, "block int, words binary, vectors binary")
+
+
+def document_vectors(texts: pa.Array, forms: np.ndarray, known: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """Mean of each text's vectors, and the highest and lowest means of its passages.
+
+    ``forms`` has the vector of every form, ``vectors`` those of the sorted hashed words ``known``.
+    """
     offsets, codes, words = word_codes(texts)
     sizes = np.diff(offsets)
-    out = np.zeros((len(sizes), 3 * DIMENSIONS), np.float32)
+    out = np.zeros((len(sizes), 6 * DIMENSIONS), np.float32)
     full = np.flatnonzero(sizes)
     if not len(full):
         return out
+    hashes = word_hashes(words)
+    # As for forms, a word's own index vector keeps it apart from words with the same neighbours.
+    used = vectors[np.searchsorted(known, hashes)] / np.float32(127) + own_vectors(hashes) / np.float32(DIMENSIONS**0.5)
+    each = forms[forms_of(words, codes, offsets)], used[codes]
     passages = -(-sizes[full] // PASSAGE)
     first = np.cumsum(passages) - passages
     owner = np.repeat(np.arange(len(full)), passages)
     starts = offsets[full][owner] + (np.arange(len(owner)) - first[owner]) * PASSAGE
     counts = np.diff(np.append(starts, offsets[-1]))[:, None]
-    sums = np.add.reduceat(vectors[forms_of(words, codes, offsets)], starts, axis=0)
+    sums = np.concatenate([np.add.reduceat(x, starts, axis=0) for x in each], axis=1)
     mean = np.add.reduceat(sums, first, axis=0) / sizes[full][:, None]
     # A short rest of a passage counts as if the text's mean filled it up.
     filled = (sums + mean[owner] * (PASSAGE - counts)) / PASSAGE
@@ -122,6 +209,32 @@ def document_vectors(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
     return out
 
 
+def measure_documents(texts: DataFrame) -> DataFrame:
+    """(key, doc_id, vector) for every row of ``texts`` (key, doc_id, text); vectors are bytes in
+    half precision."""
+    forms = word_vectors(texts)
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = max(1, -(-size // BLOCK))
+    dealt = texts.withColumn("block", F.pmod(F.xxhash64("key"), F.lit(blocks)).cast("int"))
+
+    def measure(docs: pa.Table, vocabulary: pa.Table) -> pa.Table:
+        known = np.frombuffer(b"".join(vocabulary["words"].to_pylist()), np.int64)
+        vectors = np.frombuffer(b"".join(vocabulary["vectors"].to_pylist()), np.int8).reshape(-1, DIMENSIONS)
+        order = np.argsort(known)
+        known, vectors, found = known[order], vectors[order], []
+        for batch in text_slices(docs.to_batches(), max_bytes=SLICE):
+            found += [v.tobytes() for v in document_vectors(batch.column("text"), forms, known, vectors).astype(np.float16)]
+        return docs.select(["key", "doc_id"]).append_column("vector", pa.array(found, pa.binary()))
+
+    schema = StructType([*texts.select("key", "doc_id").schema, StructField("vector", BinaryType())])
+    vocabulary = vocabulary_vectors(dealt, blocks)
+    return dealt.groupBy("block").cogroup(vocabulary.groupBy("block")).applyInArrow(measure, schema)
+
+
+def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(vectors.to_pylist()), np.float16).reshape(len(vectors), -1).astype(float)
+
+
 class Network:
     """Two layers, trained by Adam on standardised vectors; ``temperature`` divides its logits."""
 
@@ -169,35 +282,27 @@ class Network:
 def score_quality(docs: DataFrame, labels: DataFrame, max_labels: int = MAX_LABELS) -> DataFrame:
     """Add ``score`` (0 to 1, higher is better) to every row of ``docs``; ``labels`` (doc_id,
     quality) are the rows to learn from."""
-    texts = docs.select("doc_id", F.col("text").cast("string").alias("text"))
-    vectors = word_vectors(texts)
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    docs = docs.drop("score").withColumn(KEY, F.md5(F.concat_ws(" ", F.col("doc_id").cast("string"), text)))
+    measured = materialize(measure_documents(docs.select(F.col(KEY).alias("key"), "doc_id", text.alias("text"))), "document-vectors")
     labels = sample_labels(labels, "quality", max_labels)
-
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, max_bytes=SLICE):
-            found = pa.array(list(document_vectors(batch.column("text"), vectors)), pa.list_(pa.float32()))
-            yield pa.RecordBatch.from_arrays([batch.column("quality"), batch.column("fit"), found], ["quality", "fit", "vector"])
-
-    known = texts.join(F.broadcast(labels), "doc_id").select("text", "quality", "fit")
-    known = known.mapInArrow(measure, "quality int, fit boolean, vector array<float>").toArrow().combine_chunks()
+    known = measured.join(F.broadcast(labels), "doc_id").select("vector", "quality", "fit").toArrow()
     y, fit = known["quality"].to_numpy().astype(float), known["fit"].to_numpy()
     network, share = None, float(y.mean()) if len(y) else 0.5
     if 0 < y[~fit].sum() < (~fit).sum():
-        x = np.stack(known["vector"].to_numpy())
+        x = as_matrix(known["vector"])
         network = Network(x[~fit], y[~fit])
         if fit.any():
             network.calibrate(x[fit], y[fit])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, max_bytes=SLICE):
-            if network:
-                found = network.probability(document_vectors(batch.column("text"), vectors))
-            else:
-                found = np.full(batch.num_rows, share)
-            yield batch.append_column("score", pa.array(found.astype(float)))
-
-    docs = docs.drop("score")
-    return docs.mapInArrow(score, StructType([*docs.schema, StructField("score", DoubleType())]))
+        for batch in batches:
+            found = network.probability(as_matrix(batch.column("vector"))) if network else np.full(batch.num_rows, share)
+            yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(found.astype(float))], [KEY, "score"])
+
+    scores = measured.select("key", "vector").dropDuplicates(["key"])
+    scores = scores.mapInArrow(score, StructType([StructField(KEY, StringType()), StructField("score", DoubleType())]))
+    return docs.join(scores, KEY, "left").drop(KEY)
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -41,6 +41,20 @@ def test_held_out_accuracy_and_odd_rows(labelled, docs, empty, score, label):
     assert score(empty, learned).count() == 0
 
 
+def test_quality_knows_words_of_the_same_shape(spark, monkeypatch):
+    """Made-up texts that differ only in which long words they use, in several blocks."""
+    monkeypatch.setattr(quality, "BLOCK", 20_000)
+    rng, rows = random.Random(8), []
+    word = lambda: "".join(rng.choice("abcdefghijklmnoprstuvw") for _ in range(rng.randrange(5, 10)))
+    plain, junk = ([word() for _ in range(150)] for _ in range(2))
+    for i in range(1000):
+        rows.append((i, " ".join(rng.choice(plain if i % 2 else junk) for _ in range(rng.randrange(20, 60))), i % 2))
+    table = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    scored = quality.score_quality(table.select("doc_id", "text"), table.where("doc_id % 5 != 0"))
+    held = [r for r in scored.collect() if r.doc_id % 5 == 0]
+    assert sum((r.score >= 0.5) == (r.doc_id % 2 == 1) for r in held) >= 0.95 * len(held)
+
+
 def simple_targets(sizes):
     """Shares out what lies above a ceiling again and again."""
     order = sorted(sizes, key=lambda s: (s is None, s or ""))
