@@ -49,8 +49,11 @@ class VantageTree:
         away = np.linalg.norm(self.even[rows] - point, axis=1)
         radius = np.median(away)
         inside = away <= radius
-        if inside.all():  # many equal vectors: no distance parts them
-            inside = np.arange(len(rows)) < len(rows) // 2
+        if inside.all():  # many tie at the largest distance: they go outside together
+            inside = away < radius
+        if not inside.any():  # no distance parts these vectors: halves that are both searched
+            half = len(rows) // 2
+            return point, None, self._grow(rows[:half]), self._grow(rows[half:])
         return point, radius, self._grow(rows[inside]), self._grow(rows[~inside])
 
     def search(self, ids: np.ndarray, queries: np.ndarray, k: int, relax: float) -> tuple[np.ndarray, np.ndarray]:
@@ -79,6 +82,10 @@ class VantageTree:
             self.best_ids[who] = np.take_along_axis(ids, order, axis=1)
             return
         point, radius, inside, outside = node
+        if radius is None:
+            self._visit(inside, who)
+            self._visit(outside, who)
+            return
         away = np.sqrt(np.maximum(self.lengths[who] + self.longest - 2 * self.queries[who] @ point[:-1], 0))
         near = away <= radius
         self._visit(inside, who[near])

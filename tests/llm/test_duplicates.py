@@ -106,3 +106,19 @@ def test_nearest_is_exact_with_factor_one(vectors, monkeypatch):
         assert np.allclose(np.sort(scores[got[q]]), np.sort(scores[order]))
     assert nearest.nearest_neighbours(table.limit(0), F.lit(True)).count() == 0
     assert nearest.nearest_neighbours(table.where("vec_id < 3"), F.col("vec_id") == 0).count() == 2
+
+
+def test_one_large_group_of_copies_hides_no_neighbours():
+    """Most vectors are equal and the farthest from a tight cluster."""
+    rng = np.random.default_rng(6)
+    x = np.zeros((2000, 8))
+    x[:1200, 1] = 1
+    x[1200:, 0] = 1
+    x[1200:, 2:] = 0.01 * rng.normal(size=(800, 6))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    ids = np.arange(len(x))
+    for seed in range(3):
+        order = np.random.default_rng(seed).permutation(len(x))
+        _, scores = nearest.VantageTree(ids[order], x[order]).search(ids[1200::20], x[1200::20], 10, 1.0)
+        for q, got in zip(ids[1200::20], scores):
+            assert np.allclose(got, np.sort(np.delete(x @ x[q], q))[::-1][:10], rtol=0, atol=1e-12)
