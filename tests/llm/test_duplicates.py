@@ -119,6 +119,22 @@ def test_one_large_group_of_copies_hides_no_neighbours():
     ids = np.arange(len(x))
     for seed in range(3):
         order = np.random.default_rng(seed).permutation(len(x))
-        _, scores = nearest.VantageTree(ids[order], x[order]).search(ids[1200::20], x[1200::20], 10, 1.0)
+        _, scores = nearest.VantageTree(ids[order], x[order]).search(x[1200::20], 11, 1.0)
         for q, got in zip(ids[1200::20], scores):
-            assert np.allclose(got, np.sort(np.delete(x @ x[q], q))[::-1][:10], rtol=0, atol=1e-12)
+            assert np.allclose(got, np.sort(x @ x[q])[::-1][:11], rtol=0, atol=1e-12)
+
+
+def test_copies_tie_by_their_ids(spark):
+    """Far more copies of one vector than a leaf of the tree holds."""
+    rng = np.random.default_rng(9)
+    x = rng.normal(size=(3000, 24)).astype(np.float32)
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    x[rng.permutation(3000)[:1500]] = x[0]
+    copies = np.flatnonzero((x == x[0]).all(axis=1))
+    rows = [(i, v) for i, v in enumerate(x.tolist())]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    asked = [int(i) for i in copies[::100]]
+    got = {}
+    for r in nearest.nearest_neighbours(table, F.col("vec_id").isin(asked)).orderBy("query_id", "rank").collect():
+        got.setdefault(r.query_id, []).append(r.vec_id)
+    assert got == {q: [i for i in copies.tolist() if i != q][:20] for q in asked}
