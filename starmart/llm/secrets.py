@@ -10,8 +10,8 @@ are dismissed whether short or long.
 
 All steps are column functions and aggregations; a text's spans are found within its row.
 
-Edge cases: null and empty texts have no spans; strings of a single kind of character (words,
-numbers) and those within base spans aren't tested; repeated rows and ids are treated alike; other
+Edge cases: null and empty texts have no spans; strings within base spans aren't tested; strings of
+letters or digits only are judged like any other; repeated rows and ids are treated alike; other
 columns pass through.
 """
 
@@ -78,10 +78,8 @@ def _randomness(value: Column, alphabet: str) -> Column:
 
 
 def _tested(span: Column) -> Column:
-    """The band of lengths and the rounded p-value of a proposed string; no p-value for strings of
-    one kind of character."""
+    """The band of lengths and the rounded p-value of a proposed string."""
     value = F.regexp_replace(F.translate(span["value"], "-_", "+/"), "=+$", "")
-    mixed = value.rlike("[0-9]") & value.rlike("[A-Za-z]")
     p = (
         F.when(value.rlike("^(?:[0-9a-f]+|[0-9A-F]+)$"), _randomness(F.lower(value), ALPHABETS["hexadecimal"]))
         .when(value.rlike("^[A-Z2-7]+$"), _randomness(value, ALPHABETS["base32"]))
@@ -91,7 +89,7 @@ def _tested(span: Column) -> Column:
     return F.struct(
         *(span[c].alias(c) for c in ("start", "end")),
         F.floor(F.log2(F.length(value)) * 2).cast("int").alias("band"),
-        F.when(mixed, step).alias("step"),
+        step.alias("step"),
     )
 
 
@@ -117,8 +115,7 @@ def with_candidates(docs: DataFrame) -> DataFrame:
     docs = docs.withColumns({f"found_{k}": regex_spans(text, PATTERNS[k], needed[k]) for k in KINDS})
     docs = docs.withColumn("base", F.concat(*(_base(k) for k in KINDS[:-1])))
     new = F.filter("found_random", lambda s: ~overlaps(s, F.col("base")))
-    tested = F.filter(F.transform(new, _tested), lambda t: t["step"].isNotNull())
-    return docs.withColumn("tested", tested).drop(*(f"found_{k}" for k in KINDS))
+    return docs.withColumn("tested", F.transform(new, _tested)).drop(*(f"found_{k}" for k in KINDS))
 
 
 def dismissal_steps(candidates: DataFrame) -> dict[int, int]:

@@ -80,3 +80,15 @@ def test_secrets(spark, docs, empty):
     assert len(found & set(range(60))) >= 57 and len(found - set(range(60))) <= 3
     none = secrets.with_candidates(empty)
     assert secrets.with_spans(none, secrets.dismissal_steps(none)).count() == 0
+
+
+def test_random_keys_of_letters_only(spark):
+    """Made-up keys without a digit, among long words."""
+    rng = random.Random(12)
+    keys = ["".join(rng.choice(secrets.ALPHABETS["base64"][:52]) for _ in range(40)) for _ in range(40)]
+    keys += ["".join(rng.choice(secrets.ALPHABETS["base32"][:26]) for _ in range(24)) for _ in range(40)]
+    words = ["-".join(rng.choice(["letter", "garden", "window", "summer"]) for _ in range(6)) for _ in range(80)]
+    table = spark.createDataFrame([(i, f"see {t} here") for i, t in enumerate(keys + words)], "doc_id long, text string")
+    candidates = secrets.with_candidates(table)
+    found = {r.doc_id for r in secrets.with_spans(candidates, secrets.dismissal_steps(candidates)).collect() if r.spans}
+    assert len(found & set(range(80))) >= 72 and len(found - set(range(80))) <= 8
