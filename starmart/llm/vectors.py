@@ -26,3 +26,10 @@ def matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     """A list column of equally long vectors as a matrix in double precision."""
     column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
+
+
+def finite_vectors(vectors: DataFrame) -> DataFrame:
+    """(vec_id, embedding) of the rows whose vector is there and holds finite numbers only; vectors
+    may be zero and differ in length."""
+    finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")) & ~F.isnan(x))
+    return vectors.where(F.coalesce(finite, F.lit(False))).select("vec_id", "embedding")
