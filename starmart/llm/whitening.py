@@ -13,18 +13,19 @@ rows; rows that share an id each get their own; ``deviation`` is null where no l
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.mllib.common import callMLlibFunc
-from pyspark.mllib.linalg import Matrices
-from pyspark.mllib.linalg.distributed import BlockMatrix, IndexedRowMatrix
-from pyspark.mllib.util import MLUtils
+from pyspark.mllib.linalg import Matrices, MatrixUDT
+from pyspark.mllib.linalg.distributed import BlockMatrix
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starmart.llm.vectors import finite_vectors
 from starmart.operators.keys import number_rows
-from starmart.session import materialize
+from starmart.session import materialize, scratch_path
 
 #: Whole numbers per unit of a component, and what is added to them.
 SCALE, SHIFT = 1024, 100_000
@@ -32,8 +33,8 @@ SCALE, SHIFT = 1024, 100_000
 #: Entries at most this large are told apart.
 LARGEST = float(1 << 20)
 
-#: Rows and columns of a matrix block.
-BLOCK_ROWS, BLOCK_COLUMNS = 1024, 1024
+#: Rows of a matrix block.
+BLOCK_ROWS = 1024
 
 #: Share of the largest variance below which a direction counts as having none.
 NO_VARIANCE = 1e-12
@@ -51,24 +52,67 @@ def whole_numbers(vectors: DataFrame, length: int) -> DataFrame:
     return vectors.select("vec_id", F.transform(F.sequence(F.lit(0), F.lit(length - 1)), entry).alias("x"))
 
 
-def scatter(rows: BlockMatrix, splits: int) -> np.ndarray:
-    """The transpose of ``rows`` times ``rows``. The rows' blocks are multiplied in ``splits`` parts,
-    whose products are added up."""
-    flat = rows.transpose()._java_matrix_wrapper.call("multiply", rows._java_matrix_wrapper._java_model, splits)
-    return BlockMatrix(flat, rows.colsPerBlock, rows.colsPerBlock).toLocalMatrix().toArray()
-
-
-def project(rows: BlockMatrix, onto: np.ndarray) -> DataFrame:
-    """(row, z): every row times the matrix ``onto``."""
-    high, wide = onto.shape
-    blocks = [
-        ((i, 0), Matrices.dense(len(part), wide, part.ravel(order="F").tolist()))
-        for i, part in enumerate(np.split(onto, range(rows.colsPerBlock, high, rows.colsPerBlock)))
-    ]
-    right = BlockMatrix(SparkSession.active().sparkContext.parallelize(blocks, 1), rows.colsPerBlock, wide, high, wide)
-    found = rows.multiply(right).toIndexedRowMatrix()
-    return callMLlibFunc("getIndexedRows", found._java_matrix_wrapper._java_model).select(
-        F.col("index").alias("row"), vector_to_array("vector").alias("z")
+def stored_as(df: DataFrame, label: str, schema: T.StructType) -> DataFrame:
+    """``df`` written to the checkpoint folder and read with ``schema``, which may take a matrix for
+    the struct of its parts or the other way round."""
+    path = scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(schema).parquet(path)
+
+
+def row_blocks(rows: DataFrame, length: int) -> DataFrame:
+    """(block, matrix): ``rows`` (row, values) as matrices of ``BLOCK_ROWS`` rows, stored.
+
+    A matrix column is stored as a struct of its parts, so SQL can put matrices together.
+    """
+    held = F.array_sort(F.collect_list(F.struct("row", "values")))
+    grouped = rows.groupBy(F.floor(F.col("row") / BLOCK_ROWS).alias("block")).agg(held.alias("rows"))
+    none = F.lit(None).cast("array<int>")
+    parts = {
+        "type": F.lit(1).cast("byte"), "numRows": F.size("rows"), "numCols": F.lit(length), "colPtrs": none, "rowIndices": none,
+        "values": F.flatten(F.transform("rows", lambda x: x["values"])), "isTransposed": F.lit(True),
+    }
+    made = grouped.select("block", F.struct(*[v.alias(k) for k, v in parts.items()]).alias("matrix"))
+    return stored_as(made, "row-blocks", T.StructType([T.StructField("block", T.LongType()), T.StructField("matrix", MatrixUDT())]))
+
+
+def block_matrix(blocks: DataFrame, row: Column, column: Column, high: int, wide: int, columns: int) -> BlockMatrix:
+    """The matrix whose ``blocks`` stand at the block coordinates ``row`` and ``column``."""
+    at = F.struct(row.cast("long").alias("row"), column.cast("long").alias("column"))
+    made = callMLlibFunc("createBlockMatrix", blocks.select(at.alias("at"), "matrix"), BLOCK_ROWS, wide, high * BLOCK_ROWS, wide * columns)
+    return BlockMatrix(made, BLOCK_ROWS, wide)
+
+
+def scatter(blocks: DataFrame, count: int, length: int, splits: int) -> np.ndarray:
+    """The transpose of the rows times the rows. The blocks are multiplied in ``splits`` parts, whose
+    products are added up."""
+    tall = block_matrix(blocks, F.col("block"), F.lit(0), count, length, 1)
+    product = tall.transpose()._java_matrix_wrapper.call("multiply", tall._java_matrix_wrapper._java_model, splits)
+    return BlockMatrix(product, length, length).toLocalMatrix().toArray()
+
+
+def project(blocks: DataFrame, count: int, onto: np.ndarray, splits: int) -> DataFrame:
+    """(row, z): every row times the matrix ``onto``.
+
+    MLlib cuts a product into as many parts along its rows as along its columns. So that all parts
+    are used, the blocks are laid out as a square and multiplied with copies of ``onto`` along the
+    diagonal of another.
+    """
+    spark = blocks.sparkSession
+    length, k = onto.shape
+    side = math.isqrt(splits - 1) + 1
+    square = block_matrix(blocks, F.floor(F.col("block") / side), F.col("block") % side, -(-count // side), length, side)
+    copies = [((i, i), Matrices.dense(length, k, onto.ravel(order="F").tolist())) for i in range(side)]
+    diagonal = BlockMatrix(spark.sparkContext.parallelize(copies, 1), length, k, length * side, k * side)
+    product = callMLlibFunc("getMatrixBlocks", square.multiply(diagonal)._java_matrix_wrapper._java_model)
+    at = T.StructType([T.StructField("row", T.IntegerType()), T.StructField("column", T.IntegerType())])
+    plain = T.StructType([T.StructField("at", at), T.StructField("matrix", MatrixUDT.sqlType())])
+    named = product.select(*[F.col(old).cast(at).alias("at") if new == "at" else F.col(old).alias(new) for old, new in zip(product.columns, plain.names)])
+    parts = stored_as(named, "whitened-blocks", plain)
+    first = (F.col("at.row").cast("long") * side + F.col("at.column")) * BLOCK_ROWS
+    high = F.col("matrix.numRows")
+    return parts.select(first.alias("first"), high.alias("high"), F.col("matrix.values").alias("values"), F.explode(F.sequence(F.lit(0), high - 1)).alias("i")).select(
+        (F.col("first") + F.col("i")).alias("row"), F.array(*[F.get("values", F.col("i") + F.col("high") * c) for c in range(k)]).alias("z")
     )
 
 
@@ -96,17 +140,15 @@ def whiten(vectors: DataFrame, components: int = 8) -> DataFrame:
     n, *sums = points.agg(F.count("row"), *[F.sum(F.col("x")[i]) for i in range(length)]).first()
 
     means = F.array(*[F.lit(s / n) for s in sums])
-    centred = points.select(F.col("row").alias("index"), array_to_vector(F.zip_with("x", means, lambda x, m: x - m)).alias("vector"))
-    matrix = IndexedRowMatrix(MLUtils.convertVectorColumnsFromML(centred, "vector"), n, length)
-    blocks = matrix.toBlockMatrix(BLOCK_ROWS, min(length, BLOCK_COLUMNS))
-    parts = min(-(-n // BLOCK_ROWS), int(spark.conf.get("spark.sql.shuffle.partitions")))
-    covariance = scatter(blocks, parts) / n
+    blocks = row_blocks(points.select("row", F.zip_with("x", means, lambda x, m: x - m).alias("values")), length)
+    count, splits = -(-n // BLOCK_ROWS), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    covariance = scatter(blocks, count, length, splits) / n
     variances, directions = np.linalg.eigh((covariance + covariance.T) / 2)
     variances, directions = variances[::-1], directions[:, ::-1]
     k = int((variances[:components] > max(variances[0], 0) * NO_VARIANCE).sum())
     if not k:
         return empty
-    projected = materialize(project(blocks, directions[:, :k] / np.sqrt(variances[:k])), "whitened-rows")
+    projected = materialize(project(blocks, count, directions[:, :k] / np.sqrt(variances[:k]), splits), "whitened-rows")
 
     explained = F.array(*[F.lit(float(v / np.trace(covariance))) for v in variances[:k]])
     apart = F.zip_with("x", F.array(*[F.lit(s) for s in sums]), lambda x, s: F.lit(n) * x - s)
