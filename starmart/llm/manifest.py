@@ -193,7 +193,7 @@ def prove_documents(leaves: DataFrame, nodes: DataFrame) -> DataFrame:
 def verify_documents(documents: DataFrame, held_text: Column) -> DataFrame:
     """Build the manifest of ``documents`` and check them all as if their text were ``held_text``."""
     hashed = documents.select("doc_id", "source", leaf_hash().alias("leaf"), leaf_hash(held_text).alias("held"))
-    return prove_documents(*build_manifest(hashed))
+    return prove_documents(*build_manifest(materialize(hashed, "document-hashes")))
 
 
 def tampered_document_proofs(spark: SparkSession, sf_dir: str) -> DataFrame:
