@@ -225,24 +225,14 @@ def two_source_star(
     return counts_read_back(spark, warehouse, STAR_TABLES)
 
 
-def merge_into_star(
-    spark: SparkSession, warehouse: str, users: DataFrame, as_of: datetime.datetime | None = None
-) -> int:
-    """Merge new users into a stored star, keeping existing keys.
-
-    The stored fact also holds each row's user_id; users already there are skipped. dim_country is
-    unchanged. New date, subscription and engagement members get keys after the current maximum in
-    their natural order and are appended, then the new fact rows are, numbered after the current
-    maximum in fact order. Stored rows are never rewritten, so a merge may stop at any point: a
-    rerun finds what is there and adds only the rest. Returns the number of fact rows added.
-    """
-    as_of = as_of or S.run_as_of()
-    t = read_tables(spark, warehouse, STAR_TABLES)
-    known = t["fact_user_activity"].select("user_id")
-    incoming = materialize(users.join(known, "user_id", "left_anti"), "merge-incoming")
-    members = {
+def missing_members(
+    dims: dict[str, DataFrame], incoming: DataFrame, as_of: datetime.datetime
+) -> dict[str, DataFrame]:
+    """Per dimension built from users the members that ``incoming`` users need and it lacks, with keys
+    after its last one in their natural order."""
+    return {
         "dim_date": S.new_members(
-            t["dim_date"],
+            dims["dim_date"],
             incoming.select(F.col("signup_date").alias("full_date")).where("full_date IS NOT NULL"),
             "date_tk",
             ["full_date"],
@@ -254,7 +244,7 @@ def merge_into_star(
             ),
         ),
         "dim_subscription": S.new_members(
-            t["dim_subscription"],
+            dims["dim_subscription"],
             incoming.select(*[F.col(s).alias(d) for d, s in S.SUBSCRIPTION_MEMBER.items()]),
             "subscription_tk",
             list(S.SUBSCRIPTION_MEMBER),
@@ -263,13 +253,31 @@ def merge_into_star(
             ).select(*S.DIM_SUBSCRIPTION_COLUMNS),
         ),
         "dim_engagement": S.new_members(
-            t["dim_engagement"],
+            dims["dim_engagement"],
             incoming.select(*[F.col(s).alias(d) for d, s in S.ENGAGEMENT_MEMBER.items()]),
             "engagement_tk",
             list(S.ENGAGEMENT_MEMBER),
             lambda k: k.withColumns(S.version_columns(as_of)).select(*S.DIM_ENGAGEMENT_COLUMNS),
         ),
     }
+
+
+def merge_into_star(
+    spark: SparkSession, warehouse: str, users: DataFrame, as_of: datetime.datetime | None = None
+) -> int:
+    """Merge new users into a stored star, keeping existing keys.
+
+    The stored fact also holds each row's user_id; users already there are skipped. dim_country is
+    unchanged. New date, subscription and engagement members get keys after the current maximum in
+    their natural order and are appended, then the new fact rows are, numbered after the current
+    maximum in fact order. Stored rows are never rewritten, so a merge may stop at any point: a
+    rerun finds what is there and adds only the rest. Returns the number of fact rows added.
+    """
+    as_of = as_of or S.run_as_of()
+    t = read_tables(spark, warehouse, STAR_TABLES)
+    known = t["fact_user_activity"].select("user_id")
+    incoming = materialize(users.join(known, "user_id", "left_anti"), "merge-incoming")
+    members = missing_members(t, incoming, as_of)
     write_tables(members, warehouse, mode="append")
 
     dims = read_tables(spark, warehouse, STAR_TABLES[:-1])
