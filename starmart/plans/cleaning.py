@@ -124,39 +124,37 @@ def holdout_sample_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled.where("split = 'holdout'").select("user_id")
 
 
-def clean_and_split(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Clean the export, split it 80/20, write both sets as headered CSV folders
-    (``<out_dir>/main``, ``<out_dir>/holdout``) and a step-count report; return the labelled
-    rows."""
-    labelled = materialize(
-        split_exact(
-            clean_rows(spark, data_dir, stored=True),
-            "user_id",
-            fraction=HOLDOUT_FRACTION,
-            seed=SPLIT_SEED,
-        ),
-        "split-users",
-    )
+def split_export(raw: DataFrame, out_dir: str) -> DataFrame:
+    """Clean a raw export, split it 80/20, write both sets as headered CSV folders
+    (``<out_dir>/main``, ``<out_dir>/holdout``) and a step-count report; return the labelled rows.
+
+    The clean rows are stored once; labels are a filter over them."""
+    clean = materialize(C.clean_users(raw), "clean-users")
+    labelled = split_exact(clean, "user_id", fraction=HOLDOUT_FRACTION, seed=SPLIT_SEED)
     for part in ("main", "holdout"):
         write_csv(labelled.where(F.col("split") == part).drop("split"), f"{out_dir}/{part}")
-    step_counts(spark, data_dir, labelled).write.mode("overwrite").parquet(f"{out_dir}/step_counts")
+    export_step_counts(raw, labelled).write.mode("overwrite").parquet(f"{out_dir}/step_counts")
     return labelled
 
 
+def clean_and_split(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """``split_export`` of the stored raw export."""
+    return split_export(raw_export(spark, data_dir), out_dir)
+
+
 def clean_and_split_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean and split the export into CSV files under this run's folder; the labelled rows."""
     return clean_and_split(spark, data_dir, run_dir(spark, "split"))
 
 
-def step_counts(spark: SparkSession, data_dir: str, labelled: DataFrame | None = None) -> DataFrame:
-    """Row counts after each cleaning and split step.
+def export_step_counts(raw: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Row counts of a raw export after each cleaning and split step.
 
     raw, complete (no missing value after date parsing), distinct (no exact repeats), latest
     (distinct rows at each user's latest export), clean (users whose latest export is one row),
     then main and holdout of the split. Distinct rows are counted per (user, export time) in
     one aggregation; the later counts come from that small table.
     """
-    raw = raw_export(spark, data_dir)
     parsed = C.parse_signup(raw)
     complete = C.drop_incomplete(parsed, SOURCE_COLUMNS)
     per_row = complete.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
@@ -174,13 +172,6 @@ def step_counts(spark: SparkSession, data_dir: str, labelled: DataFrame | None =
         F.sum("_latest._rows").alias("latest"),
         F.count_if(F.col("_latest._rows") == 1).alias("clean"),
     )
-    if labelled is None:
-        labelled = split_exact(
-            clean_rows(spark, data_dir, stored=True).select("user_id"),
-            "user_id",
-            fraction=HOLDOUT_FRACTION,
-            seed=SPLIT_SEED,
-        )
     split = labelled.agg(
         F.count_if(F.col("split") == "main").alias("main"),
         F.count_if(F.col("split") == "holdout").alias("holdout"),
@@ -201,7 +192,9 @@ def step_counts(spark: SparkSession, data_dir: str, labelled: DataFrame | None =
 
 def cleaning_step_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts after each cleaning and split step, to audit what each step removes."""
-    return step_counts(spark, data_dir)
+    ids = clean_rows(spark, data_dir, stored=True).select("user_id")
+    labelled = split_exact(ids, "user_id", fraction=HOLDOUT_FRACTION, seed=SPLIT_SEED)
+    return export_step_counts(raw_export(spark, data_dir), labelled)
 
 
 def country_continent_mapping(spark: SparkSession, data_dir: str) -> DataFrame:

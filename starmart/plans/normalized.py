@@ -116,17 +116,27 @@ def relational_model(main: DataFrame) -> dict[str, DataFrame]:
     tables["features"] = materialize(
         N.build_shared_lookup(main, FEATURE_COLUMNS, "user_id"), "features"
     )
-    encode = {src: (key, tables[lk]) for src, (key, lk) in USER_KEYS.items()}
-    tables["users"] = N.normalize_entity(main, USER_COLUMNS, encode)
+    tables["users"] = encode_users(main, tables)
     return tables
 
 
-def denormalized_users(tables: dict[str, DataFrame]) -> DataFrame:
+def encode_users(rows: DataFrame, lookups: dict[str, DataFrame]) -> DataFrame:
+    """Rows of the users table: names replaced by the ids of ``lookups``."""
+    encode = {src: (key, lookups[lk]) for src, (key, lk) in USER_KEYS.items()}
+    return N.normalize_entity(rows, USER_COLUMNS, encode)
+
+
+def wide_users(tables: dict[str, DataFrame]) -> DataFrame:
     """The wide table rebuilt from users and lookups, source column names and order."""
     by_source = {src: dst for src, dst in USER_COLUMNS.items()}
     keys = {src: (key, tables[lk]) for src, (key, lk) in USER_KEYS.items()}
     columns = [(c, keys[c] if c in keys else by_source[c]) for c in SOURCE_COLUMNS]
-    return N.denormalize(tables["users"], columns).orderBy("user_id")
+    return N.denormalize(tables["users"], columns)
+
+
+def denormalized_users(tables: dict[str, DataFrame]) -> DataFrame:
+    """The rebuilt wide table in user order."""
+    return wide_users(tables).orderBy("user_id")
 
 
 def build_lookup_tables(spark: SparkSession, data_dir: str) -> DataFrame:
