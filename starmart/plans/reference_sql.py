@@ -6,7 +6,7 @@ entry; their tests check the properties their purpose states instead.
 
 from __future__ import annotations
 
-from starmart.plans import analytics, changes, cleaning, databases, models, normalized, segments, star, streams, warehouse
+from starmart.plans import analytics, changes, cleaning, databases, erasure, models, normalized, segments, star, streams, warehouse
 
 
 def _collect(module) -> dict[str, str]:
@@ -18,5 +18,5 @@ def _collect(module) -> dict[str, str]:
 
 
 REFERENCE_SQL: dict[str, str] = {}
-for _module in (cleaning, star, normalized, analytics, changes, streams, databases, models, segments, warehouse):
+for _module in (cleaning, star, normalized, analytics, changes, streams, databases, models, segments, erasure, warehouse):
     REFERENCE_SQL.update(_collect(_module))
