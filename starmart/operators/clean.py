@@ -23,14 +23,14 @@ def project(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
     return df.select(*[F.col(src).alias(dst) for src, dst in mapping.items()])
 
 
-def normalize_column_names(df: DataFrame) -> DataFrame:
-    """Lower-case headers and turn each space into '_' (outer spaces too: no trimming).
+def normalized_names(headers: Sequence[str]) -> list[str]:
+    """Lower-case headers with each space turned into '_' (outer spaces too: no trimming).
 
     Fails with an error naming both headers when two of them normalize to the same name.
     """
     seen: dict[str, str] = {}
     names = []
-    for c in df.columns:
+    for c in headers:
         new = re.sub(" ", "_", c.lower())
         if new in seen:
             raise ValueError(
@@ -38,7 +38,12 @@ def normalize_column_names(df: DataFrame) -> DataFrame:
             )
         seen[new] = c
         names.append(new)
-    return df.toDF(*names)
+    return names
+
+
+def normalize_column_names(df: DataFrame) -> DataFrame:
+    """The same rows under normalized column names."""
+    return df.toDF(*normalized_names(df.columns))
 
 
 def missing(c: Column | str, dtype: T.DataType) -> Column:

@@ -82,6 +82,31 @@ def build_dim_country(country_source: DataFrame, as_of: datetime.datetime) -> Da
     return keyed.withColumns(version_columns(as_of)).select(*DIM_COUNTRY_COLUMNS)
 
 
+def refresh_country_versions(dim: DataFrame, country_source: DataFrame, at: datetime.datetime) -> DataFrame:
+    """All versions of the country dimension after a newer snapshot of the country table.
+
+    Members are compared by their id. One whose name and continent are as in its open version stays as
+    it is; otherwise that version ends at ``at`` and the next one begins. Members that the snapshot lacks
+    are closed; new and returning ones begin a version. Keys continue after the last, in order of name, so
+    stored facts keep pointing to the version they were loaded with.
+    """
+    members = materialize(country_members(country_source), "country-members")
+    now = F.lit(at).cast("timestamp")
+    is_open = F.col("date_to").isNull()
+    seen = members.select("country_id", F.struct("name", "continent").alias("_seen"))
+    changed = ~F.col("_seen").eqNullSafe(F.struct("name", "continent"))
+    stored = dim.join(seen, "country_id", "left").withColumn("date_to", F.when(is_open & changed, now).otherwise(F.col("date_to")))
+
+    unchanged = dim.where(is_open).select("country_id", "name", "continent")
+    last = dim.groupBy("country_id").agg(F.max("version").alias("_last"))
+    new = members.join(unchanged, ["country_id", "name", "continent"], "left_anti").join(last, "country_id", "left")
+    keyed = number_rows(new, ["name", "country_id"], "country_tk", start=_max_key(dim, "country_tk") + 1, label="country-versions")
+    begun = keyed.withColumns({
+        "version": (F.coalesce("_last", F.lit(0)) + 1).cast("int"), "date_from": now, "date_to": F.lit(None).cast("timestamp"),
+    })
+    return stored.select(*DIM_COUNTRY_COLUMNS).unionByName(begun.select(*DIM_COUNTRY_COLUMNS))
+
+
 def build_dim_date(users: DataFrame, date_col: str = "signup_date") -> DataFrame:
     """Date dimension of the observed (non-NULL) days, keyed in date order."""
     days = users.select(F.col(date_col).alias("full_date")).where(

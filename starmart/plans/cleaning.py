@@ -27,7 +27,7 @@ from starmart.schema import (
     SOURCE_COLUMNS,
 )
 from starmart.session import materialize, run_dir
-from starmart.sources.files import read_csv, write_csv
+from starmart.sources.files import read_csv, read_text_csv, write_csv
 
 
 def profile_shape(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,6 +137,18 @@ def split_export(raw: DataFrame, out_dir: str) -> DataFrame:
     return labelled
 
 
+def prepare_csv_export(spark: SparkSession, csv_path: str, out_dir: str) -> DataFrame:
+    """Take a raw CSV export with hand-typed headers through cleaning and the split.
+
+    Headers are normalized (two that become equal stop the job), cells with a marker for a missing value
+    become NULL, and the columns of the export get their types; a number or time that can't be read
+    counts as missing. The file is parsed once. Then as ``split_export``.
+    """
+    text = read_text_csv(spark, csv_path, C.normalized_names)
+    typed = text.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in RAW_SCHEMA.fields])
+    return split_export(materialize(typed, "csv-export"), out_dir)
+
+
 def clean_and_split(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """``split_export`` of the stored raw export."""
     return split_export(raw_export(spark, data_dir), out_dir)

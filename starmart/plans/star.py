@@ -219,7 +219,7 @@ def two_source_star(
     from starmart.schema import CLEAN_SCHEMA
     from starmart.sources.files import read_csv
 
-    users = read_csv(spark, holdout_csv, CLEAN_SCHEMA)
+    users = materialize(read_csv(spark, holdout_csv, CLEAN_SCHEMA), "holdout-users")
     tables = S.build_star(users, countries, as_of or S.run_as_of())
     write_tables(tables, warehouse)
     return counts_read_back(spark, warehouse, STAR_TABLES)

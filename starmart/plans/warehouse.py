@@ -68,6 +68,16 @@ def apply_changes_to_star(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_current(spark, warehouse, ["fact_user_activity"])["fact_user_activity"].select("user_id", *S.FACT_COLUMNS)
 
 
+def refresh_countries(spark: SparkSession, warehouse: str, country_source: DataFrame, at: datetime.datetime) -> None:
+    """Bring the stored country dimension up to date with a snapshot of the country table taken ``at``.
+    A warehouse without the dimension starts with an empty one."""
+    try:
+        dim = read_current(spark, warehouse, ["dim_country"])["dim_country"]
+    except KeyError:
+        dim = S.build_dim_country(country_source.limit(0), at)
+    replace_tables(spark, warehouse, {"dim_country": S.refresh_country_versions(dim, country_source, at)})
+
+
 # The hierarchies of the activity summary: level names from coarse to fine and the column each adds.
 HIERARCHIES = {
     "time_level": {"all": None, "year": "year", "quarter": "quarter", "month": "month"},

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +16,21 @@ CSV_NULL = "\\N"
 CSV_ESCAPE = "\\"
 
 
+# Cell texts that spreadsheets and data tools write for a missing value.
+MISSING_MARKERS = [
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+    "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
+]
+
+# Quotes are escaped by doubling, backslashes are plain characters and outer spaces belong to the value.
+CSV_DIALECT = {
+    "escape": '"',
+    "quote": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+
 def _marked(column: str, null_value: str) -> Column:
     bare = F.regexp_replace(column, r"^\\+", "")
     same = bare == null_value.lstrip(CSV_ESCAPE)
@@ -40,23 +55,22 @@ def read_csv(
     *,
     na_values: Sequence[str] = (),
     null_value: str = CSV_NULL,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Read a headered CSV file or folder.
 
-    With ``schema`` no inference pass runs. Otherwise types are inferred (an extra scan). Quotes
+    A file whose values may hold line breaks is read by one task; where none do, ``multi_line=False``
+    lets Spark split large files. With ``schema`` no inference pass runs. Otherwise types are inferred (an extra scan). Quotes
     are escaped by doubling, values keep their outer spaces, fields may span lines, and
     ``na_values`` (for example 'NA', 'None') become NULL in text columns before any cast.
     """
     reader = spark.read.options(
         header=True,
-        escape='"',
-        quote='"',
-        multiLine=True,
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
+        multiLine=multi_line,
         nullValue=null_value,
         emptyValue="",
         mode="FAILFAST",
+        **CSV_DIALECT,
     )
     if schema is None:
         df = reader.option("inferSchema", True).csv(path)
@@ -71,6 +85,29 @@ def read_csv(
     return df
 
 
+def read_text_csv(
+    spark: SparkSession,
+    path: str,
+    rename: Callable[[Sequence[str]], list[str]] = list,
+    missing: Sequence[str] = MISSING_MARKERS,
+) -> DataFrame:
+    """Read a headered CSV file or folder from elsewhere with every value as text.
+
+    ``rename`` turns the headers, as they stand in the file, into column names (and may fail on a
+    collision, which Spark would otherwise hide behind made-up names). Cells that hold exactly one of
+    ``missing`` become NULL; all others arrive unchanged, except that in a file whose rows end with a
+    carriage return and a line feed, such breaks within a value lose the carriage return. Fails if the
+    files' headers differ.
+    """
+    reader = spark.read.options(multiLine=True, mode="FAILFAST", **CSV_DIALECT)
+    first = reader.option("header", False).csv(path).first()
+    headers = [h or "" for h in first]
+    names = rename(headers)
+    schema = T.StructType([T.StructField(h, T.StringType()) for h in headers])
+    rows = reader.options(header=True, enforceSchema=False).schema(schema).csv(path).toDF(*names)
+    return rows.select(*[F.when(~F.col(c).isin(*missing), F.col(c)).alias(c) for c in names])
+
+
 def write_csv(df: DataFrame, path: str, *, mode: str = "overwrite", null_value: str = CSV_NULL) -> None:
     """Write a headered CSV folder that ``read_csv`` reads back unchanged.
 
@@ -84,15 +121,12 @@ def write_csv(df: DataFrame, path: str, *, mode: str = "overwrite", null_value:
         df.write.mode(mode)
         .options(
             header=True,
-            escape='"',
-            quote='"',
             quoteAll=True,
-            ignoreLeadingWhiteSpace=False,
-            ignoreTrailingWhiteSpace=False,
             nullValue=null_value,
             emptyValue='""',
             dateFormat="yyyy-MM-dd",
             encoding="UTF-8",
+            **CSV_DIALECT,
         )
         .csv(path)
     )

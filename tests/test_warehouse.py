@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import uuid
 
 import numpy as np
@@ -79,22 +80,47 @@ def test_star_survives_a_stop_and_a_repeat(spark, data_root, stored_star, monkey
 
 
 def test_finer_levels_add_up(spark, stored_star):
-    cube = W.summarise_activity(spark, stored_star).toPandas()
-    fact = read_current(spark, stored_star, STAR_TABLES)["fact_user_activity"]
+    star = read_current(spark, stored_star, STAR_TABLES)
+    fact = star["fact_user_activity"]
+    assert W.summarise_activity(spark, stored_star).where("time_level = 'all' AND place_level = 'all' AND plan_level = 'all'").first().user_count == fact.count()
+
+    # A sum with NaN is NaN at every level, and one of NULLs alone is NULL: compare the facts with values.
+    known = fact.where("NOT isnan(listening_hours) AND listening_hours IS NOT NULL AND suggestion_rating IS NOT NULL")
+    cube = W.activity_summary(star | {"fact_user_activity": known}).toPandas()
     sums = ["user_count", "total_rating", "conversion_count", "total_hours"]
-    whole = cube[(cube[["time_level", "place_level", "plan_level"]] == "all").all(axis=1)]
-    assert len(whole) == 1 and whole["user_count"].item() == fact.count()
-    shared = {"time_level": "year", "place_level": "continent"}
     levels = {"time_level": ["all", "year", "quarter", "month"], "place_level": ["all", "continent", "country"], "plan_level": ["all", "type"]}
     assert cube.groupby(list(levels)).ngroups == 24
+    shared = {"time_level": ["year", "quarter"], "place_level": ["continent"], "plan_level": []}
     for level, names in levels.items():
-        for coarse, fine in zip(names, names[1:]):
-            a, b = cube[cube[level] == coarse], cube[cube[level] == fine]
-            keys = [c for c in levels if c != level] + ([shared[level]] if level in shared and coarse != "all" else [])
-            a, b = (x.groupby(keys, dropna=False)[sums].agg(lambda v: v.sum(skipna=False)) for x in (a, b))
-            assert np.allclose(a.astype(float), b.astype(float), equal_nan=True)
+        for depth, (coarse, fine) in enumerate(zip(names, names[1:])):
+            keys = [c for c in levels if c != level] + shared[level][:depth]
+            a, b = (cube[cube[level] == x].groupby(keys, dropna=False)[sums].sum() for x in (coarse, fine))
+            assert len(a) == len(b) and np.allclose(a.astype(float), b.astype(float))
 
 
 def test_summary_of_an_empty_fact(spark, stored_star):
     star = read_current(spark, stored_star, STAR_TABLES)
     assert W.activity_summary(star | {"fact_user_activity": star["fact_user_activity"].limit(0)}).count() == 0
+
+
+def test_country_versions(spark, root):
+    """Unchanged members keep their version, changed and returning ones get the next, missing ones end."""
+    at = [datetime.datetime(2024 + i, 1, 1) for i in range(4)]
+    snapshots = [
+        [(1, "Chad"), (2, " france"), (3, "Peru")],
+        [(1, "Chad"), (2, "FRANCE "), (3, "Peru New"), (4, "Aruba")],
+        [(2, "France"), (3, "Peru New"), (4, "Cuba")],
+        [(1, "Chad"), (2, "France"), (3, "Peru New"), (4, "Cuba")],
+    ]
+    for when, rows in zip([*at, at[-1]], [*snapshots, snapshots[-1]]):
+        W.refresh_countries(spark, root, spark.createDataFrame(rows, "id long, name string"), when)
+    got = read_current(spark, root, ["dim_country"])["dim_country"].orderBy("country_tk").collect()
+    assert [(r.country_tk, r.version, r.date_from, r.date_to, r.country_id, r.name) for r in got] == [
+        (1, 1, at[0], at[2], 1, "Chad"),
+        (2, 1, at[0], None, 2, "France"),
+        (3, 1, at[0], at[1], 3, "Peru"),
+        (4, 1, at[1], at[2], 4, "Aruba"),
+        (5, 2, at[1], None, 3, "Peru New"),
+        (6, 2, at[2], None, 4, "Cuba"),
+        (7, 2, at[3], None, 1, "Chad"),
+    ]
