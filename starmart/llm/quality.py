@@ -24,11 +24,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DoubleType, StringType, StructField, StructType
 
-from starmart.llm.batches import text_slices, word_codes
+from starmart.llm.batches import SLICE_BYTES, text_slices, word_codes
 from starmart.llm.labels import held_out, sample_labels, training_labels
 from starmart.session import materialize
 
@@ -39,7 +40,16 @@ FORMS, DIMENSIONS, ENTRIES = 4096, 32, 4
 PASSAGE, SLICE = 32, 2 << 20
 
 #: Text bytes of a block of documents, which shares one copy of the vectors of its words.
-BLOCK = 16 << 20
+BLOCK = 96 << 20
+
+#: Blocks for each range of the vocabulary; so many blocks' words are summed in one task.
+BLOCKS_A_RANGE = 3
+
+#: Steps from zero to one in the word vectors that blocks get back.
+STEPS = 32
+
+#: Slices of a block whose words are counted before they are merged.
+MERGED_SLICES = 8
 
 #: Marks around a word that its form records and its word vector ignores.
 MARKS = ".,;:!?%$&*#|\"'()[]{}<>=-_~/\\+"
@@ -141,39 +151,106 @@ def neighbour_sums(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return known, sums.astype(np.int32)
 
 
+def pack_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace texts by their compressed bytes, which are shuffled and held in memory."""
+    squeeze = zstandard.ZstdCompressor(level=3).compress
+    for batch in batches:
+        packed = pa.array([squeeze((text or "").encode()) for text in batch.column("text").to_pylist()], pa.binary())
+        yield batch.set_column(batch.schema.get_field_index("text"), "text", packed)
+
+
+def texts_of(table: pa.Table, max_bytes: int) -> Iterator[pa.Array]:
+    """The texts of a table of packed ones, in slices of about ``max_bytes``."""
+    expand, held, size = zstandard.ZstdDecompressor().decompress, [], 0
+    for chunk in table["text"].chunks:
+        for packed in chunk:
+            held.append(expand(packed.as_buffer()))
+            size += len(held[-1])
+            if size >= max_bytes:
+                yield pa.array(held, pa.binary()).cast(pa.string())
+                held, size = [], 0
+    if held:
+        yield pa.array(held, pa.binary()).cast(pa.string())
+
+
+def squeeze_numbers(data: bytes) -> bytes:
+    """Compress numbers that hardly repeat in sequence, by how often each byte occurs."""
+    packer = zlib.compressobj(1, strategy=zlib.Z_HUFFMAN_ONLY)
+    return packer.compress(data) + packer.flush()
+
+
+def pack_words(words: np.ndarray) -> bytes:
+    """Sorted hashes as the steps between them, whose high bytes are mostly zero."""
+    steps = np.diff(words.view(np.uint64), prepend=np.uint64(0))
+    return squeeze_numbers(steps.view(np.uint8).reshape(-1, 8).T.tobytes())
+
+
+def unpack_words(data: bytes) -> np.ndarray:
+    steps = np.frombuffer(zlib.decompress(data), np.uint8).reshape(8, -1).T
+    return np.cumsum(np.ascontiguousarray(steps).view(np.uint64).ravel(), dtype=np.uint64).view(np.int64)
+
+
+def pack(rows: np.ndarray) -> bytes:
+    """Rows of whole numbers, compressed. Most words are rare and have small numbers: those take a byte
+    each before compression, and rows with larger ones follow in full."""
+    small = (np.abs(rows) < 128).all(axis=1)
+    parts = np.packbits(small), rows[small].astype(np.int8), rows[~small].astype(np.int32)
+    return squeeze_numbers(b"".join(x.tobytes() for x in parts))
+
+
+def unpack(data: bytes, n: int) -> np.ndarray:
+    """The ``n`` rows that ``pack`` was given."""
+    raw, flags = zlib.decompress(data), -(-n // 8)
+    small = np.unpackbits(np.frombuffer(raw, np.uint8, flags), count=n).astype(bool)
+    rows, split = np.empty((n, DIMENSIONS), np.int32), flags + int(small.sum()) * DIMENSIONS
+    rows[small] = np.frombuffer(raw[flags:split], np.int8).reshape(-1, DIMENSIONS)
+    rows[~small] = np.frombuffer(raw[split:], np.int32).reshape(-1, DIMENSIONS)
+    return rows
+
+
 def merge_sums(words: list[np.ndarray], sums: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct words, their total sums, and where each of the given words stands among them."""
     known, place = np.unique(np.concatenate(words), return_inverse=True)
-    return known, add_up(place, np.concatenate(sums), np.arange(len(place)), len(known)), place
+    total = np.empty((len(known), DIMENSIONS), np.float32)
+    for i in range(DIMENSIONS):
+        total[:, i] = np.bincount(place, np.concatenate([x[:, i] for x in sums]), len(known))
+    return known, total, place
 
 
 def vocabulary_vectors(dealt: DataFrame, blocks: int) -> DataFrame:
-    """(block, words, vectors): for each block of ``dealt`` (block, text), its hashed words and the
+    """(block, words, vectors): for each block of ``dealt`` (block, packed text), its hashed words and the
     direction of each one's neighbours in all blocks, as bytes.
 
-    The vocabulary is cut into as many ranges of hashes as there are blocks, and each range is
-    summed in a task of its own.
+    The vocabulary is cut into ranges of hashes, more of them for more blocks, and each range is summed
+    in a task of its own. A block sends a row to each range that it has words of.
     """
-    bounds = [(i << 64) // blocks - (1 << 63) for i in range(1, blocks)]
+    ranges = -(-blocks // BLOCKS_A_RANGE)
+    bounds = [(i << 64) // ranges - (1 << 63) for i in range(1, ranges)]
 
     def count(table: pa.Table) -> pa.Table:
-        parts = [neighbour_sums(batch.column("text")) for batch in text_slices(table.to_batches())]
+        parts = []
+        for texts in texts_of(table, SLICE_BYTES):
+            parts.append(neighbour_sums(texts))
+            if len(parts) == MERGED_SLICES:
+                parts = [merge_sums(*zip(*parts))[:2]]
         known, sums, _ = merge_sums(*zip(*parts))
         cuts = np.searchsorted(known, np.array(bounds, np.int64))
+        found = [(i, w, x) for i, (w, x) in enumerate(zip(np.split(known, cuts), np.split(sums, cuts))) if len(w)]
         return pa.table({
-            "part": pa.array(range(blocks), pa.int32()),
-            "block": pa.array([table["block"][0].as_py()] * blocks, pa.int32()),
-            "words": pa.array([w.tobytes() for w in np.split(known, cuts)], pa.binary()),
-            "sums": pa.array([zlib.compress(x.astype(np.int32).tobytes(), 1) for x in np.split(sums, cuts)], pa.binary()),
+            "part": pa.array([i for i, _, _ in found], pa.int32()),
+            "block": pa.array([table["block"][0].as_py()] * len(found), pa.int32()),
+            "words": pa.array([pack_words(w) for _, w, _ in found], pa.binary()),
+            "sums": pa.array([pack(x) for _, _, x in found], pa.binary()),
         })
 
     def total(table: pa.Table) -> pa.Table:
-        words = [np.frombuffer(w, np.int64) for w in table["words"].to_pylist()]
-        sums = [np.frombuffer(zlib.decompress(x), np.int32).reshape(-1, DIMENSIONS) for x in table["sums"].to_pylist()]
+        words = [unpack_words(w) for w in table["words"].to_pylist()]
+        sums = [unpack(x, len(w)) for x, w in zip(table["sums"].to_pylist(), words)]
         _, sums, place = merge_sums(words, sums)
-        vectors = np.rint(127 * sums / (np.linalg.norm(sums, axis=1, keepdims=True) + 1e-9)).astype(np.int8)
+        vectors = np.rint(STEPS * sums / (np.linalg.norm(sums, axis=1, keepdims=True) + 1e-9)).astype(np.int8)
         found = np.split(place, np.cumsum([len(w) for w in words])[:-1])
-        vectors = pa.array([vectors[p].tobytes() for p in found], pa.binary())
+        # A rare word's vector has few different numbers, so these compress as well.
+        vectors = pa.array([squeeze_numbers(vectors[p].tobytes()) for p in found], pa.binary())
         return pa.table({"block": table["block"], "words": table["words"], "vectors": vectors})
 
     counted = dealt.groupBy("block").applyInArrow(count, "part int, block int, words binary, sums binary")
@@ -193,7 +270,7 @@ def document_vectors(texts: pa.Array, forms: np.ndarray, known: np.ndarray, vect
         return out
     hashes = word_hashes(words)
     # As for forms, a word's own index vector keeps it apart from words with the same neighbours.
-    used = vectors[np.searchsorted(known, hashes)] / np.float32(127) + own_vectors(hashes) / np.float32(DIMENSIONS**0.5)
+    used = vectors[np.searchsorted(known, hashes)] / np.float32(STEPS) + own_vectors(hashes) / np.float32(DIMENSIONS**0.5)
     each = forms[forms_of(words, codes, offsets)], used[codes]
     passages = -(-sizes[full] // PASSAGE)
     first = np.cumsum(passages) - passages
@@ -216,14 +293,16 @@ def measure_documents(texts: DataFrame) -> DataFrame:
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, -(-size // BLOCK))
     dealt = texts.withColumn("block", F.pmod(F.xxhash64("key"), F.lit(blocks)).cast("int"))
+    packed = StructType([StructField("text", BinaryType()) if f.name == "text" else f for f in dealt.schema])
+    dealt = dealt.mapInArrow(pack_texts, packed)
 
     def measure(docs: pa.Table, vocabulary: pa.Table) -> pa.Table:
-        known = np.frombuffer(b"".join(vocabulary["words"].to_pylist()), np.int64)
-        vectors = np.frombuffer(b"".join(vocabulary["vectors"].to_pylist()), np.int8).reshape(-1, DIMENSIONS)
+        known = np.concatenate([unpack_words(w) for w in vocabulary["words"].to_pylist()])
+        vectors = np.frombuffer(b"".join(map(zlib.decompress, vocabulary["vectors"].to_pylist())), np.int8).reshape(-1, DIMENSIONS)
         order = np.argsort(known)
         known, vectors, found = known[order], vectors[order], []
-        for batch in text_slices(docs.to_batches(), max_bytes=SLICE):
-            found += [v.tobytes() for v in document_vectors(batch.column("text"), forms, known, vectors).astype(np.float16)]
+        for part in texts_of(docs, SLICE):
+            found += [v.tobytes() for v in document_vectors(part, forms, known, vectors).astype(np.float16)]
         return docs.select(["key", "doc_id"]).append_column("vector", pa.array(found, pa.binary()))
 
     schema = StructType([*texts.select("key", "doc_id").schema, StructField("vector", BinaryType())])
