@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import random
+import zlib
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -95,3 +98,41 @@ def test_taking_the_mix_of_odd_rows(docs, empty):
     mixed = mixing.take_mix(docs)
     assert mixed.columns == docs.columns and mixed.count() > 0
     assert mixing.take_mix(empty).count() == 0
+
+
+def test_word_vectors_sum_neighbours_over_all_blocks(spark):
+    """Every word's vector points where the sum of its neighbours' index vectors does, whatever blocks
+    their texts are in; made-up words show up once, a few hundred times, or next to themselves."""
+    texts = [" ".join(f"w{(i * j) % 97 + (j % 7 == 0) * i}" for j in range(1, 60)) for i in range(300)]
+    texts += ["", None, "alone", "the " * 400, "Large, large NUMBERS: numbers"]
+    own = lambda word: quality.own_vectors(quality.word_hashes(pa.array([word])))[0]
+    sums: dict = {}
+    for text in texts:
+        words = (text or "").split()
+        for word in words:
+            sums.setdefault(int(quality.word_hashes(pa.array([word]))[0]), np.zeros(quality.DIMENSIONS))
+        for left, right in zip(words, words[1:]):
+            sums[int(quality.word_hashes(pa.array([left]))[0])] += own(right)
+            sums[int(quality.word_hashes(pa.array([right]))[0])] += np.roll(own(left), 1)
+    rows = spark.createDataFrame([(i % 7, t) for i, t in enumerate(texts)], "block int, text string")
+    packed = rows.mapInArrow(quality.pack_texts, "block int, text binary")
+    seen = set()
+    for row in quality.vocabulary_vectors(packed, 7).collect():
+        hashes = quality.unpack_words(row.words)
+        vectors = np.frombuffer(zlib.decompress(row.vectors), np.int8).reshape(-1, quality.DIMENSIONS)
+        for word, vector in zip(hashes.tolist(), vectors):
+            want = sums[word] / (np.linalg.norm(sums[word]) + 1e-9)
+            assert np.abs(vector / quality.STEPS - want).max() <= 0.5 / quality.STEPS + 1e-6
+            seen.add(word)
+    assert seen == set(sums)
+
+
+def test_packed_numbers_come_back():
+    rows = np.random.default_rng(0).integers(-3, 4, (1001, quality.DIMENSIONS))
+    rows[5] *= 10_000
+    rows[7, 3] = -128
+    for some in (rows, rows[:0]):
+        assert (quality.unpack(quality.pack(some), len(some)) == some).all()
+    words = np.sort(np.random.default_rng(1).integers(-(2**63), 2**63 - 1, 5000))
+    for some in (words, words[:1], words[:0]):
+        assert (quality.unpack_words(quality.pack_words(some)) == some).all()
