@@ -9,9 +9,11 @@ from starmart.operators import normalize as N
 from starmart.operators import validate as V
 from starmart.operators.sample import split_exact
 from starmart.plans import sql_parts as Q
+from starmart.plans.cleaning import clean_and_split
 from starmart.plans.inputs import HOLDOUT_FRACTION, SPLIT_SEED, clean_rows, stored_export
-from starmart.schema import SOURCE_COLUMNS
+from starmart.schema import CLEAN_SCHEMA, SOURCE_COLUMNS
 from starmart.session import materialize, run_dir
+from starmart.sources.files import read_csv
 from starmart.sources.warehouse import read_tables, write_tables
 
 # Lookup tables of the relational model and the main-set column each one is built from.
@@ -221,10 +223,11 @@ def check_rows_match(spark: SparkSession, data_dir: str) -> DataFrame:
     return V.reconcile(main, rebuilt, "user_id")
 
 
-def check_split_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_integrity(clean: DataFrame, main: DataFrame, holdout: DataFrame) -> DataFrame:
     """Sizes of the clean set and both split sets, their overlap and what neither holds."""
-    clean = clean_rows(spark, data_dir, stored=True).select("user_id")
-    labelled = split_exact(clean, "user_id", fraction=HOLDOUT_FRACTION, seed=SPLIT_SEED)
+    labelled = main.select("user_id", F.lit("main").alias("split")).unionByName(
+        holdout.select("user_id", F.lit("holdout").alias("split"))
+    )
     per_user = clean.withColumn("_in_clean", F.lit(1)).join(
         labelled.groupBy("user_id").agg(
             F.count_if(F.col("split") == "main").alias("_m"),
@@ -248,6 +251,14 @@ def check_split_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def check_split_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the main and holdout sets, as read back from their files, against the clean users."""
+    out = run_dir(spark, "checked-split")
+    clean_and_split(spark, data_dir, out)
+    main, holdout = (read_csv(spark, f"{out}/{part}", CLEAN_SCHEMA) for part in ("main", "holdout"))
+    return split_integrity(clean_rows(spark, data_dir), main, holdout)
+
+
 def _all_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The relational model of the main set and the star over all clean rows, both loaded."""
     from starmart.plans.star import STAR_TABLES, star_tables

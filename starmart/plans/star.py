@@ -63,14 +63,15 @@ def load_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_star(spark, data_dir, run_dir(spark, "warehouse"))
 
 
-def _report_star(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The star the reports read (every table already materialized by its key numbering)."""
-    return star_tables(spark, data_dir)
+def stored_star(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """Load the star into a warehouse of this run and return its stored tables."""
+    warehouse = run_dir(spark, "report-warehouse")
+    write_tables(star_tables(spark, data_dir), warehouse)
+    return read_tables(spark, warehouse, STAR_TABLES)
 
 
-def report_star_detail(spark: SparkSession, data_dir: str, n: int = 50) -> DataFrame:
-    """The first ``n`` fact rows (by fact_tk) whose four keys all resolve, with attributes."""
-    t = _report_star(spark, data_dir)
+def star_detail(t: dict[str, DataFrame], n: int = 50) -> DataFrame:
+    """The first ``n`` rows (by fact_tk) of a stored star whose four keys all resolve, with attributes."""
     f = t["fact_user_activity"]
     joined = (
         f.join(t["dim_country"], "country_tk")
@@ -95,6 +96,11 @@ def report_star_detail(spark: SparkSession, data_dir: str, n: int = 50) -> DataF
     )
 
 
+def report_star_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 50 fact rows with their dimension attributes."""
+    return star_detail(stored_star(spark, data_dir))
+
+
 def report_unmapped_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Country members with no known continent (NULL or 'Unknown')."""
     dim = build_dim_country(spark, data_dir)
@@ -161,9 +167,8 @@ def report_rating_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_fact_preview(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    """The ``n`` fact rows with the lowest fact_tk."""
-    fact = build_fact_user_activity(spark, data_dir)
-    return fact.orderBy("fact_tk").limit(n)
+    """The ``n`` rows of the stored fact with the lowest fact_tk."""
+    return stored_star(spark, data_dir)["fact_user_activity"].orderBy("fact_tk").limit(n)
 
 
 def report_facts_per_country(spark: SparkSession, data_dir: str) -> DataFrame:

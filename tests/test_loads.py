@@ -16,7 +16,7 @@ from starmart.operators.history import winning_events
 from starmart.plans import databases as D
 from starmart.plans import erasure as E
 from starmart.plans import segments as G
-from starmart.plans.normalized import RELATIONAL_TABLES
+from starmart.plans.normalized import RELATIONAL_TABLES, split_integrity
 from starmart.schema import CLEAN_SCHEMA, SOURCE_COLUMNS, UPDATES_SCHEMA
 from starmart.session import scratch_path
 from starmart.sources import jdbc
@@ -166,3 +166,11 @@ def test_rules_keep_exact_limits(spark):
         (("p=c",), "q=w"): 1, (("q=w",), "p=c"): 1,
     }
     assert G.association_rules(spark.createDataFrame([], "p string, q string"), ["p", "q"]).count() == 0
+
+
+def test_split_check_finds_a_lost_and_a_doubled_user(spark):
+    ids = lambda *values: spark.createDataFrame([(v,) for v in values], "user_id long")
+    good = split_integrity(ids(*range(10)), ids(*range(2, 10)), ids(0, 1)).first()
+    assert tuple(good) == (10, 8, 2, 0, 0, 2)
+    bad = split_integrity(ids(*range(10)), ids(*range(3, 10)), ids(0, 1, 9)).first()
+    assert (bad.overlap_count, bad.missing_count) == (1, 1)
