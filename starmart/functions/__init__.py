@@ -8,13 +8,11 @@ from starmart.functions.mapping import (
     map_with_default,
 )
 from starmart.functions.text import flag_to_int, fold, strip_ws, title_case
-from starmart.functions.values import cast_columns, coalesce_add, version_columns
+from starmart.functions.values import version_columns
 
 __all__ = [
     "CONTINENT_OF",
     "canonical_country",
-    "cast_columns",
-    "coalesce_add",
     "continent_of",
     "date_names",
     "date_parts",

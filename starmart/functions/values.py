@@ -1,26 +1,13 @@
-"""Typing, arithmetic and versioning expressions."""
+"""Versioning expressions."""
 
 from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def cast_columns(df: DataFrame, types: dict[str, str], lenient: bool = False) -> DataFrame:
-    """Cast several columns in one projection; ``lenient`` turns bad values into NULL."""
-    cast = (lambda c, t: F.try_cast(F.col(c), t)) if lenient else (lambda c, t: F.col(c).cast(t))
-    return df.withColumns({c: cast(c, t) for c, t in types.items()})
-
-
-def coalesce_add(a: Column | str, b: Column | str) -> Column:
-    """Sum of two columns with NULL counted as 0."""
-    return F.coalesce(F.col(a) if isinstance(a, str) else a, F.lit(0)) + F.coalesce(
-        F.col(b) if isinstance(b, str) else b, F.lit(0)
-    )
-
-
 def version_columns(
     as_of: datetime.datetime, open_end: datetime.datetime | None = None
 ) -> dict[str, Column]:

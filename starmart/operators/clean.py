@@ -18,11 +18,6 @@ from starmart.functions.dates import parse_day
 from starmart.schema import HOURS, SOURCE_COLUMNS
 
 
-def project(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
-    """Select, rename and order columns: ``mapping`` is source name -> output name."""
-    return df.select(*[F.col(src).alias(dst) for src, dst in mapping.items()])
-
-
 def normalized_names(headers: Sequence[str]) -> list[str]:
     """Lower-case headers with each space turned into '_' (outer spaces too: no trimming).
 

@@ -2,9 +2,8 @@
 
 Winners per user are mergeable aggregates (``max`` of a struct led by the change time), so the
 feed is combined map-side before the shuffle. History and transitions need each user's events in
-order: small sequences use windows per user; large ones number each user's sequence with a
-range-partitioned numbering and fetch neighbours by joins on (user, position), so a hot user is
-spread over many tasks.
+order: each user's sequence is numbered with a range-partitioned numbering and neighbours are fetched
+by joins on (user, position), so a hot user is spread over many tasks.
 """
 
 from __future__ import annotations

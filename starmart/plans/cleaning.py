@@ -276,14 +276,6 @@ def inactivity_flag_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def quarantine(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split raw rows into (passing rows, failing rows with ``reason``)."""
-    tagged = raw.withColumn("reason", C.quarantine_reason(raw))
-    return tagged.where(F.col("reason").isNull()).drop("reason"), tagged.where(
-        F.col("reason").isNotNull()
-    )
-
-
 def ingest_with_quarantine(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Validate every raw row on arrival.
 

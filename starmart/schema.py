@@ -92,7 +92,3 @@ UPDATES_SCHEMA = T.StructType(
     ]
     + [T.StructField(c, _TYPES[c]) for c in PROFILE_COLUMNS]
 )
-
-COUNTRY_SOURCE_SCHEMA = T.StructType(
-    [T.StructField("id", T.LongType()), T.StructField("name", T.StringType())]
-)
