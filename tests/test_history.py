@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime
 
-
 from starmart.operators import history as H
 from starmart.schema import CLEAN_SCHEMA, PROFILE_COLUMNS, UPDATES_SCHEMA
 
