@@ -21,7 +21,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.spans import overlaps, regex_spans, written
+from starmart.llm.spans import apart, let, regex_spans, running, written
 from starmart.session import materialize
 
 KINDS = ["email", "ip", "card", "phone"]
@@ -51,6 +51,9 @@ VOTES = ["shape", "gazetteer", "context", "border"]
 FEATURES = [*VOTES, *(f"is_{k}" for k in KINDS), "long", "spaced", "marked"]
 ROUNDS = 8
 
+#: Characters of the parts that a text is cut into while spans are replaced.
+PART = 1000
+
 
 def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
@@ -127,7 +130,7 @@ def with_candidates(docs: DataFrame) -> DataFrame:
     base = {k: _checked(k) for k in KINDS}
     docs = docs.withColumns({f"base_{k}": v for k, v in base.items()})
     taken = F.concat(*(F.col(f"base_{k}") for k in KINDS))
-    new = {f"loose_{k}": F.filter(f"loose_{k}", lambda s: ~overlaps(s, taken)) for k in LOOSE_PATTERNS}
+    new = {f"loose_{k}": apart(F.col(f"loose_{k}"), taken) for k in LOOSE_PATTERNS}
     docs = docs.withColumns(new)
     parts = [_described(k, True, F.col(f"base_{k}")) for k in KINDS]
     parts += [_described(k, False, F.col(f"loose_{k}")) for k in LOOSE_PATTERNS]
@@ -218,25 +221,46 @@ def with_spans(candidates: DataFrame, weights: dict[str, float] | None) -> DataF
 
 
 def redact(text: Column, spans: Column) -> Column:
-    """``text`` with every span replaced by its kind in angle brackets."""
+    """``text`` with every span replaced by its kind in angle brackets. Spans that overlap go as one
+    stretch, named by the first of them."""
+
+    def follow(last: Column, span: Column) -> Column:
+        return F.struct(
+            last["end"].alias("after"),
+            span["start"].alias("start"),
+            F.greatest(last["end"], span["end"]).alias("end"),
+            span["kind"].alias("kind"),
+        )
+
+    def replaced(parts: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            # Only the parts of the text that hold the stretch are joined and cut.
+            part = F.floor(start / PART).cast("int")
+            held = F.slice(parts, part + 1, F.floor(end / PART).cast("int") - part + 1)
+            return F.substring(F.array_join(held, ""), (start % PART + 1).cast("int"), (end - start).cast("int"))
 
-    def replace(state: Column, span: Column) -> Column:
-        gap = F.substring(text, (state["at"] + 1).cast("int"), (span["start"] - state["at"]).cast("int"))
-        mark = F.concat(F.lit("<"), F.upper(span["kind"]), F.lit(">"))
-        new = F.struct(span["end"].alias("at"), F.concat(state["done"], F.array(gap, mark)).alias("done"))
-        return F.when(span["start"] >= state["at"], new).otherwise(state)
+        def mark(s: Column) -> Column:
+            new = F.concat(between(s["after"], s["start"]), F.lit("<"), F.upper(s["kind"]), F.lit(">"))
+            return F.when(s["start"] >= s["after"], new).otherwise("")
+
+        rest = lambda stretches: F.concat(
+            F.array_join(F.transform(stretches, mark), ""),
+            between(F.element_at(stretches, -1)["end"], F.length(text).cast("long")),
+        )
+        return let(running(by_start, first, follow), rest)
 
     by_start = F.array_sort(F.transform(spans, lambda s: F.struct(*(s[c].alias(c) for c in ("start", "end", "kind")))))
-    first = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast("array<string>").alias("done"))
-    rest = lambda s: F.concat(F.array_join(s["done"], ""), F.substring(text, (s["at"] + 1).cast("int"), F.length(text)))
-    return F.when(F.size(spans) > 0, F.aggregate(by_start, first, replace, rest)).otherwise(text)
+    zero = F.lit(0).cast("long")
+    first = F.struct(zero.alias("after"), zero.alias("start"), zero.alias("end"), F.lit("").alias("kind"))
+    parts = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PART}}}"), F.lit(0))
+    return F.when(F.size(spans) > 0, let(parts, replaced)).otherwise(text)
 
 
 def redact_documents(docs: DataFrame) -> DataFrame:
     """``docs`` with all personal data in ``text`` replaced; the classifier learns from ``docs``."""
-    weights = train_classifier(with_candidates(docs.select("text")).select("candidates"))
-    spans = with_spans(with_candidates(docs.select(F.struct("*").alias("row"), "text")), weights)
-    return spans.select(F.col("row").withField("text", redact(F.col("text"), F.col("spans"))).alias("row")).select("row.*")
+    candidates = materialize(with_candidates(docs.select(F.struct("*").alias("row"), "text")).drop("text"), "span-candidates")
+    found = with_spans(candidates, train_classifier(candidates))
+    return found.select(F.col("row").withField("text", redact(F.col("row.text"), F.col("spans"))).alias("row")).select("row.*")
 
 
 def document_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmart.llm.spans import overlaps, regex_spans, written
+from starmart.llm.spans import apart, regex_spans, written
 from starmart.session import materialize
 
 KINDS = ["assign", "access", "hex", "random"]
@@ -114,7 +114,7 @@ def with_candidates(docs: DataFrame) -> DataFrame:
     }
     docs = docs.withColumns({f"found_{k}": regex_spans(text, PATTERNS[k], needed[k]) for k in KINDS})
     docs = docs.withColumn("base", F.concat(*(_base(k) for k in KINDS[:-1])))
-    new = F.filter("found_random", lambda s: ~overlaps(s, F.col("base")))
+    new = apart(F.col("found_random"), F.col("base"))
     return docs.withColumn("tested", F.transform(new, _tested)).drop(*(f"found_{k}" for k in KINDS))
 
 
