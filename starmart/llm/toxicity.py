@@ -1,15 +1,23 @@
 """Toxicity scores from two class-conditional Kneser-Ney language models.
 
-The models spell words letter by letter: each letter is predicted from the four before it, once as
-toxic and once as ordinary text would. A spelling that a class has seen too rarely falls back on
-counts shared by both classes and gathered from the whole corpus, so a rare expression counts
-neither way while new forms of a known stem are still recognised. A passage's evidence is the
-difference of both log-likelihoods per word; a document is as toxic as its worst passage, however
-long the rest is. A logistic curve fitted on labelled documents that the models have not seen
-turns the evidence into a probability.
+The models know expressions of one to three words. Each class discounts what its labelled text holds
+and falls back on counts that both classes share and that come from the whole corpus: in how many
+documents an expression occurs. A rare expression therefore counts neither way, while words that are
+harmless by themselves count where they stand together as toxic text puts them. A word's evidence is
+the difference of both log-likelihoods given the words before it.
+
+Words that the labelled text hardly has are spelled letter by letter, the last level of both models:
+each letter is predicted from the four before it, again with backoff counts shared by both classes, so
+that new forms of a known stem are still recognised. (Letters there are told apart by the low 12 bits
+of their code points.)
+
+A passage's evidence is its mean per word; a document is as toxic as its worst passage, however long
+the rest is. A logistic curve fitted on labelled documents that the models have not seen weighs the
+evidence of expressions and of spelling alone, and turns it into a probability.
 
 Only the text decides a score. Labels are joined as a bounded sample of rows (``max_labels``);
-every other count covers the whole corpus.
+every other count covers the whole corpus. What travels to the tasks has a fixed largest size: at most
+``MAX_EXPRESSIONS`` expressions and as many spellings, those that the most labelled text supports.
 
 Edge cases: null and empty texts have no evidence and get the score of neutral text; without any
 toxic or any ordinary label every score is the share of toxic labels (0 without labels); repeated
@@ -29,6 +37,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from starmart.llm.batches import text_slices, word_codes
 from starmart.llm.labels import held_out, sample_labels, training_labels
+from starmart.llm.quality import word_hashes
 from starmart.session import materialize
 
 #: Words of a passage: short ones catch a single clear expression, long ones many doubtful ones.
@@ -37,6 +46,12 @@ PASSAGES = (2, 8, 32, 128)
 #: Labelled documents used at most; they are chosen by a hash of their id.
 MAX_LABELS = 200_000
 
+#: Words of the longest expressions, and how many expressions or spellings the models keep at most.
+WORDS, MAX_EXPRESSIONS = 3, 2_000_000
+
+#: Labelled documents that must hold an expression before the models know it.
+MIN_DOCUMENTS = 3
+
 DISCOUNT = 0.75
 
 #: Bits of a letter in a packed spelling (four letters of context and the letter itself).
@@ -44,6 +59,117 @@ LETTER, CONTEXT = 12, 4
 MARKS = ".,;:!?%$&*#|\"'()[]{}<>=-_~/\\+"
 
 
+def expressions(offsets: np.ndarray, codes: np.ndarray, words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For one word, two and so on: (places, keys) of the expressions that end at those places."""
+    hashes = word_hashes(words).view(np.uint64)[codes]
+    before = np.arange(len(codes)) - np.repeat(offsets[:-1], np.diff(offsets))
+    keys = hashes
+    for n in range(WORDS):
+        if n:
+            keys = np.append(np.uint64(0), keys[:-1]) * np.uint64(0x9E3779B97F4A7C15) + hashes
+        places = np.flatnonzero(before >= n)
+        yield places, keys[places].view(np.int64)
+
+
+def labelled_expressions(docs: DataFrame) -> DataFrame:
+    """(key, words, toxic, ordinary) of every expression in ``docs`` (text, toxic): how many documents
+    labelled 1 and 0 hold it. A document that repeats an expression is no stronger witness for it."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            offsets, codes, words = word_codes(batch.column("text"))
+            text = np.repeat(np.arange(batch.num_rows), np.diff(offsets))
+            toxic = batch.column("toxic").to_numpy(zero_copy_only=False) == 1
+            for n, (places, keys) in enumerate(expressions(offsets, codes, words), 1):
+                keys, kind = np.unique(keys, return_inverse=True)
+                kind, holder = np.divmod(np.unique(kind * batch.num_rows + text[places]), batch.num_rows)
+                sums = [np.bincount(kind[m], minlength=len(keys)) for m in (toxic[holder], ~toxic[holder])]
+                columns = [pa.array(c) for c in (keys, np.full(len(keys), n), *sums)]
+                yield pa.RecordBatch.from_arrays(columns, ["key", "words", "toxic", "ordinary"])
+
+    counted = docs.select("text", "toxic").mapInArrow(count, "key long, words long, toxic long, ordinary long")
+    return counted.groupBy("key", "words").agg(*(F.sum(c).alias(c) for c in ("toxic", "ordinary")))
+
+
+def _least_support(sizes: DataFrame) -> int | None:
+    """The lowest support at which no more than ``MAX_EXPRESSIONS`` are left, from counts per support."""
+    least, total = None, 0
+    for row in sizes.orderBy(F.desc("support")).toLocalIterator():
+        total += row["count"]
+        if total > MAX_EXPRESSIONS:
+            break
+        least = row["support"]
+    return least
+
+
+def common_expressions(counts: DataFrame) -> DataFrame:
+    """The expressions that enough documents hold; were they too many, those that more documents hold."""
+    docs = F.col("toxic") + F.col("ordinary")
+    least = _least_support(counts.where(docs >= MIN_DOCUMENTS).groupBy(docs.alias("support")).count())
+    return counts.where(docs >= least) if least else counts.limit(0)
+
+
+class Known:
+    """Sorted keys of expressions, and where given ones stand among them."""
+
+    BITS = 24
+
+    def __init__(self, keys: np.ndarray):
+        self.keys, self.maybe = keys, np.zeros(1 << self.BITS, bool)
+        self.maybe[keys & (len(self.maybe) - 1)] = True
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(which of ``keys`` are known, their places)."""
+        which = np.flatnonzero(self.maybe[keys & (len(self.maybe) - 1)])
+        if not len(which):
+            return which, which
+        wanted = keys[which]
+        places = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
+        found = self.keys[places] == wanted
+        return which[found], places[found]
+
+
+def shared_counts(docs: DataFrame, keys: np.ndarray) -> DataFrame:
+    """(key, words, shared): how many of all ``docs`` (text) hold each of the sorted ``keys``. A null
+    key counts the occurrences of all other expressions of so many words."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = Known(keys)
+        sums, size, others = np.zeros(len(keys), np.int64), np.zeros(len(keys), np.int64), np.zeros(WORDS, np.int64)
+        for batch in text_slices(batches):
+            offsets, codes, words = word_codes(batch.column("text"))
+            text = np.repeat(np.arange(batch.num_rows), np.diff(offsets))
+            for n, (places, found) in enumerate(expressions(offsets, codes, words)):
+                which, at = known.find(found)
+                others[n] += len(found) - len(which)
+                pairs = np.unique(at * batch.num_rows + text[places[which]]) // batch.num_rows
+                np.add.at(sums, pairs, 1)
+                size[pairs] = n + 1
+        seen = np.flatnonzero(sums)
+        columns = [np.append(size[seen], np.arange(WORDS) + 1), np.append(sums[seen], others)]
+        key = pa.array(np.append(keys[seen], np.zeros(WORDS, np.int64)), mask=np.arange(len(seen) + WORDS) >= len(seen))
+        yield pa.RecordBatch.from_arrays([key, *map(pa.array, columns)], ["key", "words", "shared"])
+
+    counted = docs.select("text").mapInArrow(count, "key long, words long, shared long")
+    return counted.groupBy("key", "words").agg(F.sum("shared").alias("shared"))
+
+
+def expression_weights(counts: DataFrame, common: DataFrame, shared: DataFrame) -> DataFrame:
+    """(key, weight): the log-likelihood ratio of every common expression."""
+    classes = ("toxic", "ordinary")
+    totals = counts.groupBy("words").agg(
+        *(F.sum(c).alias(f"{c}_all") for c in classes), *(F.count_if(F.col(c) > 0).alias(f"{c}_kinds") for c in classes)
+    )
+    totals = totals.join(shared.groupBy("words").agg(F.sum("shared").alias("shared_all")), "words")
+    likely = {
+        c: (F.greatest(F.col(c) - DISCOUNT, F.lit(0.0)) + DISCOUNT * F.col(f"{c}_kinds") * F.col("shared") / F.col("shared_all"))
+        / F.col(f"{c}_all")
+        for c in classes
+    }
+    table = common.join(shared.where("key IS NOT NULL").drop("words"), "key").join(F.broadcast(totals), "words")
+    return table.where("toxic_all > 0 AND ordinary_all > 0").select("key", F.ln(likely["toxic"] / likely["ordinary"]).alias("weight"))
+
+
 def spellings(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """(word number, packed spelling) of every letter of the given words, lower-cased and without
     outer punctuation. Letters before a word's first are zero."""
@@ -111,10 +237,21 @@ def evidence_table(counts: DataFrame) -> DataFrame:
     )
 
 
+def common_spellings(counts: DataFrame) -> DataFrame:
+    """``counts`` in which labelled text counts only for its most frequent spellings if it has more
+    than the models keep."""
+    uses = F.col("toxic") + F.col("ordinary")
+    least = _least_support(counts.where(uses > 0).groupBy(F.floor(F.log2(uses) * 8).alias("support")).count())
+    kept = F.coalesce(F.floor(F.log2(uses) * 8) >= least, F.lit(False))
+    return counts.withColumns({c: F.when(kept, F.col(c)).otherwise(0) for c in ("toxic", "ordinary")})
+
+
 class Evidence:
-    """Looks up what spellings are worth; sorted arrays that travel to the tasks."""
+    """Looks up what expressions and spellings are worth; sorted arrays that travel to the tasks."""
 
-    def __init__(self, table: pa.Table):
+    def __init__(self, table: pa.Table, weights: pa.Table):
+        keys, self.of_keys = self._sorted(weights.combine_chunks(), "key")
+        self.known = Known(keys)
         table = table.combine_chunks()
         other = pc.is_null(table["spelling"])
         self.spellings, self.weights = self._sorted(table.filter(pc.invert(other)), "spelling")
@@ -140,14 +277,30 @@ class Evidence:
         weight[~found] = self._find(self.contexts, self.defaults, packed[~found] >> LETTER)[1]
         return np.bincount(word, weight[place], len(words))
 
+    def of_places(self, offsets: np.ndarray, codes: np.ndarray, words: pa.Array, spelled: np.ndarray) -> np.ndarray:
+        """What every word is worth given the words before it: by the longest known expression that
+        ends there, less what that expression is worth without its last word; by its spelling if the
+        models know none."""
+        worth, shorter = spelled.copy(), np.zeros(len(codes) + 1)
+        for places, keys in expressions(offsets, codes, words):
+            which, at = self.known.find(keys)
+            found, weight = places[which], np.zeros(len(codes) + 1)
+            weight[found] = self.of_keys[at]
+            worth[found] = weight[found] - shorter[found - 1]
+            shorter = weight
+        return worth
+
     def of_texts(self, texts: pa.Array) -> np.ndarray:
-        """For each text and length of passage, the largest mean evidence per word of a passage;
-        last, the mean over the whole text."""
+        """For each text and length of passage, the largest mean evidence per word of a passage, then
+        the mean over the whole text; once by expressions and once by spelling alone."""
         offsets, codes, words = word_codes(texts)
-        sums = np.concatenate([[0.0], np.cumsum(self.of_words(words)[codes])])
-        begin, end = offsets[:-1], offsets[1:]
-        whole = (sums[end] - sums[begin]) / np.maximum(end - begin, 1)
-        return np.stack([*(_worst(sums, begin, end, whole, p) for p in PASSAGES), whole], axis=1)
+        begin, end, columns = offsets[:-1], offsets[1:], []
+        spelled = self.of_words(words)[codes]
+        for worth in (self.of_places(offsets, codes, words, spelled), spelled):
+            sums = np.concatenate([[0.0], np.cumsum(worth)])
+            whole = (sums[end] - sums[begin]) / np.maximum(end - begin, 1)
+            columns += [*(_worst(sums, begin, end, whole, p) for p in PASSAGES), whole]
+        return np.stack(columns, axis=1)
 
 
 def _worst(sums: np.ndarray, begin: np.ndarray, end: np.ndarray, whole: np.ndarray, passage: int) -> np.ndarray:
@@ -184,6 +337,20 @@ class Curve:
         return self._probability(self._design(x))
 
 
+def learn_expressions(texts: DataFrame, labels: DataFrame) -> DataFrame:
+    """(key, weight) of the expressions that ``texts`` (doc_id, text) with ``labels`` (doc_id, toxic)
+    teach. Both classes learn from about equally many documents, so that both know equally much."""
+    sizes = {r["toxic"]: r["count"] for r in labels.groupBy("toxic").count().collect()}
+    fewer = min(sizes.get(0, 0), sizes.get(1, 0))
+    draw = F.pmod(F.xxhash64("doc_id", F.lit("class")), F.lit(1_000_000)) / 1e6
+    share = F.when(F.col("toxic") == 1, fewer / max(sizes.get(1, 0), 1)).otherwise(fewer / max(sizes.get(0, 0), 1))
+    taught = texts.join(F.broadcast(labels.where(draw < share).select("doc_id", "toxic")), "doc_id")
+    counts = materialize(labelled_expressions(taught), "expressions")
+    common = common_expressions(counts)
+    keys = np.sort(common.select("key").toArrow()["key"].to_numpy())
+    return expression_weights(counts, common, materialize(shared_counts(texts, keys), "shared-expressions"))
+
+
 def score_toxicity(docs: DataFrame, labels: DataFrame, max_labels: int = MAX_LABELS) -> DataFrame:
     """Add ``score`` (0 to 1) to every row of ``docs``.
 
@@ -193,8 +360,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, max_labels: int = MAX_LAB
     total, toxic = labels.agg(F.count("*"), F.sum("toxic")).first()
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text"))
     counted = texts.join(F.broadcast(labels.where("NOT fit").select("doc_id", "toxic")), "doc_id", "left")
-    counts = materialize(spelling_counts(counted), "spellings")
-    evidence = Evidence(evidence_table(counts).toArrow())
+    spelled = evidence_table(common_spellings(materialize(spelling_counts(counted), "spellings")))
+    evidence = Evidence(spelled.toArrow(), learn_expressions(texts, labels.where("NOT fit")).toArrow())
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):

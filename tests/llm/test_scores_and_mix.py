@@ -44,6 +44,55 @@ def test_held_out_accuracy_and_odd_rows(labelled, docs, empty, score, label):
     assert score(empty, learned).count() == 0
 
 
+def test_toxicity_knows_expressions_of_ordinary_words(spark):
+    """Made-up texts that are toxic where two ordinary words stand side by side."""
+    rng, rows = random.Random(21), []
+    for i in range(1500):
+        words = [rng.choice("river stone letter garden window silver market winter music paper".split()) for _ in range(rng.randrange(20, 60))]
+        pair = ["paper", "river"] if i % 2 else ["river", "paper"]
+        clean = " ".join(words).replace("paper river", "paper stone").split()
+        at = rng.randrange(1, len(clean) - 1)
+        clean[at:at] = ["music", *pair, "music"]
+        rows.append((i, " ".join(clean), i % 2))
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    scored = toxicity.score_toxicity(table.select("doc_id", "text"), table.where("doc_id % 5 != 0"))
+    held = [r for r in scored.collect() if r.doc_id % 5 == 0]
+    assert sum((r.score >= 0.5) == (r.doc_id % 2 == 1) for r in held) >= 0.95 * len(held)
+
+
+def test_expression_weights_equal_plain_counts(spark):
+    rng = random.Random(2)
+    texts = [" ".join(rng.choice("abcdefg") for _ in range(rng.randrange(12))) for _ in range(80)] + ["", None]
+    rows = [(i, t, i % 2) for i, t in enumerate(texts)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int").repartition(3)
+    counts = toxicity.labelled_expressions(table)
+    common = toxicity.common_expressions(counts)
+    keys = np.sort(common.select("key").toArrow()["key"].to_numpy())
+    found = {r.key: r.weight for r in toxicity.expression_weights(counts, common, toxicity.shared_counts(table, keys)).collect()}
+
+    def grams(text, n):
+        words = (text or "").split()
+        return [" ".join(words[i : i + n]) for i in range(len(words) - n + 1)]
+
+    want = {}
+    for n in (1, 2, 3):
+        holders = [{g: sum(g in grams(t, n) for _, t, y in rows if y == label) for _, t, _ in rows for g in grams(t, n)} for label in (1, 0)]
+        known = {g for g in holders[0] if holders[0][g] + holders[1][g] >= toxicity.MIN_DOCUMENTS}
+        others = sum(g not in known for t in texts for g in grams(t, n))
+        everywhere = sum(holders[0][g] + holders[1][g] for g in known) + others
+        for g in known:
+            share = (holders[0][g] + holders[1][g]) / everywhere
+            p = [
+                (max(h[g] - toxicity.DISCOUNT, 0) + toxicity.DISCOUNT * sum(v > 0 for v in h.values()) * share) / sum(h.values())
+                for h in holders
+            ]
+            words = pa.array(g.split())
+            *_, (_, key) = list(toxicity.expressions(np.array([0, n]), np.arange(n), words))[:n]
+            want[int(key[0])] = np.log(p[0] / p[1])
+    assert found.keys() == want.keys() and len(want) > 50
+    assert all(found[k] == pytest.approx(want[k]) for k in want)
+
+
 def test_quality_knows_words_of_the_same_shape(spark, monkeypatch):
     """Made-up texts that differ only in which long words they use, in several blocks."""
     monkeypatch.setattr(quality, "BLOCK", 20_000)
