@@ -80,10 +80,14 @@ def _variants(distinct: DataFrame) -> DataFrame:
 
 def fingerprint_links(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """(a, b): the ids of every two rows of ``distinct`` (fp, id) whose fingerprints differ in at
-    most ``max_bits`` bits; a pair may appear more than once."""
+    most ``max_bits`` bits; a pair may appear more than once.
+
+    Both sides are shuffled. Spark expects the variants to take no more space than the fingerprints
+    they come from, and would otherwise send all of them to every executor by way of the driver.
+    """
     left, right = (_variants(distinct).toDF(f"fp_{s}", s, "variant") for s in "ab")
     near = F.expr(f"fp_a < fp_b AND bit_count(fp_a ^ fp_b) <= {max_bits}")
-    return left.join(right, "variant").where(near).select("a", "b")
+    return left.join(right.hint("merge"), "variant").where(near).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:

@@ -43,6 +43,14 @@ def test_every_pair_within_three_bits_is_found(spark):
     assert got == want and len(want) >= 60
 
 
+def test_links_are_searched_without_a_broadcast(spark, tmp_path):
+    path = str(tmp_path / "distinct")
+    spark.range(1000).selectExpr("xxhash64(id) AS fp", "id").write.parquet(path)
+    links = simhash.fingerprint_links(spark.read.parquet(path))
+    plan = links._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_groups_of_documents(docs, empty):
     rows = {r.doc_id: r for r in simhash.near_duplicates(docs).collect()}
     assert {rows[i].component_id for i in (0, 1, 2)} == {0} and rows[1].fp == 0
