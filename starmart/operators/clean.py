@@ -108,19 +108,29 @@ def parse_signup(df: DataFrame, column: str = "signup_date") -> DataFrame:
     return df.withColumn(column, parse_day(column))
 
 
+def row_digest(cols: Sequence[str]) -> Column:
+    """A 128-bit digest of a row, equal for rows whose ``cols`` are equal (NULL equals NULL, NaN
+    equals NaN). Stands for the row where rows are only compared, so that they are not shuffled
+    whole. A NULL does not change a hash, so the digest covers which columns are NULL too."""
+    holes = F.concat(*[F.when(F.col(c).isNull(), F.lit("1")).otherwise(F.lit("0")) for c in cols])
+    return F.struct(F.xxhash64(holes, *cols).alias("a"), F.xxhash64(F.lit("b"), holes, *cols).alias("b"))
+
+
 def reduce_users(complete_rows: DataFrame) -> DataFrame:
-    """Per user, the latest export's rows reduced to (time, least row, greatest row).
+    """Per user, the latest export's rows reduced to the greatest row and whether it is the only one.
 
-    Input: complete, date-parsed rows with ``exported_at``. A user is clean when the least and
-    greatest row at the latest time are equal, i.e. the latest export holds one distinct row.
+    Input: complete, date-parsed rows with ``exported_at``. ``_same`` is true when the least and
+    greatest digest at the latest time are equal, i.e. the latest export holds one distinct row. Only
+    rows of one user are compared, for which half a digest (64 bits) is enough.
     """
     values = [c for c in SOURCE_COLUMNS if c != "user_id"]
-    row = [F.col(c) for c in values]
     t = event_micros("exported_at")
-    return complete_rows.groupBy("user_id").agg(
-        F.max(F.struct(t.alias("_t"), *row, F.col("exported_at").alias("_time"))).alias("_hi"),
-        F.min(F.struct((-t).alias("_t"), *row)).alias("_lo"),
+    reduced = complete_rows.withColumn("_digest", row_digest(values)["a"]).groupBy("user_id").agg(
+        F.max(F.struct(t.alias("_t"), *values, F.col("exported_at").alias("_time"))).alias("_hi"),
+        F.max(F.struct(t.alias("_t"), "_digest")).alias("_most"),
+        F.min(F.struct((-t).alias("_t"), "_digest")).alias("_least"),
     )
+    return reduced.select("user_id", "_hi", (F.col("_most._digest") == F.col("_least._digest")).alias("_same"))
 
 
 def clean_users(raw: DataFrame, *, with_conflicts: bool = False):
@@ -140,15 +150,12 @@ def clean_users(raw: DataFrame, *, with_conflicts: bool = False):
     rows = drop_incomplete(parsed, SOURCE_COLUMNS)
     reduced = reduce_users(rows)
     values = [c for c in SOURCE_COLUMNS if c != "user_id"]
-    same = F.lit(True)
-    for c in values:
-        same = same & (F.col(f"_hi.{c}") == F.col(f"_lo.{c}"))
-    clean = reduced.where(same).select(
+    clean = reduced.where("_same").select(
         "user_id", *[F.col(f"_hi.{c}").alias(c) for c in values]
     )
     if not with_conflicts:
         return clean
-    conflicts = reduced.where(~same).select(
+    conflicts = reduced.where("NOT _same").select(
         "user_id", F.col("_hi._time").alias("exported_at")
     )
     return clean, conflicts
@@ -163,14 +170,11 @@ def clean_and_conflicts(raw: DataFrame) -> DataFrame:
     parsed = parse_signup(raw.select(*SOURCE_COLUMNS, "exported_at"))
     reduced = reduce_users(drop_incomplete(parsed, SOURCE_COLUMNS))
     values = [c for c in SOURCE_COLUMNS if c != "user_id"]
-    same = F.lit(True)
-    for c in values:
-        same = same & (F.col(f"_hi.{c}") == F.col(f"_lo.{c}"))
     return reduced.select(
         "user_id",
         *[F.col(f"_hi.{c}").alias(c) for c in values],
         F.col("_hi._time").alias("exported_at"),
-        F.when(same, F.lit("clean")).otherwise(F.lit("conflict")).alias("outcome"),
+        F.when(F.col("_same"), F.lit("clean")).otherwise(F.lit("conflict")).alias("outcome"),
     )
 
 

@@ -44,11 +44,7 @@ def clean_with_export_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean users with their latest export time (the start of their first history version)."""
     parsed = parse_signup(raw_export(spark, data_dir))
     reduced = reduce_users(drop_incomplete(parsed, SOURCE_COLUMNS))
-    values = [c for c in SOURCE_COLUMNS if c != "user_id"]
-    same = F.lit(True)
-    for c in values:
-        same = same & (F.col(f"_hi.{c}") == F.col(f"_lo.{c}"))
-    return reduced.where(same).select(
+    return reduced.where("_same").select(
         "user_id",
         *[F.col(f"_hi.{c}").alias(c) for c in TRACKED_COLUMNS],
         F.col("_hi._time").alias("exported_at"),
