@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starmart.operators.clean import missing
+from starmart.operators.clean import missing, row_digest
 
 
 def shape(df: DataFrame) -> DataFrame:
@@ -84,7 +84,8 @@ def value_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 def duplicate_count(df: DataFrame) -> DataFrame:
     """Rows minus distinct rows over all columns (NULL equals NULL, NaN equals NaN)."""
-    grouped = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    digest = row_digest(df.columns)
+    grouped = df.select(digest["a"].alias("_a"), digest["b"].alias("_b")).groupBy("_a", "_b").agg(F.count(F.lit(1)).alias("_n"))
     return grouped.agg(
         F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("long").alias("duplicate_count")
     )
