@@ -159,6 +159,18 @@ def clean_and_split_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_and_split(spark, data_dir, run_dir(spark, "split"))
 
 
+def _rows_per_time(raw: DataFrame) -> DataFrame:
+    """(user_id, exported_at, _rows, _copies): distinct rows and all rows of each user and export.
+    Rows are told apart by their digests, so a user's many rows are counted before they are shuffled
+    and none is shuffled whole."""
+    digest = C.row_digest(RAW_COLUMNS)
+    rows = raw.select("user_id", "exported_at", digest["a"].alias("_a"), digest["b"].alias("_b"))
+    per_row = rows.groupBy("user_id", "exported_at", "_a", "_b").agg(F.count(F.lit(1)).alias("_copies"))
+    return per_row.groupBy("user_id", "exported_at").agg(
+        F.count(F.lit(1)).alias("_rows"), F.sum("_copies").alias("_copies")
+    )
+
+
 def export_step_counts(raw: DataFrame, labelled: DataFrame) -> DataFrame:
     """Row counts of a raw export after each cleaning and split step.
 
@@ -169,10 +181,7 @@ def export_step_counts(raw: DataFrame, labelled: DataFrame) -> DataFrame:
     """
     parsed = C.parse_signup(raw)
     complete = C.drop_incomplete(parsed, SOURCE_COLUMNS)
-    per_row = complete.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
-    per_time = per_row.groupBy("user_id", "exported_at").agg(
-        F.count(F.lit(1)).alias("_rows"), F.sum("_copies").alias("_copies")
-    )
+    per_time = _rows_per_time(complete)
     per_user = per_time.groupBy("user_id").agg(
         F.max(F.struct("exported_at", "_rows")).alias("_latest"),
         F.sum("_rows").alias("_rows"),
@@ -188,15 +197,9 @@ def export_step_counts(raw: DataFrame, labelled: DataFrame) -> DataFrame:
         F.count_if(F.col("split") == "main").alias("main"),
         F.count_if(F.col("split") == "holdout").alias("holdout"),
     )
-    names = ["raw", "complete", "distinct", "latest", "clean", "main", "holdout"]
-    parts = [raw.agg(F.count(F.lit(1)).alias("v")).select(F.lit(1).alias("step_no"), F.lit("raw").alias("step"), "v")]
-    for i, n in enumerate(names[1:5], start=2):
-        parts.append(funnel.select(F.lit(i).alias("step_no"), F.lit(n).alias("step"), F.col(n).alias("v")))
-    for i, n in enumerate(names[5:], start=6):
-        parts.append(split.select(F.lit(i).alias("step_no"), F.lit(n).alias("step"), F.col(n).alias("v")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    counts = raw.agg(F.count(F.lit(1)).alias("raw")).crossJoin(funnel).crossJoin(split)
+    steps = ["raw", "complete", "distinct", "latest", "clean", "main", "holdout"]
+    out = counts.unpivot([], steps, "step", "v").withColumn("step_no", F.array_position(F.array(*map(F.lit, steps)), F.col("step")))
     return out.select(
         F.col("step_no").cast("int"), "step", F.coalesce(F.col("v"), F.lit(0)).cast("long").alias("row_count")
     )
@@ -240,10 +243,7 @@ def duplicate_user_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users with two or more distinct raw rows: their rows, distinct rows, and whether two
     distinct rows share the user's latest export time."""
     raw = raw_export(spark, data_dir)
-    per_row = raw.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
-    per_time = per_row.groupBy("user_id", "exported_at").agg(
-        F.count(F.lit(1)).alias("_rows"), F.sum("_copies").alias("_copies")
-    )
+    per_time = _rows_per_time(raw)
     per_user = per_time.groupBy("user_id").agg(
         F.sum("_copies").alias("row_count"),
         F.sum("_rows").alias("distinct_rows"),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from starmart.functions import canonical_country, continent_of, flag_to_int, parse_day, title_case
 from starmart.operators import clean as C
 from starmart.operators import profile as P
+from starmart.plans import cleaning
 from starmart.schema import CLEAN_SCHEMA, RAW_SCHEMA
 from starmart.session import run_dir
 from starmart.sources.files import read_csv, write_csv
@@ -156,3 +157,20 @@ def test_nan_is_missing_not_value(spark):
     df = spark.createDataFrame([(1.0,), (float("nan"),), (None,)], "x double")
     assert C.drop_incomplete(df).count() == 1
     assert math.isnan(df.where(F.isnan("x")).first().x)
+
+
+def test_rows_are_counted_by_digests(spark, tmp_path):
+    odd = [(None, "a", 0.0), ("a", None, 0.0), ("a", None, -0.0), ("a", "", math.nan), ("a", "", math.nan), ("", "a", 0.0)]
+    copies = P.duplicate_count(spark.createDataFrame(odd, "x string, y string, z double"))
+    assert copies.first().duplicate_count == 2
+    assert "hashpartitioning(x" not in copies._jdf.queryExecution().executedPlan().toString()
+    day = [datetime.datetime(2024, 1, d) for d in (1, 2)]
+    rows = [_raw_row(1, day[0]), _raw_row(1, day[1]), _raw_row(1, day[1]), _raw_row(2, day[0]), _raw_row(2, day[0], age=31)]
+    spark.createDataFrame([*rows, _raw_row(3, day[0], age=None)], RAW_SCHEMA).write.parquet(f"{tmp_path}/user_behaviour_raw.parquet")
+    conflicts = cleaning.duplicate_user_conflicts(spark, str(tmp_path))
+    assert {tuple(r) for r in conflicts.collect()} == {(1, 3, 2, False), (2, 2, 2, True)}
+    steps = cleaning.cleaning_step_counts(spark, str(tmp_path))
+    assert [r.row_count for r in steps.orderBy("step_no").collect()] == [6, 5, 4, 3, 1, 1, 0]
+    for df in (conflicts, steps):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert not [x for x in plan.splitlines() if "hashpartitioning" in x and "primary_device" in x]
