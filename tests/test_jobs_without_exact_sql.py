@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starmart.operators.models import fit_churn, score_churn
 from starmart.plans import analytics, cleaning, models, star
 from starmart.plans.cleaning import CLEAN_USER_ROWS_SQL
 from starmart.plans.sql_parts import canon_ctes, CLEAN_CTES
@@ -107,6 +108,17 @@ def test_churn_model_quality_and_repeatability(spark, data_root):
     assert all(abs(again[r.user_id] - r.churn_probability) < 1e-9 for r in rows)
 
 
+def test_churn_model_keeps_its_size_with_many_different_texts(spark):
+    rows = spark.range(600).selectExpr(
+        "concat('feature ', id) AS feature", "IF(id % 3 = 0, 'Paused', ' active') AS status", "id % 7 AS age", "CAST(id % 3 = 0 AS int) AS flag"
+    )
+    model = fit_churn(rows, ["feature", "status"], ["age"], None, "flag")
+    assert model.stages[-1].numFeatures == 3
+    new = spark.createDataFrame([("never seen", "PAUSED ", 1), ("feature 4", "Active", 1)], "feature string, status string, age long")
+    paused, active = [r.churn_probability for r in score_churn(model, new, ["feature", "status"], ["age"], None).collect()]
+    assert paused > 0.8 and active < 0.2
+
+
 def test_listener_segments(spark, small):
     seg = models.listener_segments(spark, small)
     rows = seg.collect()
