@@ -2,8 +2,8 @@
 
 Winners per user are mergeable aggregates (``max`` of a struct led by the change time), so the
 feed is combined map-side before the shuffle. History and transitions need each user's events in
-order: each user's sequence is numbered with a range-partitioned numbering and neighbours are fetched
-by joins on (user, position), so a hot user is spread over many tasks.
+order: all sequences are sorted once over range partitions and neighbours are compared within those, so
+a hot user is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -11,12 +11,11 @@ from __future__ import annotations
 import datetime
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import parse_day
-from starmart.operators.keys import number_within, with_previous
-from starmart.session import materialize
+from starmart.operators.keys import spanning_keys, store_in_order, with_row_before, within_partition
 from starmart.schema import PROFILE_COLUMNS, SOURCE_COLUMNS, TRACKED_COLUMNS
 
 
@@ -106,51 +105,55 @@ def profile_history(
     from the previous element's, which always equal the open version's. A delete closes the open
     version. A version ends at the next opening or closing element.
 
-    Sequences are numbered per user with ``number_within`` and neighbours are fetched by joins on
-    (user, position), so a user with a huge share of the events is never one task's sort.
+    Sequences are sorted once, over range partitions, so a user with a huge share of the events is never
+    one task's sort. Versions are then counted and ended within partitions; users whose events lie in
+    several get what the other partitions add from a small table.
     """
     order = ["_src", "_ts", "_uid"]
-    seq = _ordered_sequence(base, events, tracked, "exported_at")
-    numbered = materialize(number_within(seq, "user_id", order, "_rn"), "history-sequence")
-    numbered = with_previous(numbered, "user_id", "_rn", ["op", *tracked])
-    same = F.lit(True)
-    for c in tracked:
-        same = same & F.col(f"_prev_{c}").eqNullSafe(F.col(c))
-    opens, closes = _opens_and_closes(F.col("_prev_op"), same)
-    bounds = numbered.withColumns({"_open": opens, "_close": closes}).where(
-        F.col("_open") | F.col("_close")
-    ).select("user_id", *order, "_open", *tracked)
-    bounds = materialize(number_within(bounds, "user_id", order, "_bn"), "history-bounds")
-    nxt = bounds.select(
-        F.col("user_id").alias("_n_user"),
-        (F.col("_bn") - F.lit(1)).alias("_n_bn"),
-        F.col("_ts").alias("valid_to"),
+    seq = store_in_order(_ordered_sequence(base, events, tracked, "exported_at"), "user_id", order, "history-sequence")
+
+    def bounds(rows: DataFrame) -> DataFrame:
+        rows = with_row_before(rows, seq, "user_id", ["op", *tracked], "_prev")
+        same = F.lit(True)
+        for c in tracked:
+            same = same & F.col(f"_prev.{c}").eqNullSafe(F.col(c))
+        opens, closes = _opens_and_closes(F.col("_prev.op"), same)
+        return rows.withColumns({"_open": opens, "_close": closes}).where(F.col("_open") | F.col("_close"))
+
+    spread = bounds(seq.join(F.broadcast(spanning_keys(seq, "user_id")), "user_id", "left_semi"))
+    parts = spread.groupBy("_pid", "user_id").agg(
+        F.count_if("_open").alias("_opened"), F.min(F.struct("_mid", "_ts")).alias("_first")
     )
-    ended = bounds.join(
-        nxt, (bounds["user_id"] == nxt["_n_user"]) & (bounds["_bn"] == nxt["_n_bn"]), "left"
+    by_part = Window.partitionBy("user_id").orderBy("_pid")
+    others = parts.select(
+        "_pid",
+        "user_id",
+        F.sum("_opened").over(by_part.rowsBetween(Window.unboundedPreceding, -1)).alias("_earlier"),
+        F.lead("_first").over(by_part).alias("_later"),
     )
-    versions = ended.where(F.col("_open")).select("user_id", *order, "valid_to", *tracked)
-    versions = number_within(versions, "user_id", order, "version")
+    here = within_partition("user_id")
+    version = F.count_if("_open").over(here.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ended = bounds(seq).withColumns({"_version": version, "_next": F.lead(F.struct("_mid", "_ts")).over(here)})
+    versions = ended.where(F.col("_open")).join(F.broadcast(others), ["_pid", "user_id"], "left")
     return versions.select(
         "user_id",
-        F.col("version").cast("int"),
+        (F.col("_version") + F.coalesce("_earlier", F.lit(0))).cast("int").alias("version"),
         F.col("_ts").alias("valid_from"),
-        "valid_to",
-        F.col("valid_to").isNull().alias("is_current"),
+        F.coalesce("_next", "_later")["_ts"].alias("valid_to"),
         *tracked,
-    )
+    ).select("user_id", "version", "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current"), *tracked)
 
 
 def status_transitions(base: DataFrame, events: DataFrame, column: str) -> DataFrame:
     """Counts of consecutive (from, to) values of ``column`` per user: the base value first,
-    then each upsert's value in order. Pairs with a NULL side are skipped. Consecutive pairs
-    come from a join on (user, position), so no task sorts one user's whole sequence."""
+    then each upsert's value in order. Pairs with a NULL side are skipped. Sequences are
+    sorted over range partitions, so no task sorts one user's whole sequence."""
     upserts = events.where(F.col("op") == "upsert")
     order = ["_src", "_ts", "_uid"]
     seq = _ordered_sequence(base, upserts, [column], None)
-    numbered = materialize(number_within(seq, "user_id", order, "_rn"), "status-sequence")
-    pairs = with_previous(numbered, "user_id", "_rn", [column]).select(
-        F.col(f"_prev_{column}").alias("from_status"), F.col(column).alias("to_status")
+    seq = store_in_order(seq.select("user_id", *order, column), "user_id", order, "status-sequence")
+    pairs = with_row_before(seq, seq, "user_id", [column], "_prev").select(
+        F.col(f"_prev.{column}").alias("from_status"), F.col(column).alias("to_status")
     )
     return (
         pairs.where(F.col("from_status").isNotNull() & F.col("to_status").isNotNull())

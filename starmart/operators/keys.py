@@ -11,10 +11,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from starmart.session import scratch_path
+from starmart.session import materialize, scratch_path
 
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
 
@@ -213,3 +213,48 @@ def with_previous(df: DataFrame, key: str, position: str, cols: Sequence[str], p
     )
     cond = (df[key] == prev["_p_key"]) & (df[position] == prev["_p_pos"])
     return df.join(prev, cond, "left").drop("_p_key", "_p_pos")
+
+
+def store_in_order(df: DataFrame, key: str, order_by: Sequence[Column | str], label: str) -> DataFrame:
+    """Write the rows with a non-NULL ``key``, sorted by key and order over range partitions, and read
+    them back with their partition ``_pid`` and their place ``_mid``, which rises over the whole table.
+
+    A key with very many rows spans several partitions, so no task sorts all of them.
+    """
+    spark = df.sparkSession
+    keys = [F.col(key), *map(_as_col, order_by)]
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.where(F.col(key).isNotNull()).repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
+    stored = materialize(ranged.withColumn("_mid", F.monotonically_increasing_id()), label)
+    return stored.withColumn("_pid", F.shiftrightunsigned("_mid", _POSITION_BITS))
+
+
+def within_partition(key: str) -> WindowSpec:
+    """The rows of one key in one partition of a table from ``store_in_order``, in order."""
+    return Window.partitionBy("_pid", key).orderBy("_mid")
+
+
+def with_row_before(rows: DataFrame, stored: DataFrame, key: str, cols: Sequence[str], name: str) -> DataFrame:
+    """Add the struct ``name`` of ``cols`` from the row before of the same key (NULL for the first).
+
+    ``rows`` are all rows of some keys of ``stored``, a table from ``store_in_order``. Rows are compared
+    within their partition; what precedes a partition is the last row of the one before, and there are
+    no more of those than partitions.
+    """
+    last = stored.groupBy("_pid").agg(F.max("_mid").alias("_mid")).select("_mid")
+    last = stored.join(F.broadcast(last), "_mid").select(
+        F.lead("_pid").over(Window.orderBy("_pid")).alias("_pid"),
+        F.col(key).alias("_last_key"),
+        F.struct(*cols).alias("_last"),
+    )
+    before = F.lag(F.struct(*cols)).over(within_partition(key))
+    joined = rows.withColumn(name, before).join(F.broadcast(last), "_pid", "left")
+    carried = F.when(F.col("_last_key") == F.col(key), F.col("_last"))
+    return joined.withColumn(name, F.coalesce(name, carried)).drop("_last_key", "_last")
+
+
+def spanning_keys(stored: DataFrame, key: str) -> DataFrame:
+    """Keys of a table from ``store_in_order`` whose rows lie in more than one partition."""
+    ends = stored.groupBy("_pid").agg(F.min(key).alias("_first"), F.max(key).alias(key))
+    following = F.lead("_first").over(Window.orderBy("_pid"))
+    return ends.withColumn("_next", following).where(F.col(key) == F.col("_next")).select(key).distinct()

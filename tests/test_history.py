@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime
+import random
 
 from starmart.operators import history as H
+from starmart.operators import keys as K
 from starmart.schema import CLEAN_SCHEMA, PROFILE_COLUMNS, UPDATES_SCHEMA
 
 
@@ -73,6 +75,33 @@ def test_history_versions(spark):
     ]
 
 
+def test_history_of_users_in_several_partitions(spark):
+    """Made-up users, two of them with so many events that these lie in several partitions."""
+    rng = random.Random(4)
+    devices, rows, want = ["Mobile", "Car", "TV"], [], []
+    for user, events in ((1, 3), (2, 900), (3, 5), (4, 700), (5, 2)):
+        current, number = None, 0
+        for i in range(events):
+            at, quiet = _ts(1) + datetime.timedelta(minutes=i), user == 4 and 100 < i < 600
+            op = "upsert" if quiet or rng.random() < 0.8 else "delete"
+            device = (current or "Mobile") if quiet else rng.choice(devices)
+            rows.append(_event(len(rows), user, op, at, device=device))
+            if current and (op == "delete" or device != current):
+                want[-1] = (*want[-1][:3], at, want[-1][4])
+            if op == "upsert" and device != current:
+                number += 1
+                want.append((user, number, at, None, device))
+            current = device if op == "upsert" else None
+    feed = spark.createDataFrame(rng.sample(rows, len(rows)), UPDATES_SCHEMA)
+    base = _base(spark).where("false").selectExpr(
+        "user_id", "subscription_type", "subscription_status", "primary_device", "country", "TIMESTAMP_NTZ '2026-07-01 00:00:00' AS exported_at"
+    )
+    hist = H.profile_history(base, H.distinct_events(feed)).orderBy("user_id", "version").collect()
+    assert [(r.user_id, r.version, r.valid_from, r.valid_to, r.primary_device) for r in hist] == want
+    stored = K.store_in_order(feed, "user_id", ["changed_at"], "test-order")
+    assert {r.user_id for r in K.spanning_keys(stored, "user_id").collect()} >= {2, 4}
+
+
 def test_status_transitions(spark):
     feed = spark.createDataFrame(
         [
