@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from starmart.operators import normalize as N
 from starmart.operators import validate as V
-from starmart.operators.sample import split_exact
 from starmart.plans import sql_parts as Q
 from starmart.plans.cleaning import clean_and_split
-from starmart.plans.inputs import HOLDOUT_FRACTION, SPLIT_SEED, clean_rows, stored_export
+from starmart.plans.inputs import HOLDOUT_FRACTION, clean_rows, split_rows, stored_export
 from starmart.schema import CLEAN_SCHEMA, SOURCE_COLUMNS
 from starmart.session import materialize, run_dir
 from starmart.sources.files import read_csv
@@ -101,10 +100,7 @@ REFERENCES = [
 def labelled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean rows with their split label, computed once and stored for the jobs that read the
     main set several times (lookups, users, round trip)."""
-    labelled = split_exact(
-        clean_rows(spark, data_dir, stored=True), "user_id", fraction=HOLDOUT_FRACTION, seed=SPLIT_SEED
-    )
-    return materialize(labelled, "split-users")
+    return materialize(split_rows(spark, data_dir), "split-users")
 
 
 def main_set(labelled: DataFrame) -> DataFrame:
@@ -260,11 +256,13 @@ def check_split_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _all_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The relational model of the main set and the star over all clean rows, both loaded."""
+    """The relational model of the main set and the star over all clean rows, both loaded from one
+    cleaned copy of the export."""
     from starmart.plans.star import STAR_TABLES, star_tables
 
-    rel = relational_model(main_set(labelled_rows(spark, data_dir)))
-    star = star_tables(spark, data_dir)
+    labelled = labelled_rows(spark, data_dir)
+    rel = relational_model(main_set(labelled))
+    star = star_tables(spark, data_dir, users=labelled.drop("split"))
     root = run_dir(spark, "loaded")
     write_tables({**{n: rel[n] for n in RELATIONAL_TABLES}, **star}, root)
     return read_tables(spark, root, RELATIONAL_TABLES + STAR_TABLES)

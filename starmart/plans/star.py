@@ -36,9 +36,13 @@ def build_dim_engagement(spark: SparkSession, data_dir: str, as_of: datetime.dat
     return S.build_dim_engagement(clean_rows(spark, data_dir, stored=True), as_of or S.run_as_of())
 
 
-def star_tables(spark: SparkSession, data_dir: str, as_of: datetime.datetime | None = None) -> dict[str, DataFrame]:
-    """All five star tables over all clean rows (lazy apart from key numbering)."""
-    return S.build_star(clean_rows(spark, data_dir, stored=True), country_table(spark, data_dir), as_of or S.run_as_of())
+def star_tables(
+    spark: SparkSession, data_dir: str, as_of: datetime.datetime | None = None, users: DataFrame | None = None
+) -> dict[str, DataFrame]:
+    """All five star tables over all clean rows (lazy apart from key numbering); ``users`` are those
+    rows if they are stored already."""
+    users = clean_rows(spark, data_dir, stored=True) if users is None else users
+    return S.build_star(users, country_table(spark, data_dir), as_of or S.run_as_of())
 
 
 def build_fact_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:

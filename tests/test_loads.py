@@ -11,10 +11,13 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+from starmart.operators import clean
 from starmart.operators.clean import normalized_names
 from starmart.operators.history import winning_events
+from starmart.plans import changes
 from starmart.plans import databases as D
 from starmart.plans import erasure as E
+from starmart.plans import normalized
 from starmart.plans import segments as G
 from starmart.plans.normalized import RELATIONAL_TABLES, split_integrity
 from starmart.schema import CLEAN_SCHEMA, SOURCE_COLUMNS, UPDATES_SCHEMA
@@ -174,3 +177,17 @@ def test_split_check_finds_a_lost_and_a_doubled_user(spark):
     assert tuple(good) == (10, 8, 2, 0, 0, 2)
     bad = split_integrity(ids(*range(10)), ids(*range(3, 10)), ids(0, 1, 9)).first()
     assert (bad.overlap_count, bad.missing_count) == (1, 1)
+
+
+@pytest.fixture
+def passes(monkeypatch):
+    """One entry for every time that an export is cleaned."""
+    passes, reduce = [], clean.reduce_users
+    for module in (clean, changes):
+        monkeypatch.setattr(module, "reduce_users", lambda rows: passes.append(rows) or reduce(rows))
+    return passes
+
+
+def test_checked_tables_come_from_one_cleaning_pass(spark, data_root, passes):
+    counts = {r.table_name: r.row_count for r in normalized.check_table_counts(spark, f"{data_root}/sf0.001").collect()}
+    assert len(passes) == 1 and counts["fact_user_activity"] > counts["users"] > 0
