@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,13 +41,14 @@ def profile_as_of(
     return current.select("user_id", "subscription_type", "subscription_status", "primary_device", "country")
 
 
-def clean_with_export_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean users with their latest export time (the start of their first history version)."""
+def clean_with_export_time(spark: SparkSession, data_dir: str, columns: Sequence[str] = TRACKED_COLUMNS) -> DataFrame:
+    """Clean users (user_id and ``columns``) with their latest export time (the start of their first
+    history version)."""
     parsed = parse_signup(raw_export(spark, data_dir))
     reduced = reduce_users(drop_incomplete(parsed, SOURCE_COLUMNS))
     return reduced.where("_same").select(
         "user_id",
-        *[F.col(f"_hi.{c}").alias(c) for c in TRACKED_COLUMNS],
+        *[F.col(f"_hi.{c}").alias(c) for c in columns],
         F.col("_hi._time").alias("exported_at"),
     )
 

@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators import history as H
+from starmart.operators.sample import split_exact
 from starmart.plans import sql_parts as Q
-from starmart.plans.changes import user_profile_history_scd2
-from starmart.plans.inputs import change_feed, raw_export
-from starmart.plans.normalized import labelled_rows, main_set, relational_model
+from starmart.plans.changes import clean_with_export_time
+from starmart.plans.inputs import HOLDOUT_FRACTION, SPLIT_SEED, change_feed, events, raw_export
+from starmart.plans.normalized import main_set, relational_model
+from starmart.schema import SOURCE_COLUMNS, TRACKED_COLUMNS
 from starmart.session import materialize, run_dir
 from starmart.sources.versions import purge_old_versions, read_current, replace_tables
 
@@ -22,9 +24,12 @@ CERTIFICATE = "erased_rows"
 
 
 def store_user_tables(spark: SparkSession, data_dir: str, root: str) -> None:
-    """Store every table that holds users' data under ``root``."""
-    labelled = labelled_rows(spark, data_dir)
+    """Store every table that holds users' data under ``root``. The export is cleaned once for all."""
+    values = [c for c in SOURCE_COLUMNS if c != "user_id"]
+    clean = materialize(clean_with_export_time(spark, data_dir, values), "clean-users")
+    labelled = split_exact(clean.select(*SOURCE_COLUMNS), "user_id", fraction=HOLDOUT_FRACTION, seed=SPLIT_SEED)
     main = main_set(labelled)
+    first_versions = clean.select("user_id", *TRACKED_COLUMNS, "exported_at")
     replace_tables(
         spark,
         root,
@@ -34,7 +39,7 @@ def store_user_tables(spark: SparkSession, data_dir: str, root: str) -> None:
             "main": main,
             "holdout": labelled.where("split = 'holdout'").drop("split"),
             "users": relational_model(main)["users"],
-            "history": user_profile_history_scd2(spark, data_dir),
+            "history": H.profile_history(first_versions, events(spark, data_dir)),
             CERTIFICATE: spark.createDataFrame([], "user_id long, store string, removed_rows long"),
         },
     )

@@ -191,3 +191,9 @@ def passes(monkeypatch):
 def test_checked_tables_come_from_one_cleaning_pass(spark, data_root, passes):
     counts = {r.table_name: r.row_count for r in normalized.check_table_counts(spark, f"{data_root}/sf0.001").collect()}
     assert len(passes) == 1 and counts["fact_user_activity"] > counts["users"] > 0
+
+
+def test_users_are_stored_for_erasure_from_one_cleaning_pass(spark, data_root, passes):
+    root = scratch_path(spark, "erasure-pass")
+    E.store_user_tables(spark, f"{data_root}/odd", root)
+    assert len(passes) == 1 and read_current(spark, root, ["history"])["history"].count() > 0
