@@ -17,7 +17,7 @@ from starmart.operators.history import winning_events
 from starmart.plans import changes
 from starmart.plans import databases as D
 from starmart.plans import erasure as E
-from starmart.plans import normalized
+from starmart.plans import models, normalized
 from starmart.plans import segments as G
 from starmart.plans.normalized import RELATIONAL_TABLES, split_integrity
 from starmart.schema import CLEAN_SCHEMA, SOURCE_COLUMNS, UPDATES_SCHEMA
@@ -193,6 +193,11 @@ def test_checked_tables_come_from_one_cleaning_pass(spark, data_root, passes):
     assert len(passes) == 1 and counts["fact_user_activity"] > counts["users"] > 0
 
 
+def test_churn_by_segment_cleans_the_export_once(spark, data_root, passes):
+    rows = models.churn_scores_by_segment(spark, f"{data_root}/sf0.001").collect()
+    assert len(passes) == 1 and sum(r.user_count for r in rows) > 0
+
+
 def test_users_are_stored_for_erasure_from_one_cleaning_pass(spark, data_root, passes):
     root = scratch_path(spark, "erasure-pass")
     E.store_user_tables(spark, f"{data_root}/odd", root)
