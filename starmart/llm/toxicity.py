@@ -26,6 +26,7 @@ doc_ids and rows are scored alike; of repeated labels the highest counts; other
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -54,6 +55,12 @@ MIN_DOCUMENTS = 3
 
 DISCOUNT = 0.75
 
+#: Rows in which a task sends its counts of known expressions.
+PARTS = 64
+
+#: Text bytes scored or searched for known expressions at once, which bounds a task's memory.
+SCORED_BYTES = 1 << 20
+
 #: Bits of a letter in a packed spelling (four letters of context and the letter itself).
 LETTER, CONTEXT = 12, 4
 MARKS = ".,;:!?%$&*#|\"'()[]{}<>=-_~/\\+"
@@ -129,29 +136,56 @@ class Known:
         return which[found], places[found]
 
 
-def shared_counts(docs: DataFrame, keys: np.ndarray) -> DataFrame:
-    """(key, words, shared): how many of all ``docs`` (text) hold each of the sorted ``keys``. A null
-    key counts the occurrences of all other expressions of so many words."""
+def task_counts(docs: DataFrame, keys: np.ndarray) -> DataFrame:
+    """(start, counts): in how many of a task's ``docs`` (text) each of the sorted ``keys`` occurs.
+
+    A task adds up one number per key and number of words, and sends them as ``PARTS`` compressed rows.
+    So the rows grow with the tasks alone, however many keys there are. The row with start -1 holds the
+    occurrences of all other expressions.
+    """
+    size = max(-(-len(keys) // PARTS), 1)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = Known(keys)
-        sums, size, others = np.zeros(len(keys), np.int64), np.zeros(len(keys), np.int64), np.zeros(WORDS, np.int64)
-        for batch in text_slices(batches):
+        sums, others = np.zeros((WORDS, len(keys)), np.uint32), np.zeros(WORDS, np.int64)
+        for batch in text_slices(batches, max_bytes=SCORED_BYTES):
             offsets, codes, words = word_codes(batch.column("text"))
             text = np.repeat(np.arange(batch.num_rows), np.diff(offsets))
             for n, (places, found) in enumerate(expressions(offsets, codes, words)):
                 which, at = known.find(found)
                 others[n] += len(found) - len(which)
-                pairs = np.unique(at * batch.num_rows + text[places[which]]) // batch.num_rows
-                np.add.at(sums, pairs, 1)
-                size[pairs] = n + 1
-        seen = np.flatnonzero(sums)
-        columns = [np.append(size[seen], np.arange(WORDS) + 1), np.append(sums[seen], others)]
-        key = pa.array(np.append(keys[seen], np.zeros(WORDS, np.int64)), mask=np.arange(len(seen) + WORDS) >= len(seen))
-        yield pa.RecordBatch.from_arrays([key, *map(pa.array, columns)], ["key", "words", "shared"])
+                np.add.at(sums[n], np.unique(at * batch.num_rows + text[places[which]]) // batch.num_rows, 1)
+        for start in range(0, len(keys), size):
+            # Most counts need one byte; the higher bytes stand together, where they compress to nothing.
+            data = sums[:, start : start + size].reshape(-1, 1).view(np.uint8).T.tobytes()
+            yield pa.RecordBatch.from_pydict({"start": [start], "counts": [zlib.compress(data, 1)]})
+        yield pa.RecordBatch.from_pydict({"start": [-1], "counts": [others.tobytes()]})
 
-    counted = docs.select("text").mapInArrow(count, "key long, words long, shared long")
-    return counted.groupBy("key", "words").agg(F.sum("shared").alias("shared"))
+    return docs.select("text").mapInArrow(count, "start long, counts binary")
+
+
+def shared_counts(docs: DataFrame, keys: np.ndarray) -> DataFrame:
+    """(key, words, shared): how many of all ``docs`` (text) hold each of the sorted ``keys``. A null
+    key counts the occurrences of all other expressions of so many words."""
+    names = ["key", "words", "shared"]
+
+    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums, others = {}, np.zeros(WORDS, np.int64)
+        for batch in batches:
+            for start, data in zip(batch.column("start").to_pylist(), batch.column("counts")):
+                if start < 0:
+                    others += np.frombuffer(data.as_py(), np.int64)
+                    continue
+                part = np.frombuffer(zlib.decompress(data.as_py()), np.uint8).reshape(4, -1).T
+                part = np.ascontiguousarray(part).view(np.uint32).reshape(WORDS, -1)
+                sums[start] = sums.get(start, 0) + part.astype(np.int64)
+        for start, part in sums.items():
+            n, at = np.nonzero(part)
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (keys[start + at], n + 1, part[n, at])], names)
+        if others.any():
+            yield pa.RecordBatch.from_arrays([pa.nulls(WORDS, pa.int64()), pa.array(np.arange(WORDS) + 1), pa.array(others)], names)
+
+    return task_counts(docs, keys).repartition("start").mapInArrow(total, "key long, words long, shared long")
 
 
 def expression_weights(counts: DataFrame, common: DataFrame, shared: DataFrame) -> DataFrame:
@@ -364,7 +398,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, max_labels: int = MAX_LAB
     evidence = Evidence(spelled.toArrow(), learn_expressions(texts, labels.where("NOT fit")).toArrow())
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, max_bytes=SCORED_BYTES):
             found = pa.array(list(evidence.of_texts(batch.column("text"))), pa.list_(pa.float64()))
             yield pa.RecordBatch.from_arrays([batch.column("toxic"), found], ["toxic", "evidence"])
 
@@ -375,7 +409,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, max_labels: int = MAX_LAB
         curve = Curve(np.stack(held["evidence"].to_numpy()), y)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, max_bytes=SCORED_BYTES):
             found = curve(evidence.of_texts(batch.column("text"))) if curve else np.full(batch.num_rows, share)
             yield batch.append_column("score", pa.array(found, pa.float64()))
 

@@ -93,6 +93,17 @@ def test_expression_weights_equal_plain_counts(spark):
     assert all(found[k] == pytest.approx(want[k]) for k in want)
 
 
+def test_tasks_send_as_many_counts_however_many_expressions_are_known(spark):
+    texts = [(" ".join(f"w{(i * j) % 997}" for j in range(1, 60)),) for i in range(120)]
+    table = spark.createDataFrame(texts, "text string").repartition(3)
+    words = pa.array([f"w{i}" for i in range(997)])
+    keys = np.sort(quality.word_hashes(words).view(np.int64))
+    sent = toxicity.task_counts(table, keys)
+    assert sent.count() <= 3 * (toxicity.PARTS + 1)
+    found = toxicity.shared_counts(table, keys).where("key IS NOT NULL").groupBy().sum("shared").first()[0]
+    assert found == sum(len(set(t.split())) for t, in texts)
+
+
 def test_quality_knows_words_of_the_same_shape(spark, monkeypatch):
     """Made-up texts that differ only in which long words they use, in several blocks."""
     monkeypatch.setattr(quality, "BLOCK", 20_000)
