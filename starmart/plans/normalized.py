@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from starmart.operators import normalize as N
 from starmart.operators import validate as V
 from starmart.plans import sql_parts as Q
 from starmart.plans.cleaning import clean_and_split
-from starmart.plans.inputs import HOLDOUT_FRACTION, clean_rows, split_rows, stored_export
+from starmart.plans.inputs import HOLDOUT_FRACTION, split_rows, stored_export
 from starmart.schema import CLEAN_SCHEMA, SOURCE_COLUMNS
 from starmart.session import materialize, run_dir
 from starmart.sources.files import read_csv
@@ -221,24 +223,15 @@ def check_rows_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_integrity(clean: DataFrame, main: DataFrame, holdout: DataFrame) -> DataFrame:
     """Sizes of the clean set and both split sets, their overlap and what neither holds."""
-    labelled = main.select("user_id", F.lit("main").alias("split")).unionByName(
-        holdout.select("user_id", F.lit("holdout").alias("split"))
-    )
-    per_user = clean.withColumn("_in_clean", F.lit(1)).join(
-        labelled.groupBy("user_id").agg(
-            F.count_if(F.col("split") == "main").alias("_m"),
-            F.count_if(F.col("split") == "holdout").alias("_h"),
-        ),
-        "user_id",
-        "full_outer",
-    )
-    m, h = F.coalesce("_m", F.lit(0)), F.coalesce("_h", F.lit(0))
+    sets = {"_c": clean, "_m": main, "_h": holdout}
+    rows = [ids.select("user_id", *[F.lit(int(c == name)).alias(c) for c in sets]) for name, ids in sets.items()]
+    per_user = reduce(DataFrame.unionByName, rows).groupBy("user_id").agg(*[F.sum(c).alias(c) for c in sets])
     totals = per_user.agg(
-        F.count_if(F.col("_in_clean").isNotNull()).alias("clean_count"),
-        F.sum(m).alias("main_count"),
-        F.sum(h).alias("holdout_count"),
-        F.count_if((m > 0) & (h > 0)).alias("overlap_count"),
-        F.count_if(F.col("_in_clean").isNotNull() & (m == 0) & (h == 0)).alias("missing_count"),
+        F.sum("_c").alias("clean_count"),
+        F.sum("_m").alias("main_count"),
+        F.sum("_h").alias("holdout_count"),
+        F.count_if(F.expr("_m > 0 AND _h > 0")).alias("overlap_count"),
+        F.count_if(F.expr("_c > 0 AND _m = 0 AND _h = 0")).alias("missing_count"),
     )
     return totals.select(
         *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in
@@ -250,9 +243,9 @@ def split_integrity(clean: DataFrame, main: DataFrame, holdout: DataFrame) -> Da
 def check_split_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the main and holdout sets, as read back from their files, against the clean users."""
     out = run_dir(spark, "checked-split")
-    clean_and_split(spark, data_dir, out)
+    clean = clean_and_split(spark, data_dir, out)
     main, holdout = (read_csv(spark, f"{out}/{part}", CLEAN_SCHEMA) for part in ("main", "holdout"))
-    return split_integrity(clean_rows(spark, data_dir), main, holdout)
+    return split_integrity(clean, main, holdout)
 
 
 def _all_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

@@ -193,6 +193,12 @@ def test_checked_tables_come_from_one_cleaning_pass(spark, data_root, passes):
     assert len(passes) == 1 and counts["fact_user_activity"] > counts["users"] > 0
 
 
+def test_split_check_cleans_the_export_once(spark, data_root, passes):
+    row = normalized.check_split_integrity(spark, f"{data_root}/sf0.001").first()
+    assert len(passes) == 1 and row.clean_count == row.main_count + row.holdout_count > 0
+    assert (row.overlap_count, row.missing_count, row.holdout_count) == (0, 0, row.expected_holdout)
+
+
 def test_churn_by_segment_cleans_the_export_once(spark, data_root, passes):
     rows = models.churn_scores_by_segment(spark, f"{data_root}/sf0.001").collect()
     assert len(passes) == 1 and sum(r.user_count for r in rows) > 0
