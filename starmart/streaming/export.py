@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starmart.operators.clean import drop_incomplete, event_micros, parse_signup
+from starmart.operators.clean import drop_incomplete, parse_signup, reduce_users
 from starmart.schema import RAW_COLUMNS, RAW_SCHEMA, SOURCE_COLUMNS
 
 
@@ -48,17 +48,6 @@ def start_export_dedup(
     return writer.start()
 
 
-def _user_state(rows: DataFrame) -> DataFrame:
-    """Mergeable per-user state: (latest time, greatest row) and (latest time, least row)."""
-    parsed = drop_incomplete(parse_signup(rows), SOURCE_COLUMNS)
-    values = [F.col(c) for c in SOURCE_COLUMNS if c != "user_id"]
-    t = event_micros("exported_at")
-    return parsed.groupBy("user_id").agg(
-        F.max(F.struct(t.alias("_t"), *values)).alias("_hi"),
-        F.min(F.struct((-t).alias("_t"), *values)).alias("_lo"),
-    )
-
-
 def start_clean_ingest(
     spark: SparkSession,
     source: str,
@@ -70,18 +59,17 @@ def start_clean_ingest(
 ) -> StreamingQuery:
     """Keep a clean current user table under ``table`` as export files arrive.
 
-    The per-user state of the cleaning rules (latest export time with the least and greatest
-    row at that time) is a streaming aggregation held in the state store; each micro-batch emits
-    the users it changed, written as ``<table>/changes/batch=<id>``. ``clean_table`` reads the
+    The per-user state of the cleaning rules (see ``reduce_users``: the greatest row at the latest
+    export time, and digests that tell whether it is the only one) is a streaming aggregation held in
+    the state store; each micro-batch emits the users it changed, written as ``<table>/changes/batch=<id>``. ``clean_table`` reads the
     newest state of every user and keeps users whose latest export is one distinct row, so a
     later batch can replace a user's row or remove the user, and replays never double count.
     """
-    state = _user_state(export_stream(spark, source, max_files_per_trigger))
+    rows = export_stream(spark, source, max_files_per_trigger)
+    state = reduce_users(drop_incomplete(parse_signup(rows), SOURCE_COLUMNS))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("_batch", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
-            f"{table}/changes/batch={batch_id}"
-        )
+        batch.write.mode("overwrite").parquet(f"{table}/changes/batch={batch_id}")
 
     writer = (
         state.writeStream.outputMode("update")
@@ -93,11 +81,13 @@ def start_clean_ingest(
 
 
 def clean_table(spark: SparkSession, table: str) -> DataFrame:
-    """The current clean rows of a table kept by ``start_clean_ingest``."""
-    changes = spark.read.parquet(f"{table}/changes")
-    latest = changes.groupBy("user_id").agg(F.max_by(F.struct("_hi", "_lo"), "_batch").alias("_s"))
+    """The current clean rows of a table kept by ``start_clean_ingest``.
+
+    A batch holds each user once, so users are only brought together when there are several batches.
+    """
+    users = spark.read.parquet(f"{table}/changes")
+    if users.select("batch").distinct().count() > 1:
+        newest = users.groupBy("user_id").agg(F.max_by(F.struct("_hi", "_same"), "batch").alias("_s"))
+        users = newest.select("user_id", "_s.*")
     values = [c for c in SOURCE_COLUMNS if c != "user_id"]
-    same = F.lit(True)
-    for c in values:
-        same = same & (F.col(f"_s._hi.{c}") == F.col(f"_s._lo.{c}"))
-    return latest.where(same).select("user_id", *[F.col(f"_s._hi.{c}").alias(c) for c in values])
+    return users.where("_same").select("user_id", *[F.col(f"_hi.{c}").alias(c) for c in values])
