@@ -43,7 +43,7 @@ def number_rows(
     Rows are range-partitioned into ``partitions`` parts (default: the session's shuffle
     partitions); the position-tagged rows are written once to the checkpoint folder, so the counts
     and the numbers come from the same materialized rows and a lost executor cannot make them
-    disagree.
+    disagree. The offsets are broadcast, so the rows are not shuffled again for them.
     """
     spark = df.sparkSession
     keys = [F.col(g) for g in group_by] + [_as_col(c) for c in order_by]
@@ -80,7 +80,7 @@ def number_rows(
     cond = [stored["_pid"] == side["_o_pid"]] + [
         stored[g].eqNullSafe(side[f"_o_{g}"]) for g in group_by
     ]
-    numbered = stored.join(side, on=cond).select(
+    numbered = stored.join(F.broadcast(side), on=cond).select(
         *[stored[c] for c in df.columns],
         (F.col("_off") + F.col("_pos") - F.col("_first") + F.lit(start))
         .cast("long")

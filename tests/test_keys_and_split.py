@@ -37,6 +37,16 @@ def test_number_rows_start_and_groups(spark):
         ]
 
 
+def test_numbered_rows_are_not_shuffled_for_their_offsets(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as if the table were large
+    try:
+        numbered = number_rows(spark.range(50).withColumnRenamed("id", "k"), ["k"], "n", partitions=3)
+        assert "SortMergeJoin" not in numbered._jdf.queryExecution().executedPlan().toString()
+        assert [tuple(r) for r in numbered.orderBy("k").collect()] == [(i, i + 1) for i in range(50)]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_number_rows_total(spark):
     df = spark.range(37).withColumnRenamed("id", "k")
     for kwargs in ({}, {"partitions": 4}):
