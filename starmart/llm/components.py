@@ -15,9 +15,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     Alternates two contractions until nothing changes: every node's larger neighbours move to its
     smallest neighbour, then its smaller ones do. Each keeps the graph connected as before and
     brings it closer to one star per component, in few rounds even for long chains. Minima are
-    combined before the shuffle and joined back, so a node with a huge number of links is never
-    gathered in one task. Each round is written to the shared checkpoint folder, which ends its
-    lineage. Links with a null end and loops are ignored; without links the result is empty.
+    combined before the shuffle and joined back, so a node with a huge number of links is not
+    grouped in one task. They are merged, not broadcast: the driver never holds a row per node. Each
+    round is written to the shared checkpoint folder, which ends its lineage. Links with a null end
+    and loops are ignored; without links the result is empty.
     """
     stars = links.where("a != b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("to"))
     stars = materialize(stars.distinct(), "components")
@@ -35,12 +36,14 @@ def _large_star(stars: DataFrame) -> DataFrame:
     both = stars.union(stars.select("to", "node"))
     least = both.groupBy("node").agg(F.min("to").alias("least"))
     least = least.select("node", F.least("node", "least").alias("least"))
-    return both.where("to > node").join(least, "node").select(F.col("to").alias("node"), F.col("least").alias("to"))
+    larger = both.where("to > node").join(least.hint("merge"), "node")
+    return larger.select(F.col("to").alias("node"), F.col("least").alias("to"))
 
 
 def _small_star(stars: DataFrame) -> DataFrame:
     least = stars.groupBy("node").agg(F.min("to").alias("least"))
-    moved = stars.join(least, "node").where("to != least").select(F.col("to").alias("node"), F.col("least").alias("to"))
+    moved = stars.join(least.hint("merge"), "node").where("to != least")
+    moved = moved.select(F.col("to").alias("node"), F.col("least").alias("to"))
     return moved.union(least).distinct()
 
 

@@ -92,17 +92,20 @@ def fingerprint_links(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFram
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """(doc_id, fp, component_id) for every row: the component is the smallest doc_id reachable
-    over links of at most ``max_bits`` differing bits."""
+    over links of at most ``max_bits`` differing bits.
+
+    Its joins are merge joins: a table with a row per document is never broadcast, since that would
+    gather it in the driver's memory."""
     if not 0 <= max_bits < 2 * PARTS:
         raise ValueError(f"max_bits must be between 0 and {2 * PARTS - 1}")
     marked = materialize(fingerprints(docs, shingle_words), "fingerprints")
     distinct = marked.groupBy("fp").agg(F.min("doc_id").alias("id")).where("id IS NOT NULL")
     distinct = materialize(distinct, "distinct-fingerprints")
     groups = connected_components(fingerprint_links(distinct, max_bits))
-    of_fp = distinct.join(groups, F.col("id") == F.col("node"), "left").select(
+    of_fp = distinct.join(groups.hint("merge"), F.col("id") == F.col("node"), "left").select(
         "fp", F.coalesce("component", "id").alias("component_id")
     )
-    return marked.join(of_fp, "fp", "left").select("doc_id", "fp", "component_id")
+    return marked.join(of_fp.hint("merge"), "fp", "left").select("doc_id", "fp", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
@@ -110,7 +113,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, ma
     stay, since nothing tells them apart."""
     groups = near_duplicates(docs, shingle_words, max_bits)
     kept = groups.where("component_id IS NOT NULL").select(F.col("component_id").alias("doc_id")).distinct()
-    named = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    named = docs.join(kept.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     return named.union(docs.where("doc_id IS NULL"))
 
 

@@ -51,6 +51,17 @@ def test_links_are_searched_without_a_broadcast(spark, tmp_path):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_no_row_per_document_is_broadcast(spark, tmp_path):
+    path = str(tmp_path / "documents")
+    spark.range(40).selectExpr("id AS doc_id", "concat('some words and number ', id div 2) AS text").write.parquet(path)
+    links = spark.createDataFrame([(1, 2), (2, 3)], "a long, b long")
+    for df in (simhash.drop_near_duplicates(spark.read.parquet(path)), components._large_star(links.toDF("node", "to")),
+               components._small_star(links.toDF("node", "to"))):
+        df.collect()
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_groups_of_documents(docs, empty):
     rows = {r.doc_id: r for r in simhash.near_duplicates(docs).collect()}
     assert {rows[i].component_id for i in (0, 1, 2)} == {0} and rows[1].fp == 0
