@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import datetime
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions import fold
@@ -83,24 +83,71 @@ MINED_COLUMNS = [
 SUPPORT_PERCENT, CONFIDENCE_PERCENT = 5, 60
 
 
+#: Items whose presence one number holds, a bit each.
+WORD_BITS = 63
+
+
+def frequent_sets(users: DataFrame, n: int, support_percent: int) -> DataFrame:
+    """(items, freq): every combination of values that at least ``support_percent`` of the ``n`` rows hold.
+
+    ``users`` has a text column per attribute; NULL is no item, and the texts of different columns differ.
+    Rows are first reduced to their frequent items and counted per combination. There are at most 100 /
+    ``support_percent`` such items in a column, so what is left depends on that limit, not on the number of
+    users. Sets are then found by size: two that differ in their last item alone make a larger one, which
+    is counted over the combinations.
+    """
+    spark = users.sparkSession
+    enough = F.col("freq") * 100 >= F.lit(n) * support_percent
+    single = users.select(F.explode(F.array(*users.columns)).alias("item")).groupBy("item").agg(F.count("*").alias("freq"))
+    single = sorted(tuple(row) for row in single.where("item IS NOT NULL").where(enough).collect())
+    bits = [(item, i // WORD_BITS, 1 << i % WORD_BITS) for i, (item, _) in enumerate(single)]
+    words = [f"w{i}" for i in range(-(-len(single) // WORD_BITS))]
+
+    def held(word: int) -> Column:
+        """The bits of a row's items in one number."""
+        found = F.lit(0).cast("long")
+        for c in users.columns:
+            bit = F.lit(0).cast("long")
+            for item, at, value in bits:
+                if at == word and item.startswith(f"{c}="):
+                    bit = F.when(F.col(c) == item, F.lit(value).cast("long")).otherwise(bit)
+            found = found.bitwiseOR(bit)
+        return found
+
+    items = F.array_compact(F.array(*[F.when(F.col(f"w{at}").bitwiseAND(value) != 0, F.lit(item)) for item, at, value in bits]))
+    schema = ", ".join(["items array<string>", "freq long", *[f"{w} long" for w in words]])
+    rows = [([item], freq, *[value if at == i else 0 for i in range(len(words))]) for (item, at, value), (_, freq) in zip(bits, single)]
+    level = found = spark.createDataFrame(rows, schema)
+    if not rows:
+        return found.select("items", "freq")
+
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    profiles = users.select(*[held(i).alias(w) for i, w in enumerate(words)]).groupBy(*words).agg(F.count("*").alias("n"))
+    profiles = materialize(profiles.repartition(parts), "profiles")
+    for _ in users.columns[1:]:
+        start, last = F.slice("items", 1, F.size("items") - 1), F.element_at("items", -1)
+        a, b = (level.select(start.alias("start"), last.alias(f"last_{s}"), *[F.col(w).alias(f"{s}_{w}") for w in words]) for s in "ab")
+        larger = a.join(b, "start").where("last_a < last_b").select(*[F.col(f"a_{w}").bitwiseOR(F.col(f"b_{w}")).alias(f"c_{w}") for w in words])
+        holds = reduce(Column.__and__, [F.col(w).bitwiseAND(F.col(f"c_{w}")) == F.col(f"c_{w}") for w in words])
+        counted = profiles.join(F.broadcast(larger), holds).groupBy(*[F.col(f"c_{w}").alias(w) for w in words]).agg(F.sum("n").alias("freq"))
+        level = materialize(counted.where(enough).select(items.alias("items"), "freq", *words), "frequent-sets")
+        if level.isEmpty():
+            break
+        found = found.union(level)
+    return found.select("items", "freq")
+
+
 def association_rules(
     users: DataFrame, columns: Sequence[str], support_percent: int = SUPPORT_PERCENT, confidence_percent: int = CONFIDENCE_PERCENT
 ) -> DataFrame:
     """Rules 'who has all of these attributes mostly has that one too'.
 
-    An item is ``column=value``, with the value folded. Frequent combinations come from FP-growth, whose
-    own limit is a floating-point share; it is therefore set a little lower, and both limits are then
-    applied to whole counts. How many combinations there are depends on the limit, not on the users.
+    An item is ``column=value``, with the value folded. Both limits are applied to whole counts. How many
+    combinations there are depends on the limit, not on the users.
     """
-    items = materialize(
-        users.select(F.array(*[F.concat(F.lit(f"{c}="), fold(F.col(c).cast("string"))) for c in columns]).alias("items"))
-        .select(F.filter("items", lambda x: x.isNotNull()).alias("items")),
-        "profile-items",
-    )
+    items = materialize(users.select(*[F.concat(F.lit(f"{c}="), fold(F.col(c).cast("string"))).alias(c) for c in columns]), "profile-items")
     n = items.count()
-    miner = FPGrowth(itemsCol="items", minSupport=support_percent / 100 * (1 - 1e-9), minConfidence=1.0)
-    frequent = miner.fit(items).freqItemsets.where(F.col("freq") * 100 >= F.lit(n) * support_percent)
-    frequent = materialize(frequent.select(F.array_sort("items").alias("items"), "freq"), "frequent-items")
+    frequent = materialize(frequent_sets(items, n, support_percent), "frequent-items")
 
     split = frequent.where(F.size("items") > 1).select("items", "freq", F.explode("items").alias("consequent"))
     split = split.withColumn("antecedent", F.array_remove("items", F.col("consequent")))

@@ -6,7 +6,10 @@ The databases are in-process Derby databases that only this JVM sees. Names, tex
 from __future__ import annotations
 
 import datetime
+import itertools
+import random
 import uuid
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -21,7 +24,7 @@ from starmart.plans import models, normalized
 from starmart.plans import segments as G
 from starmart.plans.normalized import RELATIONAL_TABLES, split_integrity
 from starmart.schema import CLEAN_SCHEMA, SOURCE_COLUMNS, UPDATES_SCHEMA
-from starmart.session import scratch_path
+from starmart.session import materialize, scratch_path
 from starmart.sources import jdbc
 from starmart.sources.files import MISSING_MARKERS, read_csv, read_text_csv, write_csv
 from starmart.sources.versions import read_current, version_path
@@ -171,6 +174,27 @@ def test_rules_keep_exact_limits(spark):
     assert G.association_rules(spark.createDataFrame([], "p string, q string"), ["p", "q"]).count() == 0
 
 
+def test_frequent_sets_equal_a_count_of_every_set(spark):
+    """Also with more frequent items than one number has bits for, and with missing values."""
+    rng = random.Random(3)
+    columns = ["a", "b", "c", "d"]
+    users = [tuple(None if rng.random() < 0.1 else f"{c}={int(20 * rng.random() ** 1.2)}" for c in columns) for _ in range(400)]
+    counts = Counter(s for u in users for k in range(1, 5) for s in itertools.combinations([x for x in u if x], k))
+    found = G.frequent_sets(spark.createDataFrame(users, ", ".join(f"{c} string" for c in columns)), 400, 1)
+    want = {s: n for s, n in counts.items() if n >= 4}
+    assert {tuple(held): n for held, n in found.collect()} == {tuple(sorted(s)): n for s, n in want.items()}
+    assert sum(len(s) == 1 for s in want) > G.WORD_BITS and max(map(len, want)) > 1
+
+
+def test_rules_count_each_profile_once(spark, monkeypatch):
+    """However many users share a profile, the sets are counted over profiles."""
+    written = []
+    monkeypatch.setattr(G, "materialize", lambda df, label: written.append((label, df)) or materialize(df, label))
+    users = spark.range(3000).selectExpr("concat('v', id % 3) AS p", "concat('w', id % 2) AS q")
+    assert G.association_rules(users, ["p", "q"], 5, 50).count() == 6
+    assert dict(written)["profiles"].count() == 6
+
+
 def test_split_check_finds_a_lost_and_a_doubled_user(spark):
     ids = lambda *values: spark.createDataFrame([(v,) for v in values], "user_id long")
     good = split_integrity(ids(*range(10)), ids(*range(2, 10)), ids(0, 1)).first()
